@@ -32,11 +32,21 @@ PORTAL_DIR = "landing/portal/"
 class Landing:
     """Typed access to the tables of one landing folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
+        self.frames = dict(frames or {})
+
+    @classmethod
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> "Landing":
+        """A landing made of given DataFrames, such as one micro-batch of a stream."""
+        return cls(spark, None, frames)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.root is None:
+            raise KeyError(f"no table {name} in this landing")
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def report_files(self) -> DataFrame:
