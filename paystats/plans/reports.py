@@ -10,6 +10,7 @@ from paystats.functions.headers import pick
 from paystats.functions.months import month_parts, parse_parts
 from paystats.functions.numbers import PLAIN, parse_number, truncate_int
 from paystats.operators.dedupe import first_per_key
+from paystats.plans import flat, portal, star
 from paystats.sources.landing import Landing
 from paystats.sources.pages import page_table_gate, table_headers, text_records
 
@@ -70,3 +71,39 @@ def text_records_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def page_table_gate_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return page_table_gate(Landing(spark, landing_dir).page_tables())
+
+
+def source_agreement(flat_monthly: DataFrame, star_monthly: DataFrame, pdf_rows: DataFrame,
+                     portal_rows: DataFrame) -> DataFrame:
+    """Each month's national volume from the four kinds of report, and how far they disagree.
+
+    The PDF figure is the one of the smallest path, the portal figure the one of the smallest
+    (path, line_no). The four inputs are stacked and grouped once instead of outer-joined.
+    """
+    pdf = first_per_key(pdf_rows.select("month", "path", "volume_mn"), ["month"], ["path"], ["volume_mn"])
+    web = first_per_key(portal_rows.select("month", "path", "line_no", "volume_mn"), ["month"],
+                        ["path", "line_no"], ["volume_mn"])
+    stacked = (flat_monthly.select("month", F.lit("flat").alias("src"), "volume_mn")
+               .unionByName(star_monthly.select("month", F.lit("star").alias("src"), "volume_mn"))
+               .unionByName(pdf.select("month", F.lit("pdf").alias("src"), "volume_mn"))
+               .unionByName(web.select("month", F.lit("portal").alias("src"), "volume_mn")))
+
+    def value(src):
+        return F.max(F.when(F.col("src") == src, F.col("volume_mn")))
+
+    agg = stacked.groupBy("month").agg(
+        value("flat").alias("flat_vol_mn"), value("star").alias("star_vol_mn"),
+        value("pdf").alias("pdf_vol_mn"), value("portal").alias("portal_vol_mn"),
+        F.count("volume_mn").cast("int").alias("sources"),
+        F.max("volume_mn").alias("_max"), F.min("volume_mn").alias("_min"))
+    rel = F.when((F.col("sources") >= 2) & (F.col("_max") != 0),
+                 F.try_divide(F.col("_max") - F.col("_min"), F.col("_max")))
+    return agg.withColumn("max_rel_diff", rel).drop("_max", "_min")
+
+
+def source_agreement_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = Landing(spark, landing_dir)
+    return source_agreement(
+        flat.monthly_table(landing), star.star_monthly_extract(landing),
+        report_pages(landing.page_text(), landing.page_tables()),
+        portal.source_fallback(portal.normalise_csv(landing.portal_lines())))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -52,3 +55,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "paystats") -> None:
+    """Make a top-level package importable in Python workers (``addPyFile`` of a zip of it).
+
+    Python stages (``mapInPandas``, ``applyInPandas``) unpickle functions by module name, so the
+    package must be on the workers' path; this ships it once per Spark context.
+    """
+    key = (id(spark.sparkContext), package)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(importlib.import_module(package).__file__)
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="paystats-py-"), package),
+                                  "zip", os.path.dirname(pkg_dir), package)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
