@@ -46,23 +46,35 @@ _PARTS = (r"^([a-z]+|[0-9]+)([-/ ])([a-z]+|[0-9]+)(-([0-9]+))?"
           r"([ t][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$")
 
 
+def _digit_len(x: Column) -> Column:
+    return F.when(x.rlike("^[0-9]+$"), F.length(x)).otherwise(F.lit(0))
+
+
 def month_parts(text: Column, cleaned: bool = False) -> Column:
-    """Split month text once: ``struct(a, sep, b, c, time)``; empty strings where absent.
+    """Split month text once into a struct of everything the formats test.
 
-    Compute it in its own column and pass that column to :func:`parse_parts`, so the regular
-    expression runs once per row whatever the number of formats tried.
+    Fields: ``sep``; ``a_name`` and ``a_abbr`` (month number when the first part is a full name or
+    an abbreviation, else 0); ``a_len``, ``b_len``, ``c_len`` (digit counts of the parts, 0 when
+    not all digits or absent); ``a_num``, ``b_num``, ``c_num``; ``has_time``. Compute it in its
+    own column and pass that column to :func:`parse_parts`, so the pattern runs once per row and
+    each format test is a handful of integer comparisons.
     """
     t = text if cleaned else clean_key(text)
     ok = t.rlike(_PARTS)
+    a, b, c = (F.regexp_extract(t, _PARTS, i) for i in (1, 3, 5))
     return F.when(ok, F.struct(
-        F.regexp_extract(t, _PARTS, 1).alias("a"), F.regexp_extract(t, _PARTS, 2).alias("sep"),
-        F.regexp_extract(t, _PARTS, 3).alias("b"), F.regexp_extract(t, _PARTS, 5).alias("c"),
-        F.regexp_extract(t, _PARTS, 6).alias("time")))
+        F.regexp_extract(t, _PARTS, 2).alias("sep"),
+        F.array_position(F.array(*[F.lit(n) for n in MONTH_NAMES]), a).cast("int").alias("a_name"),
+        F.array_position(F.array(*[F.lit(n) for n in MONTH_ABBREVIATIONS]), a).cast("int").alias("a_abbr"),
+        _digit_len(a).alias("a_len"), _digit_len(b).alias("b_len"), _digit_len(c).alias("c_len"),
+        a.try_cast("int").alias("a_num"), b.try_cast("int").alias("b_num"),
+        c.try_cast("int").alias("c_num"),
+        (F.regexp_extract(t, _PARTS, 6) != "").alias("has_time")))
 
 
 def expand_year(two_digits: Column, century: int | None = None) -> Column:
-    """Four-digit year from two digits: fixed century, or the 69 pivot when ``century`` is None."""
-    y = two_digits.try_cast("int")
+    """Four-digit year from a two-digit number: fixed century, or the 69 pivot when None."""
+    y = two_digits
     if century is not None:
         return y + F.lit(century)
     return F.when(y < 69, y + 2000).otherwise(y + 1900)
@@ -78,43 +90,37 @@ def _valid_day(year: Column, month: Column, day: Column) -> Column:
     return F.when(day.between(1, 31) & (day <= F.dayofmonth(F.last_day(first))), first)
 
 
-def _digits(c: Column, lo: int, hi: int) -> Column:
-    return c.rlike(f"^[0-9]{{{lo},{hi}}}$")
-
-
-def _part_month(c: Column, kind: str) -> Column:
-    if kind == "name":
-        return F.array_position(F.array(*[F.lit(n) for n in MONTH_NAMES]), c).cast("int")
-    if kind == "abbr":
-        return F.array_position(F.array(*[F.lit(n) for n in MONTH_ABBREVIATIONS]), c).cast("int")
-    return F.when(_digits(c, 1, 2), c.try_cast("int"))
-
-
-def _part_year(c: Column, kind: str, century: int | None) -> Column:
-    if kind == "yy":
-        return F.when(_digits(c, 2, 2), expand_year(c, century))
-    return F.when(_digits(c, 4, 4), c.try_cast("int"))
-
-
 def parse_parts(p: Column, fmt: str, century: int | None = None) -> Column:
     """First day of the month that the split text ``p`` names in ``fmt``; NULL when it does not fit.
 
     ``d-M-yyyy`` and ``iso`` carry a day, which must be a valid date; the result is still the
     first of the month.
     """
-    a, sep, b, c, time = p["a"], p["sep"], p["b"], p["c"], p["time"]
+    sep, has_time = p["sep"], p["has_time"]
+    a_len, b_len, c_len = p["a_len"], p["b_len"], p["c_len"]
+    a_num, b_num, c_num = p["a_num"], p["b_num"], p["c_num"]
     if fmt == "d-M-yyyy":
-        ok = (sep == "-") & _digits(a, 1, 2) & _digits(b, 1, 2) & _digits(c, 4, 4) & (time == "")
-        return F.when(ok, _valid_day(c.try_cast("int"), b.try_cast("int"), a.try_cast("int")))
+        ok = ((sep == "-") & a_len.between(1, 2) & b_len.between(1, 2) & (c_len == 4) & ~has_time)
+        return F.when(ok, _valid_day(c_num, b_num, a_num))
     if fmt == "iso":
-        ok = (sep == "-") & _digits(a, 4, 4) & _digits(b, 2, 2) & _digits(c, 2, 2)
-        return F.when(ok, _valid_day(a.try_cast("int"), b.try_cast("int"), c.try_cast("int")))
+        ok = (sep == "-") & (a_len == 4) & (b_len == 2) & (c_len == 2)
+        return F.when(ok, _valid_day(a_num, b_num, c_num))
     first, want_sep, second = FORMATS[fmt]
-    if first in ("name", "abbr", "M"):
-        month, year = _part_month(a, first), _part_year(b, second, century)
+    if first == "name":
+        month, ok_a = p["a_name"], p["a_name"] > 0
+    elif first == "abbr":
+        month, ok_a = p["a_abbr"], p["a_abbr"] > 0
+    elif first == "M":
+        month, ok_a = a_num, a_len.between(1, 2)
+    else:
+        month, ok_a = b_num, b_len.between(1, 2)
+    if first == "yyyy":
+        year, ok_y = a_num, a_len == 4
+    elif second == "yy":
+        year, ok_y = expand_year(b_num, century), b_len == 2
     else:
-        year, month = _part_year(a, first, century), _part_month(b, second)
-    ok = (sep == want_sep) & (c == "") & (time == "")
+        year, ok_y = b_num, b_len == 4
+    ok = (sep == want_sep) & ok_a & ok_y & (c_len == 0) & ~has_time
     return F.when(ok, _first_of_month(year, month))
 
 
@@ -130,9 +136,21 @@ def first_matching_parts(p: Column, formats, century: int | None = None,
     return F.coalesce(*options) if len(options) > 1 else options[0]
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once: a one-element array transform binds it to ``v``.
+
+    The optimizer copies a filtered column's expression into every place that filters on it;
+    binding keeps the copied expression small instead of repeating the text extraction and each
+    pattern once per field.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def first_matching_month(text: Column, formats, century: int | None = None,
                          iso: bool = False) -> Column:
-    return first_matching_parts(month_parts(text), formats, century, iso)
+    """Per row, the month of the first format in ``formats`` that fits ``text`` (then ISO)."""
+    return let(clean_key(text), lambda t: let(
+        month_parts(t, cleaned=True), lambda p: first_matching_parts(p, formats, century, iso)))
 
 
 def parts_by_choice(p: Column, formats, choice: Column, century: int | None = None,

@@ -2,9 +2,8 @@
 
 Grid rows are ``path, sheet_idx, sheet, row_idx, cells``. Everything here is expressed as
 aggregations and joins, never as per-sheet windows, so one very large sheet never lands in a
-single task: the per-sheet summary is a partial (map-side) aggregation, and the join of data rows
-to their header is left to adaptive execution, which broadcasts the small summary or splits a
-skewed partition.
+single task: the per-sheet summary is a partial (map-side) aggregation, and data rows meet their
+header through a size-checked join (see ``operators.joins``).
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystats.functions.text import has_any
+from paystats.operators.joins import join_summary
 
 
 def sheet_headers(rows: DataFrame, header_test: Column | None) -> DataFrame:
@@ -53,5 +53,5 @@ def rows_below_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
     h = headers.where(F.col("header_row_idx").isNotNull())
     if "sheet" in h.columns:
         h = h.drop("sheet")
-    return (rows.join(h, ["path", "sheet_idx"], "inner")
+    return (join_summary(rows, h, ["path", "sheet_idx"])
             .where(F.col("row_idx") > F.col("header_row_idx")))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from paystats.functions.fiscal import fiscal_columns
 from paystats.functions.headers import MEMBER_BANK_RULES, YEARLY_MONTHLY_RULES, map_header, pick
-from paystats.functions.months import (YEARLY_FORMATS, filename_token, month_from_token,
-                                       month_parts, parse_parts, parts_by_choice)
+from paystats.functions.months import (YEARLY_FORMATS, filename_token, first_matching_parts,
+                                       month_from_token, month_parts, parse_parts, parts_by_choice)
 from paystats.functions.numbers import PERCENT, PLAIN, exact_sum, parse_number, truncate_int
 from paystats.functions.ratios import round_half_away, ticket_inr
 from paystats.functions.text import file_name, has_all, joined_lower, strip_edges
 from paystats.operators.dedupe import first_per_key
+from paystats.operators.joins import join_summary
 from paystats.operators.grid import choose_sheet, rows_below_header, sheet_headers
 from paystats.operators.series import with_row_growth
 from paystats.operators.share import with_share_and_rank
@@ -73,10 +74,15 @@ def format_vote(candidates: DataFrame, formats=YEARLY_FORMATS, threshold: float
                     F.col("candidates").cast("long"), F.col("share").cast("double"), "chosen"))
 
 
-def chosen_format(candidates: DataFrame, formats=YEARLY_FORMATS, threshold: float = 0.7):
-    """Scalar subquery: 1-based position of the winning format, 0 when none wins."""
+def chosen_format(candidates: DataFrame, formats=YEARLY_FORMATS, threshold: float = 0.7) -> int:
+    """1-based position of the winning format, 0 when none wins.
+
+    The vote is one small aggregate; its single number is fetched so that the parse expression
+    built afterwards holds only the winning format.
+    """
     vote = format_vote(candidates, formats, threshold)
-    return vote.agg(F.coalesce(F.min(F.when(F.col("chosen"), F.col("position"))), F.lit(0))).scalar()
+    row = vote.agg(F.coalesce(F.min(F.when(F.col("chosen"), F.col("position"))), F.lit(0))).first()
+    return int(row[0])
 
 
 def monthly_rows(landing: Landing, per_file_vote: bool = False) -> DataFrame:
@@ -94,14 +100,15 @@ def monthly_rows(landing: Landing, per_file_vote: bool = False) -> DataFrame:
         choice = F.lit(0)
         for i in reversed(range(len(YEARLY_FORMATS))):
             choice = F.when(F.col(f"_v{i}") > F.col("_n") * 0.7, F.lit(i + 1)).otherwise(choice)
-        cands = cands.join(votes.select("path", choice.alias("_choice")), "path")
-        choice_col = F.col("_choice")
+        cands = join_summary(cands, votes.select("path", choice.alias("_choice")), "path")
+        month = parts_by_choice(F.col("_p"), YEARLY_FORMATS, F.col("_choice"))
     else:
-        choice_col = chosen_format(cands)
+        winner = chosen_format(cands)
+        month = (parse_parts(F.col("_p"), YEARLY_FORMATS[winner - 1]) if winner
+                 else first_matching_parts(F.col("_p"), YEARLY_FORMATS, iso=True))
     cands = cands.withColumn("_p", month_parts(F.col("month_text")))
     parsed = cands.select(
-        "path", "row_idx",
-        parts_by_choice(F.col("_p"), YEARLY_FORMATS, choice_col).alias("month"),
+        "path", "row_idx", month.alias("month"),
         truncate_int(parse_number(F.col("banks_text"), PLAIN)).alias("banks_live"),
         parse_number(F.col("volume_text"), PLAIN).alias("volume_mn"),
         parse_number(F.col("value_text"), PLAIN).alias("value_cr"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.export import export_csv
+from paystats.operators.joins import join_summary
 from paystats.operators.loads import TableStore, null_safe_keys, path_exists
 from paystats.plans import flat, star
 from paystats.session import work_dir
@@ -175,7 +176,7 @@ def landed_bank_rows(landing: Landing) -> DataFrame:
     order = Window.partitionBy().orderBy("modified_at", "path")
     seq = (rows.select("path").distinct().join(files, "path", "left")
            .withColumn("file_seq", F.row_number().over(order)))
-    return per_file.join(seq, "path")
+    return join_summary(per_file, seq, "path")
 
 
 def incremental_bank_load(landing: Landing, store_dir: str, files_per_commit: int = 8,

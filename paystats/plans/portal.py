@@ -13,6 +13,7 @@ from paystats.functions.headers import CSV_RULES, map_header, pick
 from paystats.functions.months import CSV_FORMATS, month_parts, parse_parts
 from paystats.functions.numbers import RUPEE, parse_number, truncate_int
 from paystats.functions.text import strip_edges
+from paystats.operators.joins import join_summary
 from paystats.sources.csv_lines import csv_scan
 from paystats.sources.landing import Landing, portal_source
 
@@ -55,7 +56,7 @@ def normalise_csv(lines: DataFrame) -> DataFrame:
     """Canonical ``path, line_no, month, banks_live, volume_mn, value_cr`` rows of every file
     whose month fields fit one format; repeated lines are kept."""
     fields = portal_fields(lines)
-    chosen = fields.join(file_formats(fields).where(F.col("format_pos") > 0), "path")
+    chosen = join_summary(fields, file_formats(fields).where(F.col("format_pos") > 0), "path")
     month = F.lit(None).cast("date")
     for i in reversed(range(len(CSV_FORMATS))):
         month = F.when(F.col("format_pos") == i + 1, parse_parts(F.col("_p"), CSV_FORMATS[i])).otherwise(month)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystats.functions.headers import pick
-from paystats.functions.months import month_parts, parse_parts
+from paystats.functions.months import let, month_parts, parse_parts
+from paystats.functions.text import clean_key
 from paystats.functions.numbers import PLAIN, parse_number, truncate_int
 from paystats.operators.dedupe import first_per_key
+from paystats.operators.joins import join_summary
 from paystats.plans import flat, portal, star
 from paystats.sources.landing import Landing
 from paystats.sources.pages import page_table_gate, table_headers, text_records
@@ -25,22 +27,26 @@ def table_rows(tables: DataFrame) -> DataFrame:
     """
     heads = (table_headers(tables).where("accepted")
              .select("path", "page", "table_idx", "header_row_idx", "mapped"))
-    data = (tables.join(heads, ["path", "page", "table_idx"])
+    data = (join_summary(tables, heads, ["path", "page", "table_idx"])
             .where(F.col("row_idx") > F.col("header_row_idx")))
 
     def cell(name):
         return pick(F.col("cells"), F.col("mapped"), name)
 
     parts = data.select("path", "page", "table_idx", "row_idx",
-                        month_parts(cell("month")).alias("_p"),
+                        clean_key(cell("month")).alias("_t"),
                         truncate_int(parse_number(cell("banks_live"), PLAIN)).alias("banks_live"),
                         parse_number(cell("volume_mn"), PLAIN).alias("volume_mn"),
                         parse_number(cell("value_cr"), PLAIN).alias("value_cr"))
-    short = parse_parts(F.col("_p"), "MMM-yy", century=2000)
-    long = parse_parts(F.col("_p"), "MMMM yyyy")
+
+    def parsed(fmt, century=None):
+        return let(F.col("_t"), lambda t: let(month_parts(t, cleaned=True),
+                                              lambda p: parse_parts(p, fmt, century)))
+
+    short, long = parsed("MMM-yy", 2000), parsed("MMMM yyyy")
     votes = (parts.groupBy("path", "page", "table_idx")
              .agg((F.count(short) > 0).alias("_short")))
-    chosen = parts.join(votes, ["path", "page", "table_idx"])
+    chosen = join_summary(parts, votes, ["path", "page", "table_idx"])
     return (chosen.withColumn("month", F.when(F.col("_short"), short).otherwise(long))
             .where(F.col("month").isNotNull())
             .select("path", "page", F.col("table_idx").alias("o1"), F.col("row_idx").cast("long").alias("o2"),

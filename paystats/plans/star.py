@@ -17,7 +17,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
 from paystats.functions.banks import PAYMENT_TYPES, classify_bank
 from paystats.functions.headers import (PRODUCT_BANK_RULES, PRODUCT_MONTHLY_RULES, map_header,
                                         mapped_count, pick)
-from paystats.functions.months import REPORT_FORMATS, first_matching_parts, month_parts
+from paystats.functions.months import REPORT_FORMATS, first_matching_month
 from paystats.functions.numbers import PLAIN, exact_sum, parse_number, truncate_int, truncate_long
 from paystats.functions.text import has_any, joined_lower, strip_edges
 from paystats.operators.dedupe import first_per_key
@@ -66,7 +66,7 @@ def _cell(name: str):
 
 
 def _report_month(text):
-    return first_matching_parts(month_parts(text), REPORT_FORMATS, century=2000)
+    return first_matching_month(text, REPORT_FORMATS, century=2000)
 
 
 def star_monthly_extract(landing: Landing) -> DataFrame:
@@ -101,7 +101,7 @@ def star_bank_extract(landing: Landing) -> DataFrame:
     chosen = choose_sheet(sheet_headers(rows, test), BANK_SHEET_WORDS, None)
     headers = chosen.withColumn("header", map_header(F.col("header"), PRODUCT_BANK_RULES))
     data = rows_below_header(rows, headers).dropDuplicates(["path", "sheet_idx", "row_idx", "cells"])
-    month = first_matching_parts(month_parts(_cell("month")), ["MMM-yy"], century=2000)
+    month = first_matching_month(_cell("month"), ["MMM-yy"], century=2000)
     out = data.select(
         "path", "sheet_idx", "row_idx", strip_edges(_cell("bank_name")).alias("bank_name"),
         month.alias("month"), *[parse_number(_cell(c), PLAIN).alias(c) for c in STAR_BANK_VALUES])

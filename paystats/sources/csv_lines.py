@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystats.operators.joins import join_summary
+
 # A comma followed by an even number of double quotes up to the end of the line lies outside
 # quotes, so it separates fields.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -29,10 +31,10 @@ def split_fields(line: Column) -> Column:
 def csv_scan(lines: DataFrame) -> DataFrame:
     """One row per data line (line 2 on) with its file's header fields and its own fields.
 
-    Columns: ``path, line_no, header, fields``. The header side has one row per file, which
-    adaptive execution broadcasts when small.
+    Columns: ``path, line_no, header, fields``. The header side has one row per file and
+    meets the lines through a size-checked join.
     """
     split = lines.select("path", "line_no", split_fields(F.col("line")).alias("fields"))
     headers = split.where(F.col("line_no") == 1).select("path", F.col("fields").alias("header"))
     body = split.where(F.col("line_no") > 1)
-    return body.join(headers, "path", "left").select("path", "line_no", "header", "fields")
+    return join_summary(body, headers, "path", "left").select("path", "line_no", "header", "fields")

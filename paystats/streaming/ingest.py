@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-from paystats.functions.months import YEARLY_FORMATS, first_matching_parts, month_parts
+from paystats.functions.months import YEARLY_FORMATS, first_matching_month
 from paystats.functions.numbers import PLAIN, parse_number, truncate_int
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.loads import TableStore, path_exists
@@ -87,7 +87,7 @@ def monthly_batch(rows: DataFrame, files: DataFrame) -> DataFrame:
     cands = flat.monthly_candidates(Landing.of(spark, sheet_rows=rows))
     parsed = cands.select(
         "path", "row_idx",
-        first_matching_parts(month_parts(F.col("month_text")), YEARLY_FORMATS, iso=True).alias("month"),
+        first_matching_month(F.col("month_text"), YEARLY_FORMATS, iso=True).alias("month"),
         truncate_int(parse_number(F.col("banks_text"), PLAIN)).alias("banks_live"),
         parse_number(F.col("volume_text"), PLAIN).alias("volume_mn"),
         parse_number(F.col("value_text"), PLAIN).alias("value_cr"),
