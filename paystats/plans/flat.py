@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paystats.functions.fiscal import fiscal_columns
 from paystats.functions.headers import MEMBER_BANK_RULES, YEARLY_MONTHLY_RULES, map_header, pick
-from paystats.functions.months import (YEARLY_FORMATS, filename_token, first_matching_parts,
+from paystats.functions.months import (YEARLY_FORMATS, filename_token, first_matching_month,
                                        month_from_token, month_parts, parse_parts, parts_by_choice)
 from paystats.functions.numbers import PERCENT, PLAIN, exact_sum, parse_number, truncate_int
 from paystats.functions.ratios import round_half_away, ticket_inr
@@ -105,7 +105,7 @@ def monthly_rows(landing: Landing, per_file_vote: bool = False) -> DataFrame:
     else:
         winner = chosen_format(cands)
         month = (parse_parts(F.col("_p"), YEARLY_FORMATS[winner - 1]) if winner
-                 else first_matching_parts(F.col("_p"), YEARLY_FORMATS, iso=True))
+                 else first_matching_month(F.col("month_text"), YEARLY_FORMATS, iso=True))
     cands = cands.withColumn("_p", month_parts(F.col("month_text")))
     parsed = cands.select(
         "path", "row_idx", month.alias("month"),
