@@ -22,7 +22,9 @@ from paystats.functions.numbers import PLAIN, exact_sum, parse_number, truncate_
 from paystats.functions.text import has_any, joined_lower, strip_edges
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.grid import choose_sheet, rows_below_header, sheet_headers
+from paystats.functions.ratios import pct_share, ticket_inr
 from paystats.operators.loads import TableStore
+from paystats.operators.series import with_row_growth
 from paystats.plans.flat import with_fiscal
 from paystats.sources.landing import Landing, star_file
 
@@ -217,6 +219,34 @@ def payment_type_split(facts: DataFrame, dates: DataFrame, ptypes: DataFrame) ->
             .select("month", "type_name", "volume_mn", "value_cr"))
 
 
+def p2p_p2m_mix(split: DataFrame) -> DataFrame:
+    """Per month with a Total row: P2P and P2M volume and value, share of Total volume, ticket.
+
+    One partial-aggregated shuffle on month turns the long split back into one row per month.
+    """
+    def part(type_name: str, column: str):
+        return F.max(F.when(F.col("type_name") == type_name, F.col(column)))
+
+    wide = split.groupBy("month").agg(
+        F.max((F.col("type_name") == "Total").cast("int")).alias("_has_total"),
+        part("Total", "volume_mn").alias("_total_vol"),
+        part("P2P", "volume_mn").alias("p2p_vol_mn"), part("P2P", "value_cr").alias("p2p_val_cr"),
+        part("P2M", "volume_mn").alias("p2m_vol_mn"), part("P2M", "value_cr").alias("p2m_val_cr"))
+    total = F.col("_total_vol")
+    return wide.where(F.col("_has_total") == 1).select(
+        "month", "p2p_vol_mn", "p2p_val_cr", "p2m_vol_mn", "p2m_val_cr",
+        pct_share(F.col("p2p_vol_mn"), total).alias("p2p_share_pct"),
+        pct_share(F.col("p2m_vol_mn"), total).alias("p2m_share_pct"),
+        ticket_inr(F.col("p2p_val_cr"), F.col("p2p_vol_mn")).alias("p2p_ticket_inr"),
+        ticket_inr(F.col("p2m_val_cr"), F.col("p2m_vol_mn")).alias("p2m_ticket_inr"))
+
+
+def payment_type_growth(split: DataFrame) -> DataFrame:
+    """Row-based growth and three-row moving average of volume within each payment type."""
+    base = split.select("type_name", "month", F.col("volume_mn").cast("double"))
+    return with_row_growth(base, "volume_mn", "month", keys=("type_name",))
+
+
 # --------------------------------------------------------------------------- the model
 
 
@@ -328,6 +358,14 @@ def payment_type_split_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return StarModel(Landing(spark, landing_dir)).payment_type_split()
 
 
+def p2p_p2m_mix_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return p2p_p2m_mix(StarModel(Landing(spark, landing_dir)).payment_type_split())
+
+
+def payment_type_growth_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return payment_type_growth(StarModel(Landing(spark, landing_dir)).payment_type_split())
+
+
 def approx_banks_per_month(star_bank: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct bank names per month (HyperLogLog++, relative error about ``rsd``)."""
     return (star_bank.groupBy("month")
