@@ -189,6 +189,42 @@ def bad_cell_quarantine(landing: Landing) -> DataFrame:
             .dropDuplicates(["path", "sheet_idx", "row_idx", "column", "raw"]))
 
 
+# Reference SQL (DuckDB, over ``report_files`` registered as a view) stating what
+# month_from_filename returns; tests compare the Spark job with it.
+MONTH_FROM_FILENAME_SQL = """
+WITH bank AS (
+  SELECT path, lower(regexp_extract(path, '[^/]*$', 0)) AS name
+  FROM report_files
+  WHERE starts_with(path, 'landing/bank/') AND ends_with(lower(path), '.xlsx')
+), tok AS (
+  SELECT path,
+         CASE WHEN regexp_matches(name, '_([a-z]{3}|[0-9]{2})_([0-9]{4})')
+              THEN regexp_extract(name, '_([a-z]{3}|[0-9]{2})_([0-9]{4})', 1) || '_'
+                   || regexp_extract(name, '_([a-z]{3}|[0-9]{2})_([0-9]{4})', 2) END AS token
+  FROM bank
+), parts AS (
+  SELECT path, token, split_part(token, '_', 1) AS head,
+         TRY_CAST(split_part(token, '_', 2) AS INTEGER) AS yr
+  FROM tok
+), num AS (
+  SELECT path, token, yr,
+         CASE WHEN list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun',
+                                  'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], head) IS NOT NULL
+              THEN list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun',
+                                  'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], head)
+              WHEN regexp_matches(head, '^[0-9]{2}$') AND CAST(head AS INTEGER) BETWEEN 1 AND 12
+              THEN CAST(head AS INTEGER) END AS mon
+  FROM parts
+)
+SELECT path, token,
+       CASE WHEN mon IS NOT NULL AND yr BETWEEN 1 AND 9999 THEN make_date(yr, mon, 1) END AS report_month,
+       CASE WHEN token IS NULL THEN 'no_token'
+            WHEN mon IS NULL OR NOT (yr BETWEEN 1 AND 9999) THEN 'not_a_month'
+            ELSE 'ok' END AS status
+FROM num
+"""
+
+
 def month_from_filename(files: DataFrame) -> DataFrame:
     """Report month read from each member-bank file name, and whether its token is a month."""
     rows = files.where(bank_file(F.col("path")))

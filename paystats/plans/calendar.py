@@ -12,6 +12,24 @@ from paystats.plans.flat import bank_table, monthly_table, with_fiscal
 from paystats.plans.star import star_bank_extract, star_monthly_extract
 from paystats.sources.landing import Landing
 
+# Reference SQL (DuckDB, over the ``rollout`` table registered as a view) stating what
+# go_live_timeline returns; tests compare the Spark job with it.
+GO_LIVE_TIMELINE_SQL = """
+WITH firsts AS (
+  SELECT lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS country,
+         min(go_live_date) AS go_live_date
+  FROM rollout
+  WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'live' AND go_live_date IS NOT NULL
+  GROUP BY 1
+), per_day AS (
+  SELECT go_live_date, count(*) AS new_countries FROM firsts GROUP BY go_live_date
+)
+SELECT go_live_date, new_countries,
+       CAST(sum(new_countries) OVER (ORDER BY go_live_date ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS live_countries
+FROM per_day
+"""
+
 CALENDAR_COLUMNS = ["month", "month_name", "month_num", "quarter", "year", "fy", "fy_num", "fy_month"]
 
 
