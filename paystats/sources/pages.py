@@ -18,6 +18,31 @@ RECORD_PATTERN = ("(" + "|".join(PRINTED_MONTHS) + ")[-–]([0-9]{2,4})"
                   r"\s+([0-9,]+)\s+([0-9,]+(?:\.[0-9]+)?)\s+([0-9,]+(?:\.[0-9]+)?)")
 
 
+# Reference SQL (DuckDB, over ``page_text`` registered as a view) stating what text_records
+# returns, with the same record pattern; tests compare the Spark job with it.
+TEXT_RECORDS_SQL = f"""
+WITH found AS (
+  SELECT path, page, regexp_extract_all(text, '{RECORD_PATTERN}') AS recs FROM page_text
+), each_rec AS (
+  SELECT path, page, unnest(recs) AS rec, generate_subscripts(recs, 1) AS pos FROM found
+), kept AS (
+  SELECT path, page, rec, pos,
+         regexp_extract(rec, '{RECORD_PATTERN}', 2) AS ytext
+  FROM each_rec
+  WHERE length(regexp_extract(rec, '{RECORD_PATTERN}', 2)) <> 3
+)
+SELECT path, page,
+       CAST(row_number() OVER (PARTITION BY path, page ORDER BY pos) AS INTEGER) AS seq,
+       make_date(CASE WHEN length(ytext) = 2 THEN CAST(ytext AS INTEGER) + 2000
+                      ELSE CAST(ytext AS INTEGER) END,
+                 list_position({PRINTED_MONTHS!r}, regexp_extract(rec, '{RECORD_PATTERN}', 1)), 1) AS month,
+       TRY_CAST(replace(regexp_extract(rec, '{RECORD_PATTERN}', 3), ',', '') AS BIGINT) AS banks_live,
+       TRY_CAST(replace(regexp_extract(rec, '{RECORD_PATTERN}', 4), ',', '') AS DOUBLE) AS volume_mn,
+       TRY_CAST(replace(regexp_extract(rec, '{RECORD_PATTERN}', 5), ',', '') AS DOUBLE) AS value_cr
+FROM kept
+"""
+
+
 def _no_commas(c):
     return F.regexp_replace(c, ",", "")
 

@@ -13,7 +13,7 @@ from paystats.functions.numbers import PLAIN, parse_number, truncate_int
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.loads import TableStore, path_exists
 from paystats.plans import flat, loads, portal
-from paystats.plans.inventory import file_inventory
+from paystats.plans.inventory import FILE_ROUTING_SQL, file_inventory
 from paystats.session import work_dir
 from paystats.sources.landing import Landing
 from paystats.sources.pages import text_records
@@ -37,6 +37,17 @@ AUDIT_SCHEMA = StructType([
     StructField("failed", LongType()), StructField("bytes", LongType()),
     StructField("first_landed", TimestampType()), StructField("last_landed", TimestampType())])
 
+# Reference SQL (DuckDB, over ``report_files`` registered as a view) stating the audit table the
+# stream ends with after reading the whole manifest; tests compare the streaming job with it.
+STREAM_LANDING_AUDIT_SQL = f"""
+WITH routing AS ({FILE_ROUTING_SQL})
+SELECT r.route, count(*) AS files, count(f.decode_error) AS failed,
+       CAST(sum(f.length_bytes) AS BIGINT) AS bytes,
+       min(f.modified_at) AS first_landed, max(f.modified_at) AS last_landed
+FROM routing r JOIN report_files f ON f.path = r.path
+GROUP BY r.route
+"""
+
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
