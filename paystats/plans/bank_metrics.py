@@ -67,19 +67,23 @@ def bank_type_split(bank: DataFrame) -> DataFrame:
 
 
 def top_n_share(share_rows: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` largest banks of the latest month with their share and running share."""
+    """The ``n`` largest banks of the latest month with their share and running share.
+
+    The top ``n`` are taken with a sort-and-limit, which each partition answers with its own
+    ``n`` best rows before one small merge, so only ``n`` rows reach the running-share window.
+    """
     total = share_rows.agg(F.sum(F.col("volume_mn").try_cast("decimal(30,8)")).cast("double")).scalar()
-    order = Window.partitionBy().orderBy(F.col("volume_mn").desc(), F.col("bank_name").asc())
+    by_volume = [F.col("volume_mn").desc(), F.col("bank_name").asc()]
+    top = (share_rows.where(F.col("volume_mn").isNotNull())
+           .select("bank_name", "volume_mn").orderBy(*by_volume).limit(n))
+    order = Window.orderBy(*by_volume)
     share = safe_div(F.col("volume_mn") * F.lit(100.0), total)
-    ranked = (share_rows.where(F.col("volume_mn").isNotNull())
-              .select("bank_name", "volume_mn")
-              .withColumn("position", F.row_number().over(order).cast("int"))
+    ranked = (top.withColumn("position", F.row_number().over(order).cast("int"))
               .withColumn("_share", share)
               .withColumn("_cum", F.sum("_share").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return (ranked.where(F.col("position") <= n)
-            .select("position", "bank_name", "volume_mn",
-                    round_half_away(F.col("_share"), 2).alias("share_pct"),
-                    round_half_away(F.col("_cum"), 2).alias("cum_share_pct")))
+    return ranked.select("position", "bank_name", "volume_mn",
+                         round_half_away(F.col("_share"), 2).alias("share_pct"),
+                         round_half_away(F.col("_cum"), 2).alias("cum_share_pct"))
 
 
 def market_share_history(bank: DataFrame) -> DataFrame:
