@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import importlib
+import io
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -60,17 +61,36 @@ def work_dir(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[tuple[int, str]] = set()
 
 
+def _zip_package(pkg_dir: str, package: str) -> bytes:
+    """The package's ``.py`` files as zip bytes, paths relative to its parent folder."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join(package, os.path.relpath(full, pkg_dir)))
+    return buf.getvalue()
+
+
 def ship_package(spark: SparkSession, package: str = "paystats") -> None:
     """Make a top-level package importable in Python workers (``addPyFile`` of a zip of it).
 
     Python stages (``mapInPandas``, ``applyInPandas``) unpickle functions by module name, so the
-    package must be on the workers' path; this ships it once per Spark context.
+    package must be on the workers' path; this ships it once per Spark context. The zip is written
+    through Hadoop's file system into the shared work folder, never a machine-local one.
     """
     key = (id(spark.sparkContext), package)
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(importlib.import_module(package).__file__)
-    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="paystats-py-"), package),
-                                  "zip", os.path.dirname(pkg_dir), package)
-    spark.sparkContext.addPyFile(archive)
+    target = f"{work_dir(spark, 'pyfiles')}/{package}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(_zip_package(pkg_dir, package)))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
