@@ -99,3 +99,15 @@ def test_streaming_monthly_ingest_survives_a_restart(spark, scratch):
            for r in spark.read.parquet(os.path.join(store, "monthly")).collect()}
     assert out == {D(2020, 4, 1): (1000.0, YEAR_A), D(2021, 3, 1): (2731.68, YEAR_A),
                    D(2021, 4, 1): (2900.0, YEAR_B)}
+
+
+def test_csv_export_round_trips_the_stored_tables(spark, scratch):
+    store, out = os.path.join(scratch, "store"), os.path.join(scratch, "csv")
+    report = {r.object: r for r in loads.csv_export(flat_landing(spark), store, out).collect()}
+    assert set(report) == {"upi_monthly", "upi_bank_performance", "v_fy_summary", "v_growth_momentum",
+                           "v_bank_market_share"}
+    assert all(r.status == "ok" for r in report.values())
+    assert report["upi_monthly"].rows == 3 and report["upi_bank_performance"].rows == 5
+    stored = spark.read.parquet(os.path.join(store, "upi_monthly"))
+    back = spark.read.schema(stored.schema).option("header", True).csv(os.path.join(out, "upi_monthly"))
+    assert sorted(back.collect()) == sorted(stored.collect())

@@ -128,3 +128,18 @@ def test_star_load_is_repeatable_and_constraints_hold(spark, scratch):
     assert first["dim_date"] == 4 and first["dim_payment_type"] == 5 and first["fact_bank_performance"] == 4
     checks = loads.constraint_check(TableStore(spark, scratch, star.SCHEMAS)).collect()
     assert checks and all(r.violations == 0 for r in checks)
+
+
+def test_star_views_sum_totals_and_bank_figures(spark):
+    model = star.StarModel(star_landing(spark))
+    overview = {r.month: r for r in star.monthly_overview(
+        model.fact_transactions(), model.dim_date, model.dim_payment_type).collect()}
+    april = overview[D(2020, 4, 1)]
+    # Only the Total rows count, so P2P and P2M are not added twice.
+    assert (april.total_vol_mn, april.total_val_cr, april.banks_live, april.fy) == (1000.0, 2000.0, 150, "FY2020-21")
+    assert overview[D(2020, 7, 1)].total_vol_mn is None
+    totals = {r.bank_name: r for r in star.bank_totals(model.fact_bank_performance(), model.dim_bank).collect()}
+    # Paytm's only row has no date id, so it has no facts to total.
+    assert set(totals) == {"State Bank of India", "HDFC Bank", "Kerala Gramin Bank"}
+    sbi = totals["State Bank of India"]
+    assert (sbi.bank_type, sbi.remitter_total, sbi.beneficiary_total) == ("PSU", 99 + 12, 99 + 13)
