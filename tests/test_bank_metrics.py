@@ -119,3 +119,19 @@ def test_volume_quantiles_match_nearest_rank_on_small_months(bank):
         assert r.banks == len(vols)
         assert r.p50_vol_mn == vols[math.ceil(0.5 * len(vols)) - 1]
         assert r.p90_vol_mn == vols[math.ceil(0.9 * len(vols)) - 1]
+
+
+def test_member_reconciliation_matches_a_direct_sum(spark, bank):
+    monthly = spark.createDataFrame(
+        [(D(2026, 3, 1), 1400.0), (D(2026, 4, 1), 0.0), (D(2026, 5, 1), 900.0), (D(2026, 6, 1), None)],
+        "month date, volume_mn double")
+    got = {r.month: r for r in bank_metrics.member_reconciliation(monthly, bank).collect()}
+    # May has no bank rows, so only months present in both tables appear.
+    assert sorted(got) == [D(2026, 3, 1), D(2026, 4, 1), D(2026, 6, 1)]
+    for month, r in got.items():
+        rows = [x for x in ROWS if x[0] == month]
+        vols = [x[2] for x in rows if x[2] is not None]
+        assert r.banks == len(rows) and r.member_vol_mn == (sum(vols) if vols else None)
+    assert got[D(2026, 3, 1)].coverage_pct == 50.0
+    # A zero or NULL national volume gives no coverage.
+    assert got[D(2026, 4, 1)].coverage_pct is None and got[D(2026, 6, 1)].coverage_pct is None
