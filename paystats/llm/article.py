@@ -15,8 +15,7 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paystats.llm.tables import read_table
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table
 
 # What speaks for content (above 0) or boilerplate, for a block inside such an element.
 TAG_WEIGHTS = {"article": 14, "main": 8, "nav": -40, "footer": -30, "aside": -40, "form": -40, "header": -10, "menu": -40,
@@ -192,7 +191,7 @@ def _texts(pages: pd.Series) -> pd.Series:
 
 def extracted_text(spark: SparkSession, html: str = "html") -> Column:
     """The main text of a column of pages; an empty text for a null or empty page."""
-    ship_package(spark)
+    prepare_workers(spark)
     return F.pandas_udf(_texts, "string")(F.col(html))
 
 

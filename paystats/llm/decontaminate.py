@@ -22,8 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paystats.llm.shingles import Shingler
-from paystats.llm.tables import read_table
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table
 
 ITEM_BLOCK = 10_000
 MINIMA = 20
@@ -112,7 +111,7 @@ def benchmark_matches(items: DataFrame, text: str = "text", width: int = 5,
     matches only a text of just these words. Repeated items match repeatedly.
     """
     spark = items.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = items.select(F.col("item_id").cast("long"), "text")
     blocks = max(1, -(-items.count() // ITEM_BLOCK))
     found = []

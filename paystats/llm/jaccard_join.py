@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paystats.llm.components import components
 from paystats.llm.shingles import Shingler, mix
-from paystats.llm.tables import read_table, sized_broadcast, stored
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table, sized_broadcast, stored
 
 BLOCK_KEYS, MINIMA = 32, 3
 # A part of a group holds about this many sets and shingles at most (or one set and its hub).
@@ -173,7 +172,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = F
     repeated. A null, empty or blank text has no shingles and links with nothing; its component is
     its own doc_id. Rows without a doc_id take part and get the component's smallest known id.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(docs.mapInPandas(_signatures(width), "doc_id long, n_shingles long, set_id long, keys array<long>"), "sets")
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))

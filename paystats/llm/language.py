@@ -15,8 +15,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paystats.llm.tables import read_table
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table
 
 UNKNOWN = "und"
 PIECE_BYTES = 2048
@@ -124,7 +123,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> Da
 
     Rows without a doc_id are classified but never learnt from.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     model = fit((docs if labelled is None else labelled).where(~_held_out()))
     return (docs.select("doc_id", _held_out().alias("held_out"), predicted_language(model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
@@ -132,7 +131,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> Da
 
 def with_known_language(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
     """``docs`` without texts that have no language: no letters, or two languages that fit alike."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     found = predicted_language(fit(docs))
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least_margin))
 

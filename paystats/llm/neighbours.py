@@ -17,8 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from paystats.llm.tables import read_table, stored
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table, stored
 
 CURVES, DIMENSIONS, BITS = 24, 6, 4
 BLOCKS = 64
@@ -98,7 +97,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = NEAREST) -> Da
     its own id. Rows take no part whose vec_id or vector is null, or whose vector is empty, zero or
     holds a null, NaN or infinite number. Vectors are compared with those of their own width.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).distinct()

@@ -19,15 +19,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paystats.llm.tables import read_table, stored
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table, stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 OPEN_SEQUENCES = 512
 LANE_PIECES = 40_000
 # So many words are remembered for good; beyond that, new ones serve for one batch alone.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 # White space to Python but not to the tokenizer, so a text that holds it can't be split into words.
 _ODD_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 _MARK = "|"
@@ -166,7 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = False)
     or empty text is its end mark alone. Repeated rows are packed repeatedly. ``tokenizer_path``
     names a tokenizer file that every executor can read, whose tokens never span white space.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     pieces = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(_cut(tokenizer_path, keep_ids), columns)
                     .withColumn("piece_id", F.monotonically_increasing_id()), "pieces")

@@ -15,8 +15,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paystats.llm.tables import read_table
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "local_phone")
@@ -150,13 +149,13 @@ def personal_data(spark: SparkSession, text: str = "text") -> Column:
 
     A null or empty text gives an empty array.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     return F.pandas_udf(_spans, "array<struct<kind:string,start:long,end:long,score:double>>")(F.col(text))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of ``text`` replaced; rows and other columns stay as they are."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("text", F.pandas_udf(_redacted, "string")("text"))
 
 

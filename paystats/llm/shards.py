@@ -14,8 +14,7 @@ from bisect import bisect_left, insort
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from paystats.llm.tables import read_table, stored
-from paystats.session import ship_package
+from paystats.llm.tables import prepare_workers, read_table, stored
 
 SHARDS = 16
 # A shard's capacity is that of so many parcels; a task packs about LANE_GROUPS groups.
@@ -111,7 +110,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     empty. Shards are nearly equal in bytes, unless one text's copies exceed an equal share; these
     then fill a shard alone.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
                               F.xxhash64(text).alias("group_id")).withColumn("row_id", F.monotonically_increasing_id()), "sizes")

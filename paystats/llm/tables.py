@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paystats.session import work_dir
+from paystats.session import ship_package, work_dir
 
 # Up to this many 8-byte ids (8 MB) are sent to every executor; more go through a shuffle.
 BROADCAST_IDS = 1_000_000
 
+# Whole texts can be long, so fewer rows than Spark's default go to a Python worker at a time.
+BATCH_ROWS = 1_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them texts in batches that fit their memory."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""

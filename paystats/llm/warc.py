@@ -18,8 +18,8 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from paystats.llm.tables import stored
-from paystats.session import ship_package, work_dir
+from paystats.llm.tables import prepare_workers, stored
+from paystats.session import work_dir
 
 # Header fields by version, for archives whose version block doesn't name them.
 ARC_FIELDS = {
@@ -118,7 +118,7 @@ def convert_arc(archives: DataFrame, least_revisit_bytes: int = 0) -> str:
     the payload. A damaged archive stops the conversion.
     """
     spark = archives.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     columns = ("archive_id long, record int, url string, ip string, content_type string, date string, "
                "http binary, payload binary, payload_digest string")
     records = archives.select(F.col("archive_id").cast("long").alias("archive_id"), "content").where("content is not null").mapInPandas(_parse_arc, columns)
@@ -173,7 +173,7 @@ def read_warc(spark, folder: str) -> DataFrame:
     A revisit has the size of the payload that it refers to, and the archive_id of that record in
     ``refers_to``. Both are looked up by the identifier of the first record.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     columns = ("archive_id long, record int, record_id string, record_type string, url string, date string, "
                "payload_digest string, payload_bytes long, refers_to_record string")
     index = stored(spark.read.format("binaryFile").load(folder).select("content").mapInPandas(_read_warc, columns), "index")
