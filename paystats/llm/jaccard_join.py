@@ -6,10 +6,10 @@ union. The join works in three steps:
 1. Every distinct set gets 32 block keys, each made of three minimum hashes. Sets that can link
    meet in a block: the chance that two sets at exactly 75 % share no key is 2.4e-8, and it falls
    quickly above that.
-2. The smallest and the largest set of a block are its hubs, and every other set of the block is
-   compared where its hubs are. A hub's sets form groups; a group holds its sets in a prefix tree
-   (``SetTree``) and finds all links among them. Large groups are split, and the hub joins each
-   part; sets that the parts leave unconnected are then compared with every part.
+2. All sets of a block meet at its hub: the smallest set that any of them shares a block with. So
+   the many blocks of similar sets have one hub or a few. A hub's group holds its sets in a prefix
+   tree (``SetTree``) and finds all links among them. Large groups are split, and the hub joins
+   each part; sets that the parts leave unconnected are then compared with every part.
 3. Links are merged into connected components.
 
 Copies with the same set are one node, so their number costs nothing.
@@ -178,9 +178,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = F
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
 
     keyed = signed.select("set_id", F.explode("keys").alias("key"))
-    hubs = (keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-            .select("key", F.explode(F.array("low", "high")).alias("hub")))
-    members = stored(keyed.join(hubs, "key").where("set_id <> hub").select("hub", "set_id").distinct()
+    blocks = keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    shared = stored(keyed.join(blocks.select("key", "low"), "key").distinct(), "blocks")
+    leaders = shared.groupBy("set_id").agg(F.min("low").alias("leader"))
+    hubs = shared.join(leaders, "set_id").groupBy("key").agg(F.min("leader").alias("hub"))
+    members = stored(shared.join(hubs, "key").where("set_id <> hub").select("hub", "set_id").distinct()
                      .join(sets.select("set_id", "n"), "set_id"), "members")
     parts = members.groupBy("hub").agg(
         F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n") / PART_SHINGLES)).alias("parts"))
