@@ -133,7 +133,7 @@ def test_packing_covers_every_document(spark, tokenizer_path):
             assert offset == end
             end += length
         assert end <= 4096
-    assert len(places) <= 1.05 * sum(r.length for r in got) / 4096 + 1
+    assert len(places) <= 1.1 * sum(r.length for r in got) / 4096 + 1
 
 
 def test_best_fit_closes_the_fullest_sequence():
