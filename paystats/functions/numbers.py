@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # A readable number: an optional minus, digits, and an optional point followed by digits.
 NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -43,6 +44,14 @@ def truncate_long(c: Column) -> Column:
     return c.try_cast("long")
 
 
-def exact_sum(c: Column) -> Column:
-    """Sum of a double column through decimals, so the result does not depend on partitioning."""
-    return F.sum(c.try_cast("decimal(30,8)")).cast("double")
+def exact_sum(c: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of a double column through decimals, so the result does not depend on partitioning.
+
+    A group with a value that the decimal can't carry exactly (over 22 digits before the point, or
+    more than 8 after it) is summed as doubles instead, so no value is lost.
+    """
+    exact = c.try_cast("decimal(30,8)")
+    carried = F.bool_and(c.isNull() | F.coalesce(exact.cast("double") == c, F.lit(False)))
+    sums = [carried, F.sum(exact), F.sum(c)]
+    all_carried, by_decimal, by_double = sums if over is None else [s.over(over) for s in sums]
+    return F.when(all_carried, by_decimal.cast("double")).otherwise(by_double)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+logger = logging.getLogger(__name__)
+
 REPORT_SCHEMA = StructType([StructField("object", StringType()), StructField("rows", LongType()),
                             StructField("status", StringType())])
 
@@ -17,7 +20,7 @@ def export_csv(spark: SparkSession, objects: list[tuple[str, Callable[[], DataFr
     """Write each object to ``out_dir/<name>`` as CSV with a header row and NULL as an empty field.
 
     Objects are ``(name, build)`` pairs; a build or write that fails is reported as ``failed``
-    with NULL rows and does not stop the objects after it. Returns ``object, rows, status``.
+    with NULL rows, its error is logged, and it does not stop the objects after it. Returns ``object, rows, status``.
     """
     report = []
     for name, build in objects:
@@ -25,8 +28,9 @@ def export_csv(spark: SparkSession, objects: list[tuple[str, Callable[[], DataFr
             obs = Observation(f"export_{name}")
             df = build()
             (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-             .option("header", True).option("nullValue", "").csv(f"{out_dir.rstrip('/')}/{name}"))
+             .option("header", True).option("nullValue", "").option("escape", '"').csv(f"{out_dir.rstrip('/')}/{name}"))
             report.append((name, int(obs.get["rows"]), "ok"))
         except Exception:
+            logger.exception("export of %s failed", name)
             report.append((name, None, "failed"))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -1,33 +1,17 @@
 """Joins of large row sets to small per-file or per-sheet summaries.
 
-A summary (one row per sheet, table or file) is usually tiny next to the rows it describes, but
-Spark's planner only sees compressed file sizes and can pick the raw rows as the side to
-broadcast, which puts the whole join in one task. The summary is therefore persisted (memory and
-disk, recomputed from lineage if an executor is lost), its rows are counted, and it is broadcast
-only under a row limit; beyond the limit the join is forced to a shuffled sort-merge join, where
-adaptive execution splits skewed partitions such as one very long sheet.
+A summary (one row per sheet, table or file) is tiny next to the rows it describes, but Spark's
+planner only sees compressed file sizes and can pick the raw rows as the side to broadcast. The
+join is therefore a shuffled hash join that builds its tables from the summary: it needs no sort,
+holds a summary of any size, and adaptive execution splits skewed partitions such as one very long
+sheet. Nothing is cached, so files that land later in a session are always seen.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest summary broadcast to every task. Summary rows hold a key and a header (a few hundred
-# bytes), so this keeps a broadcast well under a hundred megabytes.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def sized_side(summary: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The summary with a join hint chosen from its counted size."""
-    kept = summary.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept.hint("merge")
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join large ``rows`` to a small ``summary`` with a size-checked strategy."""
-    return rows.join(sized_side(summary, max_rows), on, how)
+def join_summary(rows: DataFrame, summary: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join large ``rows`` to a small ``summary``, never broadcasting the rows."""
+    return rows.join(summary.hint("shuffle_hash"), on, how)

@@ -9,6 +9,7 @@ numbered in natural-key order, and existing ids never change.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -22,6 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def staged(df: DataFrame, store_dir: str, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the store's staging area and read it back, so that the steps
+    of a load share one extraction."""
+    path = f"{store_dir.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 

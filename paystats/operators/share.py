@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystats.functions.numbers import exact_sum
 from paystats.functions.ratios import pct_share
 
 
@@ -17,7 +18,7 @@ def with_share_and_rank(df: DataFrame, value: str = "volume_mn", by: tuple[str,
     rank and leave a gap; NULL values rank after all others and share one rank.
     """
     group = Window.partitionBy(*by) if by else Window.partitionBy()
-    total = F.sum(F.col(value).try_cast("decimal(30,8)")).over(group).cast("double")
+    total = exact_sum(F.col(value), group)
     order = group.orderBy(F.col(value).desc_nulls_last())
     return (df.withColumn(share_name, pct_share(F.col(value), total, digits))
               .withColumn(rank_name, F.rank().over(order).cast("int")))

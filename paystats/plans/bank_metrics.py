@@ -61,8 +61,7 @@ def bank_type_split(bank: DataFrame) -> DataFrame:
     typed = dated(bank).withColumn("bank_type", classify_bank(F.col("bank_name")))
     per_type = typed.groupBy("report_month", "bank_type").agg(
         F.count(F.lit(1)).alias("banks"), exact_sum(F.col("volume_mn")).alias("volume_mn"))
-    total = F.sum(F.col("volume_mn").try_cast("decimal(30,8)")).over(
-        Window.partitionBy("report_month")).cast("double")
+    total = exact_sum(F.col("volume_mn"), Window.partitionBy("report_month"))
     return per_type.withColumn("share_pct", pct_share(F.col("volume_mn"), total))
 
 
@@ -72,7 +71,7 @@ def top_n_share(share_rows: DataFrame, n: int = 10) -> DataFrame:
     The top ``n`` are taken with a sort-and-limit, which each partition answers with its own
     ``n`` best rows before one small merge, so only ``n`` rows reach the running-share window.
     """
-    total = share_rows.agg(F.sum(F.col("volume_mn").try_cast("decimal(30,8)")).cast("double")).scalar()
+    total = share_rows.agg(exact_sum(F.col("volume_mn"))).scalar()
     by_volume = [F.col("volume_mn").desc(), F.col("bank_name").asc()]
     top = (share_rows.where(F.col("volume_mn").isNotNull())
            .select("bank_name", "volume_mn").orderBy(*by_volume).limit(n))

@@ -7,9 +7,10 @@ over the same input inserts nothing.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
@@ -17,10 +18,10 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.export import export_csv
 from paystats.operators.joins import join_summary
-from paystats.operators.loads import TableStore, null_safe_keys, path_exists
+from paystats.operators.loads import TableStore, null_safe_keys, staged
 from paystats.plans import flat, star
 from paystats.session import work_dir
-from paystats.sources.landing import Landing
+from paystats.sources.landing import Landing, bank_file
 
 _BANK_FIELDS = [StructField("report_month", DateType()), StructField("bank_name", StringType())] + [
     StructField(m, DoubleType()) for m in flat.BANK_MEASURES]
@@ -70,7 +71,7 @@ def flat_load(landing: Landing, store_dir: str) -> DataFrame:
     """Create the flat tables, insert unseen months and bank keys, record skipped files, register
     the views and return the validation row over the stored tables."""
     spark = landing.spark
-    monthly = flat.monthly_table(landing)
+    monthly = staged(flat.monthly_table(landing), store_dir, "monthly")
     if monthly.isEmpty():
         raise NoMonthlyRows("no usable monthly row in the yearly workbooks")
     store = TableStore(spark, store_dir, FLAT_SCHEMAS)
@@ -89,8 +90,8 @@ def csv_export(landing: Landing, store_dir: str, out_dir: str) -> DataFrame:
     return export_csv(landing.spark, [
         ("upi_monthly", lambda: store.read("upi_monthly")),
         ("upi_bank_performance", lambda: store.read("upi_bank_performance")),
-        ("v_fy_summary", lambda: flat.fy_summary(store.read("upi_monthly"))),
-        ("v_growth_momentum", lambda: flat.growth_momentum(store.read("upi_monthly"))),
+        ("v_fy_summary", lambda: flat.fy_summary(store.read("upi_monthly")).orderBy("fy")),
+        ("v_growth_momentum", lambda: flat.growth_momentum(store.read("upi_monthly")).orderBy("month")),
         ("v_bank_market_share", lambda: flat.bank_market_share(store.read("upi_bank_performance"))),
     ], out_dir)
 
@@ -112,7 +113,7 @@ def star_export(landing: Landing, store_dir: str, out_dir: str) -> DataFrame:
         ("v_bank_totals", view(lambda st: star.bank_totals(
             st.read("fact_bank_performance"), st.read("dim_bank")))),
         ("v_payment_type_split", view(lambda st: star.payment_type_split(
-            st.read("fact_transactions"), st.read("dim_date"), st.read("dim_payment_type")))),
+            st.read("fact_transactions"), st.read("dim_date"), st.read("dim_payment_type")).orderBy("month", "type_name"))),
     ]
     return export_csv(landing.spark, objects, out_dir)
 
@@ -169,53 +170,61 @@ INCREMENTAL_SCHEMA = StructType(list(_BANK_FIELDS) + [
 
 def landed_bank_rows(landing: Landing) -> DataFrame:
     """Bank rows of accepted files, de-duplicated within each file (lowest row_idx wins), with
-    the file's landing time and its position in landing order (modified_at, then path)."""
-    rows = flat.bank_rows(landing)
-    files = landing.report_files().select("path", "modified_at")
-    per_file = first_per_key(rows, ["path"] + BANK_KEYS, ["row_idx"], flat.BANK_MEASURES)
-    order = Window.partitionBy().orderBy("modified_at", "path")
-    seq = (rows.select("path").distinct().join(files, "path", "left")
-           .withColumn("file_seq", F.row_number().over(order)))
-    return join_summary(per_file, seq, "path")
-
-
-def incremental_bank_load(landing: Landing, store_dir: str, files_per_commit: int = 8,
-                          max_commits: int | None = None) -> DataFrame:
-    """Apply member-bank files in landing order, ``files_per_commit`` at a time, into the stored
-    table, inserting only unseen keys (NULL months equal).
-
-    Rows are first staged once, partitioned by commit number, in the store folder. Each commit
-    then reads only its own partition, keeps per key the row of the earliest file in it (the
-    same as applying its files one by one), anti-joins the stored keys and appends; the commit
-    number is then recorded. A stopped run (``max_commits``) resumes at the first unrecorded
-    commit, and re-applying a commit whose record was lost inserts nothing, so the final table
-    is the same however often the load stops.
+    the file's landing time."""
+    per_file = first_per_key(flat.bank_rows(landing), ["path"] + BANK_KEYS, ["row_idx"], flat.BANK_MEASURES)
+    return join_summary(per_file, landing.report_files().select("path", "modified_at"), "path", "left")
+
+
+_COMMIT = StructField("commit_id", StringType())
+BANK_STORE = {
+    "bank_rows": StructType(list(INCREMENTAL_SCHEMA) + [_COMMIT]),
+    "bank_files": StructType([StructField("path", StringType()), StructField("modified_at", TimestampType()),
+                              StructField("reason", StringType()), _COMMIT]),
+    "bank_commits": StructType([_COMMIT]),
+}
+
+
+def _committed(store: TableStore, name: str) -> DataFrame:
+    """Rows of a stored table that belong to a finished commit."""
+    return store.read(name).join(store.read("bank_commits"), "commit_id", "left_semi").drop("commit_id")
+
+
+def applied_bank_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Files that the incremental load has applied: ``path, modified_at, reason``. ``reason`` says
+    why a file was rejected and is NULL for a loaded one."""
+    return _committed(TableStore(spark, store_dir, BANK_STORE), "bank_files")
+
+
+def incremental_bank_load(landing: Landing, store_dir: str, max_files: int | None = None) -> DataFrame:
+    """Add the member-bank files that landed since the last load to the stored table, in landing
+    order (``modified_at``, then ``path``), inserting only unseen keys (NULL months equal).
+
+    All new files are one commit, which gives the same table as applying them one by one: per key
+    the row of the earliest file is kept. The commit's rows and files are written first, and its id
+    last. Readers see finished commits only, so a load that stops before its end has no effect, and
+    the next one applies the same files. ``max_files`` takes only the first new files.
     """
-    spark = landing.spark
-    root = store_dir.rstrip("/")
-    staging, applied_path = f"{root}/_staging", f"{root}/_applied"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        (landed_bank_rows(landing)
-         .withColumn("commit_no", F.floor((F.col("file_seq") - 1) / files_per_commit).cast("long"))
-         .write.mode("overwrite").partitionBy("commit_no").parquet(staging))
-    store = TableStore(spark, root, {"bank_performance": INCREMENTAL_SCHEMA})
+    spark, commit_id = landing.spark, uuid.uuid4().hex
+    store = TableStore(spark, store_dir, BANK_STORE)
     store.create_missing()
-    staged = spark.read.parquet(staging)
-    done = set()
-    if path_exists(spark, applied_path):
-        done = {r.commit_no for r in spark.read.parquet(applied_path).select("commit_no").collect()}
-    pending = [r.commit_no for r in staged.select("commit_no").distinct().orderBy("commit_no").collect()
-               if r.commit_no not in done]
-    for n, commit_no in enumerate(pending):
-        if max_commits is not None and n >= max_commits:
-            break
-        batch = staged.where(F.col("commit_no") == commit_no)
-        first = first_per_key(batch, BANK_KEYS, ["modified_at", "path", "row_idx"], flat.BANK_MEASURES)
-        rows = first.select(*flat.BANK_COLUMNS, F.col("path").alias("loaded_from"),
-                            F.col("modified_at").alias("landed_at"))
-        store.insert_if_absent("bank_performance", rows, BANK_KEYS)
-        spark.createDataFrame([(commit_no,)], "commit_no long").write.mode("append").parquet(applied_path)
-    return store.read("bank_performance")
+    new = (landing.report_files().where(bank_file(F.col("path")))
+           .join(_committed(store, "bank_files").select("path"), "path", "left_anti"))
+    if max_files is not None:
+        new = new.orderBy("modified_at", "path").limit(max_files)
+    new = staged(new, store_dir, "new_files")
+    if new.isEmpty():
+        return _committed(store, "bank_rows")
+    batch = Landing.of(spark, report_files=new, sheet_rows=join_summary(
+        landing.sheet_rows(), new.select("path"), "path", "left_semi"))
+    rejected = flat.load_rejects(batch).select("path", "reason")
+    rows = first_per_key(landed_bank_rows(batch), BANK_KEYS, ["modified_at", "path", "row_idx"], flat.BANK_MEASURES)
+    stored = _committed(store, "bank_rows").select(*BANK_KEYS)
+    rows = rows.join(stored, null_safe_keys(rows, stored, BANK_KEYS), "left_anti").select(
+        *flat.BANK_COLUMNS, F.col("path").alias("loaded_from"), F.col("modified_at").alias("landed_at"))
+    for name, part in (("bank_rows", rows), ("bank_files", new.select("path", "modified_at").join(rejected, "path", "left")),
+                       ("bank_commits", spark.range(1))):
+        part.withColumn("commit_id", F.lit(commit_id)).select(BANK_STORE[name].names).write.mode("append").parquet(store.path(name))
+    return _committed(store, "bank_rows")
 
 
 def ignored_restatements(landing: Landing, stored: DataFrame) -> DataFrame:

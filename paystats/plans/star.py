@@ -9,6 +9,8 @@ back to a shuffled join otherwise.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
@@ -23,7 +25,7 @@ from paystats.functions.text import has_any, joined_lower, strip_edges
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.grid import choose_sheet, rows_below_header, sheet_headers
 from paystats.functions.ratios import pct_share, ticket_inr
-from paystats.operators.loads import TableStore
+from paystats.operators.loads import TableStore, staged
 from paystats.operators.series import with_row_growth
 from paystats.plans.flat import with_fiscal
 from paystats.sources.landing import Landing, star_file
@@ -163,27 +165,28 @@ def fact_transactions(star_monthly: DataFrame, dates: DataFrame, ptypes: DataFra
     return j.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["fact_transactions"].fields])
 
 
-def bank_rows_resolved(star_bank: DataFrame, dates: DataFrame, banks: DataFrame) -> DataFrame:
-    return (star_bank.join(F.broadcast(dates.select("month", "date_id")), "month")
-            .join(banks.select("bank_name", "bank_id"), "bank_name"))
-
-
 def fact_bank_performance(star_bank: DataFrame, dates: DataFrame, banks: DataFrame) -> DataFrame:
     """Bank facts per (date_id, bank_id): volumes truncated to whole numbers, first row by
-    (path, sheet_idx, row_idx) kept."""
-    j = bank_rows_resolved(star_bank, dates, banks).select(
-        "date_id", "bank_id", "path", "sheet_idx", "row_idx",
+    (path, sheet_idx, row_idx) kept.
+
+    Repeated rows of a month and bank are dropped before the ids are looked up, so large banks,
+    which appear in every report, don't skew that join."""
+    rows = star_bank.select(
+        "month", "bank_name", "path", "sheet_idx", "row_idx",
         truncate_long(F.col("remitter_vol_mn")).alias("remitter_vol"),
         truncate_long(F.col("beneficiary_vol_mn")).alias("beneficiary_vol"),
         "remitter_val_cr", "ben_val_cr")
-    first = first_per_key(j, ["date_id", "bank_id"], ["path", "sheet_idx", "row_idx"],
+    first = first_per_key(rows, ["month", "bank_name"], ["path", "sheet_idx", "row_idx"],
                           ["remitter_vol", "beneficiary_vol", "remitter_val_cr", "ben_val_cr"])
-    return first.select(*[f.name for f in SCHEMAS["fact_bank_performance"].fields])
+    resolved = (first.join(F.broadcast(dates.select("month", "date_id")), "month")
+                .join(banks.select("bank_name", "bank_id"), "bank_name"))
+    return resolved.select(*[f.name for f in SCHEMAS["fact_bank_performance"].fields])
 
 
 def dropped_bank_rows(star_bank: DataFrame, dates: DataFrame) -> DataFrame:
     """Bank rows whose month is absent from the date dimension, which the fact leaves out."""
-    return star_bank.join(F.broadcast(dates.select("month")), "month", "left_anti")
+    unknown = star_bank.join(F.broadcast(dates.select("month")), "month", "left_anti")
+    return first_per_key(unknown, ["path", "sheet_idx", "row_idx"], ["month", "bank_name"], ["month", "bank_name"])
 
 
 # -------------------------------------------------------------------------------- views
@@ -255,11 +258,26 @@ class StarModel:
 
     def __init__(self, landing: Landing):
         self.landing = landing
-        self.monthly = star_monthly_extract(landing)
-        self.banks_raw = star_bank_extract(landing)
-        self.dim_date = dim_date(self.monthly)
-        self.dim_bank = dim_bank(self.banks_raw)
-        self.dim_payment_type = dim_payment_type(landing.spark)
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return star_monthly_extract(self.landing)
+
+    @cached_property
+    def banks_raw(self) -> DataFrame:
+        return star_bank_extract(self.landing)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dim_date(self.monthly)
+
+    @cached_property
+    def dim_bank(self) -> DataFrame:
+        return dim_bank(self.banks_raw)
+
+    @cached_property
+    def dim_payment_type(self) -> DataFrame:
+        return dim_payment_type(self.landing.spark)
 
     def fact_transactions(self) -> DataFrame:
         return fact_transactions(self.monthly, self.dim_date, self.dim_payment_type)
@@ -271,6 +289,11 @@ class StarModel:
         return payment_type_split(self.fact_transactions(), self.dim_date, self.dim_payment_type)
 
 
+DROPPED_SCHEMA = StructType([
+    StructField("path", StringType()), StructField("sheet_idx", IntegerType()), StructField("row_idx", LongType()),
+    StructField("month", DateType()), StructField("bank_name", StringType())])
+
+
 class StarNoMonthlyRows(RuntimeError):
     """Raised when the product workbooks yield no monthly row: nothing is stored then."""
 
@@ -280,13 +303,15 @@ def star_load(landing: Landing, store_dir: str) -> DataFrame:
 
     Stored rows win on key conflicts, so a second run inserts nothing; facts are resolved against
     the stored dimensions, which makes a re-run after a partial load complete it consistently.
+    Each raw table is extracted once, into the store's staging area. Bank rows of months that the
+    date dimension doesn't know are listed in the stored table ``dropped_bank_rows``.
     """
     spark = landing.spark
-    monthly = star_monthly_extract(landing)
+    monthly = staged(star_monthly_extract(landing), store_dir, "star_monthly")
     if monthly.isEmpty():
         raise StarNoMonthlyRows("no monthly row could be extracted from the product workbooks")
-    banks_raw = star_bank_extract(landing)
-    store = TableStore(spark, store_dir, SCHEMAS)
+    banks_raw = staged(star_bank_extract(landing), store_dir, "star_bank")
+    store = TableStore(spark, store_dir, SCHEMAS | {"dropped_bank_rows": DROPPED_SCHEMA})
     store.create_missing()
     store.insert_if_absent("dim_date", dim_date(monthly).drop("date_id"), ["month"], "date_id")
     store.insert_if_absent("dim_bank", dim_bank(banks_raw).drop("bank_id"), ["bank_name"], "bank_id")
@@ -303,6 +328,8 @@ def star_load(landing: Landing, store_dir: str) -> DataFrame:
                            ["date_id", "ptype_id"])
     store.insert_if_absent("fact_bank_performance", fact_bank_performance(banks_raw, dates, banks),
                            ["date_id", "bank_id"])
+    dropped = dropped_bank_rows(banks_raw, dates)
+    store.insert_if_absent("dropped_bank_rows", dropped, ["path", "sheet_idx", "row_idx"])
     register_star_views(store)
     return store.counts(STAR_TABLES)
 

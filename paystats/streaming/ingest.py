@@ -156,8 +156,6 @@ def start_page_records(spark: SparkSession, pages: DataFrame, store_dir: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["path", "page"])
-        stored = store.read("page_records").select("path", "page").distinct()
-        fresh = fresh.join(stored, ["path", "page"], "left_anti")
         store.insert_if_absent("page_records", text_records(fresh), ["path", "page", "seq"])
 
     return _start(pages, process, checkpoint)

@@ -1,7 +1,13 @@
+import csv
 import datetime as dt
+import glob
 import os
 
-from paystats.plans import loads
+from pyspark.sql import functions as F
+
+from paystats.functions.numbers import exact_sum
+from paystats.operators.export import export_csv
+from paystats.plans import flat, loads
 from paystats.sources.landing import Landing
 from paystats.streaming import ingest
 
@@ -54,15 +60,15 @@ def test_incremental_load_resumes_to_the_same_table(spark, scratch):
     land = flat_landing(spark)
     whole = os.path.join(scratch, "whole")
     stopped = os.path.join(scratch, "stopped")
-    expected = sorted(loads.incremental_bank_load(land, whole, files_per_commit=1).collect())
-    partial = loads.incremental_bank_load(land, stopped, files_per_commit=1, max_commits=2).collect()
+    expected = sorted(loads.incremental_bank_load(land, whole).collect())
+    partial = loads.incremental_bank_load(land, stopped, max_files=2).collect()
     assert {r.report_month for r in partial} == {D(2026, 4, 1), D(2026, 5, 1)}
-    resumed = sorted(loads.incremental_bank_load(land, stopped, files_per_commit=1).collect())
+    resumed = sorted(loads.incremental_bank_load(land, stopped).collect())
     assert resumed == expected
     sbi_may = [r for r in expected if r.report_month == D(2026, 5, 1) and r.bank_name == "State Bank of India"]
     assert [(r.volume_mn, r.loaded_from) for r in sbi_may] == [(110.0, BANK_FILES[1])]
     # A re-run after the end inserts nothing.
-    again = sorted(loads.incremental_bank_load(land, stopped, files_per_commit=1).collect())
+    again = sorted(loads.incremental_bank_load(land, stopped).collect())
     assert again == expected
     ignored = loads.ignored_restatements(land, spark.createDataFrame(expected)).collect()
     assert [(r.bank_name, r.volume_mn, r.later_rows, r.max_abs_diff) for r in ignored] == [
@@ -70,7 +76,6 @@ def test_incremental_load_resumes_to_the_same_table(spark, scratch):
 
 
 def test_restatement_audit_measures_spread(spark):
-    from paystats.plans import flat
     rows = flat.monthly_rows(flat_landing(spark))
     out = {r.month: r for r in loads.restatement_audit(rows).collect()}
     march = out[D(2021, 3, 1)]
@@ -111,3 +116,44 @@ def test_csv_export_round_trips_the_stored_tables(spark, scratch):
     stored = spark.read.parquet(os.path.join(store, "upi_monthly"))
     back = spark.read.schema(stored.schema).option("header", True).csv(os.path.join(out, "upi_monthly"))
     assert sorted(back.collect()) == sorted(stored.collect())
+
+
+def test_files_that_land_later_are_loaded_once(spark, scratch):
+    """A second landing in the same session: new files add their rows, rejected ones are listed."""
+    landing_dir, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    bad = "landing/bank/r1/0009/upi_member_performance_xyz_2026.xlsx"
+
+    def land(paths, rows, start):
+        write_part(spark, landing_dir, "sheet_rows.parquet", rows)
+        files(spark, paths, start=start).write.mode("append").parquet(os.path.join(landing_dir, "report_files.parquet"))
+        return Landing(spark, landing_dir)
+
+    sbi = ["1", "State Bank of India", "100", "96%", "1%", "2%", "1", "97%"]
+    first = land(BANK_FILES[:1], bank_sheet(BANK_FILES[0], [sbi]), dt.datetime(2026, 5, 1))
+    assert loads.incremental_bank_load(first, store).count() == 1
+    assert flat.bank_table(first).count() == 1
+    second = land([BANK_FILES[1], bad], bank_sheet(BANK_FILES[1], [sbi]) + bank_sheet(bad, [sbi]), dt.datetime(2026, 6, 1))
+    assert {r.report_month for r in flat.bank_table(second).collect()} == {D(2026, 4, 1), D(2026, 5, 1)}
+    # Rows written by a load that stopped before its commit are never seen.
+    stray = spark.read.parquet(os.path.join(store, "bank_rows")).withColumn("commit_id", F.lit("stopped"))
+    spark.createDataFrame(stray.collect(), stray.schema).write.mode("append").parquet(os.path.join(store, "bank_rows"))
+    for _ in range(2):
+        assert {r.loaded_from for r in loads.incremental_bank_load(second, store).collect()} == set(BANK_FILES[:2])
+    applied = {r.path: r.reason for r in loads.applied_bank_files(spark, store).collect()}
+    assert applied == {BANK_FILES[0]: None, BANK_FILES[1]: None, bad: "bad_month_token"}
+
+
+def test_sums_lose_no_value(spark):
+    values = spark.createDataFrame([(1, 1e23), (1, 1.0), (2, 1e-9), (2, 2.0), (3, 0.1), (3, 0.2), (3, None)], "k int, v double")
+    assert {r.k: r.s for r in values.groupBy("k").agg(exact_sum(F.col("v")).alias("s")).collect()} == {
+        1: 1e23, 2: 2.000000001, 3: 0.3}
+
+
+def test_exports_quote_names_and_go_on_after_a_failure(spark, scratch):
+    name = 'The "First", Bank'
+    report = export_csv(spark, [("broken", lambda: spark.range(1).select("no_such_column")),
+                                ("banks", lambda: spark.createDataFrame([(name, 1)], "bank string, n int").coalesce(1))], scratch)
+    assert [(r.object, r.rows, r.status) for r in report.collect()] == [("broken", None, "failed"), ("banks", 1, "ok")]
+    part = glob.glob(os.path.join(scratch, "banks", "*.csv"))[0]
+    with open(part, newline="") as f:
+        assert list(csv.reader(f)) == [["bank", "n"], [name, "1"]]

@@ -143,3 +143,22 @@ def test_star_views_sum_totals_and_bank_figures(spark):
     assert set(totals) == {"State Bank of India", "HDFC Bank", "Kerala Gramin Bank"}
     sbi = totals["State Bank of India"]
     assert (sbi.bank_type, sbi.remitter_total, sbi.beneficiary_total) == ("PSU", 99 + 12, 99 + 13)
+
+
+def test_star_load_lists_bank_rows_of_unknown_months(spark, scratch):
+    counts = {r.table_name: r.row_count for r in star.star_load(star_landing(spark), scratch).collect()}
+    assert counts["fact_bank_performance"] == 4
+    dropped = spark.read.parquet(f"{scratch}/dropped_bank_rows").collect()
+    assert [(r.bank_name, r.month) for r in dropped] == [("Paytm Payments Bank", D(2020, 8, 1))]
+
+
+def test_constraint_check_counts_planted_violations(spark, scratch):
+    star.star_load(star_landing(spark), scratch)
+    store = TableStore(spark, scratch, star.SCHEMAS)
+    types = store.read("dim_payment_type")
+    spark.createDataFrame(types.limit(1).collect(), types.schema).write.mode("append").parquet(store.path("dim_payment_type"))
+    facts = star.SCHEMAS["fact_bank_performance"]
+    spark.createDataFrame([(None, 999, 1, 1, 1.0, 1.0)], facts).write.mode("append").parquet(store.path("fact_bank_performance"))
+    found = {(r.table_name, r.rule): r.violations for r in loads.constraint_check(store).collect() if r.violations}
+    assert found == {("dim_payment_type", "unique:type_name"): 1, ("fact_bank_performance", "not_null:date_id"): 1,
+                     ("fact_bank_performance", "fk:bank_id"): 1}
