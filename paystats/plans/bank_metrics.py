@@ -97,6 +97,31 @@ def bank_growth_momentum(bank: DataFrame) -> DataFrame:
     return with_row_growth(rows, "volume_mn", "report_month", ("bank_name",))
 
 
+def bank_type_growth(split: DataFrame) -> DataFrame:
+    """Row-based growth and three-row moving average of volume within each bank type."""
+    rows = split.select("bank_type", "report_month", "volume_mn")
+    return with_row_growth(rows, "volume_mn", "report_month", ("bank_type",))
+
+
+def bank_rank_movers(history: DataFrame, n: int = 10) -> DataFrame:
+    """Per report month, the banks whose volume rank changed most since their previous month.
+
+    Rises and falls have their own top ``n``; ties share a position, so there may be more. A
+    bank's first month has no earlier rank and is left out, like unchanged ranks.
+    """
+    series = Window.partitionBy("bank_name").orderBy("report_month")
+    moved = (history.where(F.col("volume_mn").isNotNull())
+             .withColumn("previous_month", F.lag("report_month").over(series))
+             .withColumn("previous_rank", F.lag("rank").over(series))
+             .withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
+             .where(F.col("rank_change") != 0)
+             .withColumn("direction", F.when(F.col("rank_change") > 0, "up").otherwise("down")))
+    by_size = Window.partitionBy("report_month", "direction").orderBy(F.abs("rank_change").desc())
+    return (moved.withColumn("position", F.rank().over(by_size).cast("int")).where(F.col("position") <= n)
+            .select("report_month", "bank_name", "direction", "position", "previous_month", "previous_rank",
+                    "rank", "rank_change"))
+
+
 def bank_presence(bank: DataFrame) -> DataFrame:
     """Per bank: first and last month reported and the calendar months missing in between."""
     agg = dated(bank).groupBy("bank_name").agg(
@@ -266,6 +291,14 @@ def bank_growth_momentum_job(spark: SparkSession, landing_dir: str) -> DataFrame
     return bank_growth_momentum(bank_table(Landing(spark, landing_dir)))
 
 
+def bank_type_growth_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return bank_type_growth(bank_type_split(bank_table(Landing(spark, landing_dir))))
+
+
+def bank_rank_movers_job(spark: SparkSession, landing_dir: str, n: int = 10) -> DataFrame:
+    return bank_rank_movers(market_share_history(bank_table(Landing(spark, landing_dir))), n)
+
+
 def bank_presence_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return bank_presence(bank_table(Landing(spark, landing_dir)))
 

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystats.functions.text import clean_key
+from paystats.functions.text import clean_key, file_name
 from paystats.operators.series import with_calendar_growth
 from paystats.plans.flat import bank_table, monthly_table, with_fiscal
 from paystats.plans.star import star_bank_extract, star_monthly_extract
-from paystats.sources.landing import Landing
+from paystats.sources.landing import Landing, monthly_file
 
 # Reference SQL (DuckDB, over the ``rollout`` table registered as a view) stating what
 # go_live_timeline returns; tests compare the Spark job with it.
@@ -60,6 +60,30 @@ def go_live_timeline(rollout: DataFrame) -> DataFrame:
     return per_day.withColumn("live_countries", F.sum("new_countries").over(running).cast("long"))
 
 
+def national_month_gaps(monthly: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Calendar months missing between the first and last month of the monthly table, with the
+    yearly workbooks that could have carried them.
+
+    ``files`` names the workbooks of the month's fiscal year (``fy`` and its first year in the file
+    name), ``undated_files`` those whose name gives no year.
+    """
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).where(F.col("first").isNotNull())
+    every = span.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    gaps = with_fiscal(every.join(monthly.select("month"), "month", "left_anti")).select("month", "fy", "fy_num")
+    names = report_files.where(monthly_file(F.col("path"))).select("path").distinct().withColumn(
+        "first_year", F.regexp_extract(F.lower(file_name(F.col("path"))), "fy([0-9]{4})", 1).try_cast("int"))
+    listed = F.array_sort(F.collect_list("path"))
+    dated = names.where("first_year is not null").groupBy((F.col("first_year") + 1).alias("fy_num")).agg(listed.alias("files"))
+    undated = names.where("first_year is null").agg(listed.alias("undated_files"))
+    return (gaps.join(dated, "fy_num", "left").join(F.broadcast(undated))
+            .select("month", "fy", F.coalesce("files", F.array().cast("array<string>")).alias("files"), "undated_files"))
+
+
+def national_month_gaps_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = Landing(spark, landing_dir)
+    return national_month_gaps(monthly_table(landing), landing.report_files())
+
+
 def fiscal_calendar_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     return fiscal_calendar([

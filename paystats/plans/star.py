@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
@@ -244,6 +244,33 @@ def p2p_p2m_mix(split: DataFrame) -> DataFrame:
         ticket_inr(F.col("p2m_val_cr"), F.col("p2m_vol_mn")).alias("p2m_ticket_inr"))
 
 
+def fy_payment_type_mix(split: DataFrame) -> DataFrame:
+    """Per fiscal year with a Total row: P2P and P2M volume, value, share of Total and ticket.
+
+    Shares and tickets use only the months in which both of their figures are known, so a month
+    without a split changes neither.
+    """
+    def of(type_name: str, value: str, alias: str) -> Column:
+        return F.max(F.when(F.col("type_name") == type_name, F.col(value).cast("double"))).alias(alias)
+
+    months = with_fiscal(split.groupBy("month").agg(
+        F.bool_or(F.col("type_name") == "Total").alias("has_total"), of("Total", "volume_mn", "total_vol"),
+        *[of(t.upper(), value, f"{t}_{short}") for t in ("p2p", "p2m")
+          for value, short in (("volume_mn", "vol"), ("value_cr", "val"))]))
+
+    def both(value: str, other: str) -> Column:
+        return exact_sum(F.when(F.col(other).isNotNull(), F.col(value)))
+
+    figures = []
+    for t in ("p2p", "p2m"):
+        vol, val = f"{t}_vol", f"{t}_val"
+        figures += [exact_sum(F.col(vol)).alias(f"{t}_vol_mn"), exact_sum(F.col(val)).alias(f"{t}_val_cr"),
+                    pct_share(both(vol, "total_vol"), both("total_vol", vol)).alias(f"{t}_share_pct"),
+                    ticket_inr(both(val, vol), both(vol, val)).alias(f"{t}_ticket_inr")]
+    return (months.groupBy("fy", "fy_num").agg(F.bool_or("has_total").alias("has_total"), *figures)
+            .where("has_total").drop("has_total"))
+
+
 def payment_type_growth(split: DataFrame) -> DataFrame:
     """Row-based growth and three-row moving average of volume within each payment type."""
     base = split.select("type_name", "month", F.col("volume_mn").cast("double"))
@@ -389,6 +416,10 @@ def p2p_p2m_mix_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return p2p_p2m_mix(StarModel(Landing(spark, landing_dir)).payment_type_split())
 
 
+def fy_payment_type_mix_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return fy_payment_type_mix(StarModel(Landing(spark, landing_dir)).payment_type_split())
+
+
 def payment_type_growth_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return payment_type_growth(StarModel(Landing(spark, landing_dir)).payment_type_split())
 

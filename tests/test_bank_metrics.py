@@ -135,3 +135,18 @@ def test_member_reconciliation_matches_a_direct_sum(spark, bank):
     assert got[D(2026, 3, 1)].coverage_pct == 50.0
     # A zero or NULL national volume gives no coverage.
     assert got[D(2026, 4, 1)].coverage_pct is None and got[D(2026, 6, 1)].coverage_pct is None
+
+
+def test_rank_movers_and_type_growth(spark):
+    rows = [(D(2026, m, 1), b, float(v)) for m, day in ((4, {"A": 30, "B": 20, "C": 10}), (5, {"A": 5, "B": 20, "C": 10}), (7, {"A": 50, "C": 10}))
+            for b, v in day.items()] + [(D(2026, 7, 1), "B", None)]
+    history = bank_metrics.market_share_history(spark.createDataFrame(rows, "report_month date, bank_name string, volume_mn double"))
+    got = {(r.report_month.month, r.bank_name): (r.direction, r.position, r.previous_month.month, r.previous_rank, r["rank"], r.rank_change)
+           for r in bank_metrics.bank_rank_movers(history).collect()}
+    assert got == {(5, "A"): ("down", 1, 4, 1, 3, -2), (5, "B"): ("up", 1, 4, 2, 1, 1), (5, "C"): ("up", 1, 4, 3, 2, 1),
+                   (7, "A"): ("up", 1, 5, 3, 1, 2)}
+    assert {r.position for r in bank_metrics.bank_rank_movers(history, 1).collect()} == {1}
+    split = spark.createDataFrame([("PSU", D(2026, 4, 1), 10.0), ("PSU", D(2026, 6, 1), 15.0), ("RRB", D(2026, 6, 1), 1.0)],
+                                  "bank_type string, report_month date, volume_mn double")
+    growth = {(r.bank_type, r.report_month.month): (r.mom_growth_pct, r.vol_3m_avg) for r in bank_metrics.bank_type_growth(split).collect()}
+    assert growth == {("PSU", 4): (None, 10.0), ("PSU", 6): (50.0, 12.5), ("RRB", 6): (None, 1.0)}

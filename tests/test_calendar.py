@@ -1,6 +1,6 @@
 import datetime as dt
 
-from paystats.plans import calendar
+from paystats.plans import calendar, star
 
 D = dt.date
 
@@ -28,3 +28,23 @@ def test_go_live_timeline_counts_each_country_once(spark):
     got = [(r.go_live_date, r.new_countries, r.live_countries)
            for r in calendar.go_live_timeline(df).orderBy("go_live_date").collect()]
     assert got == [(D(2021, 11, 1), 1, 1), (D(2024, 2, 2), 2, 3)]
+
+
+def test_month_gaps_name_the_files_that_could_fill_them(spark):
+    monthly = spark.createDataFrame([(dt.date(2020, 12, 1),), (dt.date(2021, 3, 1),), (dt.date(2021, 5, 1),)], "month date")
+    names = ["statistics_fy2020_21", "b_FY2020", "no_year", "ecosystem_fy2020", "fy20_x"]
+    paths = spark.createDataFrame([(f"landing/monthly/r/{n}.xlsx",) for n in names] + [("landing/bank/fy2020.xlsx",)], "path string")
+    got = {r.month.month: (r.fy, [f.split("/")[-1] for f in r.files], [f.split("/")[-1] for f in r.undated_files])
+           for r in calendar.national_month_gaps(monthly, paths).collect()}
+    undated = ["fy20_x.xlsx", "no_year.xlsx"]
+    this_year = ("FY2020-21", ["b_FY2020.xlsx", "statistics_fy2020_21.xlsx"], undated)
+    assert got == {1: this_year, 2: this_year, 4: ("FY2021-22", [], undated)}
+    assert calendar.national_month_gaps(monthly.limit(0), paths).count() == 0
+
+
+def test_fiscal_year_mix_ignores_months_without_a_split(spark):
+    rows = [(4, "Total", 100.0, 10.0), (4, "P2P", 60.0, 8.0), (4, "P2M", 40.0, None), (5, "Total", 900.0, 90.0), (5, "P2M", None, 1.0), (6, "P2P", 5.0, 1.0)]
+    split = spark.createDataFrame([(dt.date(2020, m, 1), t, v, c) for m, t, v, c in rows], "month date, type_name string, volume_mn double, value_cr double")
+    [r] = star.fy_payment_type_mix(split).collect()
+    assert (r.fy, r.fy_num, r.p2p_vol_mn, r.p2p_val_cr, r.p2p_share_pct, r.p2p_ticket_inr) == ("FY2020-21", 2021, 65.0, 9.0, 60.0, 1.0)
+    assert (r.p2m_vol_mn, r.p2m_val_cr, r.p2m_share_pct, r.p2m_ticket_inr) == (40.0, 1.0, 40.0, None)
