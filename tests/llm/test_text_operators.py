@@ -118,9 +118,9 @@ def test_word_ids_equal_whole_text_ids(tokenizer_path):
 def test_packing_covers_every_document(spark, tokenizer_path):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["one", "two", "Three."]) for _ in range(rng.randrange(900)))) for i in range(200)]
-    rows += [(100, "word " * 9000), (None, None), (3, "again"), (3, "again")] + [(200 + i, t) for i, t in enumerate(ODD_TEXTS)]
+    rows += [(1000, "word " * 9000), (None, None), (3, "again"), (3, "again")] + [(200 + i, t) for i, t in enumerate(ODD_TEXTS)]
     got = packing.pack_documents(frame(spark, rows, "doc_id long, text string"), tokenizer_path, keep_ids=True).collect()
-    long = sorted((r.piece, r.start, r.length) for r in got if r.doc_id == 100)
+    long = sorted((r.piece, r.start, r.length) for r in got if r.doc_id == 1000)
     assert long == [(0, 0, 4096), (1, 4096, 4096), (2, 8192, 809)]
     assert sum(r.doc_id == 3 for r in got) == 3 and len(got) == len(rows) + 2
     places = {}
