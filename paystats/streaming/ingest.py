@@ -11,17 +11,22 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 from paystats.functions.months import YEARLY_FORMATS, first_matching_month
 from paystats.functions.numbers import PLAIN, parse_number, truncate_int
 from paystats.operators.dedupe import first_per_key
-from paystats.operators.loads import TableStore, path_exists
+from paystats.operators.joins import join_summary
+from paystats.operators.loads import TableStore
 from paystats.plans import flat, loads, portal
 from paystats.plans.inventory import FILE_ROUTING_SQL, file_inventory
 from paystats.session import work_dir
-from paystats.sources.landing import Landing
+from paystats.sources.landing import Landing, bank_file, monthly_file
 from paystats.sources.pages import text_records
+from paystats.streaming import files
 
+# One row per file and key, as read from a file's rows.
 MONTHLY_SCHEMA = StructType([
-    StructField("month", DateType()), StructField("banks_live", IntegerType()),
-    StructField("volume_mn", DoubleType()), StructField("value_cr", DoubleType()),
-    StructField("loaded_from", StringType())])
+    StructField("path", StringType()), StructField("row_idx", LongType()), StructField("month", DateType()),
+    StructField("banks_live", IntegerType()), StructField("volume_mn", DoubleType()), StructField("value_cr", DoubleType())])
+BANK_SCHEMA = StructType([
+    StructField("path", StringType()), StructField("row_idx", LongType()), StructField("report_month", DateType()),
+    StructField("bank_name", StringType()), *[StructField(m, DoubleType()) for m in flat.BANK_MEASURES]])
 PAGE_RECORD_SCHEMA = StructType([
     StructField("path", StringType()), StructField("page", IntegerType()),
     StructField("seq", IntegerType()), StructField("month", DateType()),
@@ -36,6 +41,7 @@ AUDIT_SCHEMA = StructType([
     StructField("route", StringType()), StructField("files", LongType()),
     StructField("failed", LongType()), StructField("bytes", LongType()),
     StructField("first_landed", TimestampType()), StructField("last_landed", TimestampType())])
+AUDIT_LOG_SCHEMA = StructType([*AUDIT_SCHEMA.fields, StructField("batch_id", LongType())])
 
 # Reference SQL (DuckDB, over ``report_files`` registered as a view) stating the audit table the
 # stream ends with after reading the whole manifest; tests compare the streaming job with it.
@@ -88,61 +94,67 @@ def _start(stream: DataFrame, process, checkpoint: str, output_mode: str = "appe
 # ---------------------------------------------------------------------- yearly workbooks
 
 
-def monthly_batch(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """One micro-batch of workbook rows -> one row per month, first by landing order.
+def monthly_file_rows(rows: DataFrame) -> DataFrame:
+    """Workbook rows -> one row per file and month, the first in sheet order.
 
     Without the whole input to vote on, each month text takes the first yearly format that fits
     it whole, else an ISO date.
     """
-    spark = rows.sparkSession
-    cands = flat.monthly_candidates(Landing.of(spark, sheet_rows=rows))
+    cands = flat.monthly_candidates(Landing.of(rows.sparkSession, sheet_rows=rows))
     parsed = cands.select(
         "path", "row_idx",
         first_matching_month(F.col("month_text"), YEARLY_FORMATS, iso=True).alias("month"),
         truncate_int(parse_number(F.col("banks_text"), PLAIN)).alias("banks_live"),
         parse_number(F.col("volume_text"), PLAIN).alias("volume_mn"),
-        parse_number(F.col("value_text"), PLAIN).alias("value_cr"),
-    ).where(F.col("month").isNotNull()).join(files.select("path", "modified_at"), "path", "left")
-    first = first_per_key(parsed, ["month"], ["modified_at", "path", "row_idx"],
-                          ["banks_live", "volume_mn", "value_cr"])
-    return first.select("month", "banks_live", "volume_mn", "value_cr", F.col("path").alias("loaded_from"))
+        parse_number(F.col("value_text"), PLAIN).alias("value_cr")).where(F.col("month").isNotNull())
+    return first_per_key(parsed, ["path", "month"], ["row_idx"], ["banks_live", "volume_mn", "value_cr"])
 
 
-def start_monthly_ingest(spark: SparkSession, rows: DataFrame, files: DataFrame, store_dir: str,
-                         checkpoint: str) -> StreamingQuery:
-    store = TableStore(spark, store_dir, {"monthly": MONTHLY_SCHEMA})
-    store.create_missing()
+def no_rejects(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.createDataFrame([], REJECT_SCHEMA)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.insert_if_absent("monthly", monthly_batch(batch, files), ["month"])
 
-    return _start(rows, process, checkpoint)
+def start_monthly_ingest(rows: DataFrame, store_dir: str, checkpoint: str) -> StreamingQuery:
+    """Read arriving rows of yearly workbooks; ``ingested_months`` gives the result."""
+    return files.start_file_ingest(rows, monthly_file(F.col("path")), monthly_file_rows, MONTHLY_SCHEMA,
+                                   store_dir, checkpoint, no_rejects)
+
+
+def ingested_months(spark: SparkSession, store_dir: str, manifest: DataFrame) -> DataFrame:
+    """One row per month, from the file that landed first by the ``manifest`` (path, modified_at)."""
+    rows = join_summary(files.ingested_rows(spark, store_dir, MONTHLY_SCHEMA), manifest.select("path", "modified_at"), "path", "left")
+    first = first_per_key(rows, ["month"], ["modified_at", "path", "row_idx"], ["banks_live", "volume_mn", "value_cr"])
+    return first.select("month", "banks_live", "volume_mn", "value_cr", F.col("path").alias("loaded_from"))
 
 
 # -------------------------------------------------------------------- member-bank workbooks
 
 
-def start_bank_ingest(spark: SparkSession, rows: DataFrame, files: DataFrame, store_dir: str,
-                      checkpoint: str) -> StreamingQuery:
-    """Insert unseen (report_month, bank_name) keys from each micro-batch of bank workbook rows;
-    files rejected by their name token go to the ``rejects`` table."""
-    store = TableStore(spark, store_dir, {"bank_performance": loads.INCREMENTAL_SCHEMA,
-                                          "rejects": REJECT_SCHEMA})
-    store.create_missing()
+def bank_file_rows(rows: DataFrame) -> DataFrame:
+    """Workbook rows -> one row per file, report month and bank, the first in sheet order."""
+    return first_per_key(flat.bank_rows(Landing.of(rows.sparkSession, sheet_rows=rows)),
+                         ["path", *loads.BANK_KEYS], ["row_idx"], flat.BANK_MEASURES)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        land = Landing.of(batch.sparkSession, sheet_rows=batch, report_files=files)
-        per_file = loads.landed_bank_rows(land)
-        first = first_per_key(per_file, loads.BANK_KEYS, ["modified_at", "path", "row_idx"],
-                              flat.BANK_MEASURES)
-        store.insert_if_absent("bank_performance", first.select(
-            *flat.BANK_COLUMNS, F.col("path").alias("loaded_from"),
-            F.col("modified_at").alias("landed_at")), loads.BANK_KEYS)
-        rejected = (flat.bank_layouts(land).where(F.col("token_status") == "not_a_month")
-                    .select("path", F.lit("bad_month_token").alias("reason")).distinct())
-        store.insert_if_absent("rejects", rejected, ["path"])
 
-    return _start(rows, process, checkpoint)
+def undated_bank_files(rows: DataFrame) -> DataFrame:
+    """Bank workbooks rejected because the month in their name is none: ``path, reason``."""
+    layouts = flat.bank_layouts(Landing.of(rows.sparkSession, sheet_rows=rows))
+    return (layouts.where(F.col("token_status") == "not_a_month")
+            .select("path", F.lit("bad_month_token").alias("reason")).distinct())
+
+
+def start_bank_ingest(rows: DataFrame, store_dir: str, checkpoint: str) -> StreamingQuery:
+    """Read arriving rows of member-bank workbooks; ``ingested_banks`` gives the result and
+    ``files.rejected_files`` the workbooks left out."""
+    return files.start_file_ingest(rows, bank_file(F.col("path")), bank_file_rows, BANK_SCHEMA,
+                                   store_dir, checkpoint, undated_bank_files)
+
+
+def ingested_banks(spark: SparkSession, store_dir: str, manifest: DataFrame) -> DataFrame:
+    """One row per report month and bank, from the file that landed first by the ``manifest``."""
+    rows = join_summary(files.ingested_rows(spark, store_dir, BANK_SCHEMA), manifest.select("path", "modified_at"), "path", "left")
+    first = first_per_key(rows, loads.BANK_KEYS, ["modified_at", "path", "row_idx"], flat.BANK_MEASURES)
+    return first.select(*flat.BANK_COLUMNS, F.col("path").alias("loaded_from"), F.col("modified_at").alias("landed_at"))
 
 
 # ---------------------------------------------------------------------------- PDF pages
@@ -164,35 +176,43 @@ def start_page_records(spark: SparkSession, pages: DataFrame, store_dir: str,
 # ------------------------------------------------------------------------- CSV downloads
 
 
-def start_portal_normalise(spark: SparkSession, lines: DataFrame, store_dir: str,
-                           checkpoint: str) -> StreamingQuery:
-    """Normalise each arriving batch of whole CSV files; files whose month texts fit no single
-    format go to the ``rejects`` table."""
-    store = TableStore(spark, store_dir, {"normal": NORMAL_SCHEMA, "rejects": REJECT_SCHEMA})
-    store.create_missing()
+def start_portal_normalise(lines: DataFrame, store_dir: str, checkpoint: str) -> StreamingQuery:
+    """Normalise arriving lines of CSV files; ``normalised_lines`` gives the result and
+    ``files.rejected_files`` the downloads whose month texts fit no single format."""
+    return files.start_file_ingest(
+        lines, F.col("path").isNotNull(), portal.normalise_csv, NORMAL_SCHEMA, store_dir, checkpoint,
+        lambda whole: portal.rejected_files(whole).select("path", F.lit("no_month_format").alias("reason")))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.insert_if_absent("normal", portal.normalise_csv(batch), ["path", "line_no"])
-        rejected = portal.rejected_files(batch).select("path", F.lit("no_month_format").alias("reason"))
-        store.insert_if_absent("rejects", rejected, ["path"])
 
-    return _start(lines, process, checkpoint)
+def normalised_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """One row per accepted line of the downloads read so far."""
+    return first_per_key(files.ingested_rows(spark, store_dir, NORMAL_SCHEMA), ["path", "line_no"],
+                         ["month"], ["banks_live", "volume_mn", "value_cr"])
 
 
 # ----------------------------------------------------------------------- manifest audit
 
 
-def start_landing_audit(spark: SparkSession, files: DataFrame, store_dir: str,
+def start_landing_audit(spark: SparkSession, manifest: DataFrame, store_dir: str,
                         checkpoint: str) -> StreamingQuery:
-    """Running per-route file counts, failures, bytes and landing range (stateful aggregation);
-    each trigger replaces the stored table with the complete current counts."""
-    counts = file_inventory(files).select(*[f.name for f in AUDIT_SCHEMA.fields])
-    target = f"{store_dir.rstrip('/')}/landing_audit"
+    """Running per-route file counts, failures, bytes and landing range (stateful aggregation).
+
+    Each trigger appends the complete current counts under its number; ``landing_audit`` reads the
+    latest."""
+    store = TableStore(spark, store_dir, {"landing_audit": AUDIT_LOG_SCHEMA})
+    store.create_missing()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).select(AUDIT_LOG_SCHEMA.names)
+         .write.mode("append").parquet(store.path("landing_audit")))
+
+    return _start(file_inventory(manifest), process, checkpoint, output_mode="complete")
+
 
-    return _start(counts, process, checkpoint, output_mode="complete")
+def landing_audit(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The counts of the latest trigger; a trigger repeated after a stop counts once."""
+    log = TableStore(spark, store_dir, {"landing_audit": AUDIT_LOG_SCHEMA}).read("landing_audit")
+    return log.where(F.col("batch_id") == log.agg(F.max("batch_id")).scalar()).drop("batch_id").distinct()
 
 
 # ------------------------------------------------------------------------------- jobs
@@ -205,18 +225,14 @@ def _run(spark: SparkSession, name: str):
 
 def stream_monthly_ingest_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     store_dir, checkpoint = _run(spark, "stream_monthly")
-    files = Landing(spark, landing_dir).report_files()
-    run_to_end(start_monthly_ingest(spark, landing_stream(spark, landing_dir, "sheet_rows"), files,
-                                    store_dir, checkpoint))
-    return TableStore(spark, store_dir, {"monthly": MONTHLY_SCHEMA}).read("monthly")
+    run_to_end(start_monthly_ingest(landing_stream(spark, landing_dir, "sheet_rows"), store_dir, checkpoint))
+    return ingested_months(spark, store_dir, Landing(spark, landing_dir).report_files())
 
 
 def stream_bank_ingest_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     store_dir, checkpoint = _run(spark, "stream_bank")
-    files = Landing(spark, landing_dir).report_files()
-    run_to_end(start_bank_ingest(spark, landing_stream(spark, landing_dir, "sheet_rows"), files,
-                                 store_dir, checkpoint))
-    return TableStore(spark, store_dir, {"bank_performance": loads.INCREMENTAL_SCHEMA}).read("bank_performance")
+    run_to_end(start_bank_ingest(landing_stream(spark, landing_dir, "sheet_rows"), store_dir, checkpoint))
+    return ingested_banks(spark, store_dir, Landing(spark, landing_dir).report_files())
 
 
 def stream_page_records_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -228,13 +244,11 @@ def stream_page_records_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def stream_portal_normalise_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     store_dir, checkpoint = _run(spark, "stream_portal")
-    run_to_end(start_portal_normalise(spark, landing_stream(spark, landing_dir, "portal_lines"),
-                                      store_dir, checkpoint))
-    return TableStore(spark, store_dir, {"normal": NORMAL_SCHEMA}).read("normal")
+    run_to_end(start_portal_normalise(landing_stream(spark, landing_dir, "portal_lines"), store_dir, checkpoint))
+    return normalised_lines(spark, store_dir)
 
 
 def stream_landing_audit_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     store_dir, checkpoint = _run(spark, "stream_audit")
-    run_to_end(start_landing_audit(spark, landing_stream(spark, landing_dir, "report_files"),
-                                   store_dir, checkpoint))
-    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{store_dir}/landing_audit")
+    run_to_end(start_landing_audit(spark, landing_stream(spark, landing_dir, "report_files"), store_dir, checkpoint))
+    return landing_audit(spark, store_dir)
