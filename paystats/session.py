@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import io
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -36,16 +37,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def require_local(master: str) -> None:
+    """Raise an error unless all tasks of a session with this master run on one machine."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is created and registered, so that
-    later calls in the same session agree on it.
+    When a local session names none, a fresh folder is created and registered, so that later calls
+    in the same session agree on it. On a cluster a folder of one machine would lose data, so there
+    a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        require_local(spark.sparkContext.master)
         root = tempfile.mkdtemp(prefix="paystats-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

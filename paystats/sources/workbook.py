@@ -16,6 +16,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -26,6 +27,9 @@ from paystats.session import ship_package
 
 GRID_SCHEMA = "path string, sheet_idx int, sheet string, row_idx bigint, cells array<string>, error string"
 
+# Rows of a workbook are handed on in chunks of this many, however long its sheets are.
+CHUNK_ROWS = 10_000
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -118,15 +122,20 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
                     row.clear()
 
 
+def _with_error(path: str, content: bytes) -> Iterator[tuple]:
+    """Grid rows of a workbook; if it can't be read to the end, one error row follows."""
+    try:
+        yield from decode_workbook(path, content)
+    except Exception as exc:
+        yield path, None, None, None, None, f"{type(exc).__name__}: {exc}"
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            try:
-                out.extend(decode_workbook(path, bytes(content)))
-            except Exception as exc:
-                out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["path", "sheet_idx", "sheet", "row_idx", "cells", "error"])
+            rows = _with_error(path, bytes(content))
+            while chunk := list(islice(rows, CHUNK_ROWS)):
+                yield pd.DataFrame(chunk, columns=["path", "sheet_idx", "sheet", "row_idx", "cells", "error"])
 
 
 def workbook_scan(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
