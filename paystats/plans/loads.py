@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
@@ -35,8 +35,8 @@ FLAT_SCHEMAS = {
         StructField("banks_live", IntegerType()), StructField("volume_mn", DoubleType()),
         StructField("value_cr", DoubleType())]),
     "upi_bank_performance": StructType(list(_BANK_FIELDS)),
+    "load_rejects": StructType([StructField(c, StringType()) for c in ("path", "reason", "detail")]),
 }
-FLAT_TABLES = list(FLAT_SCHEMAS)
 BANK_KEYS = ["report_month", "bank_name"]
 
 
@@ -78,7 +78,7 @@ def flat_load(landing: Landing, store_dir: str) -> DataFrame:
     store.create_missing()
     store.insert_if_absent("upi_monthly", monthly.drop("id"), ["month"], "id")
     store.insert_if_absent("upi_bank_performance", flat.bank_table(landing), BANK_KEYS)
-    flat.load_rejects(landing).write.mode("overwrite").parquet(f"{store.root}/_rejects")
+    store.insert_if_absent("load_rejects", flat.load_rejects(landing), ["path", "reason"])
     register_flat_views(store)
     return flat_validation(store.read("upi_monthly"), store.read("upi_bank_performance"))
 
@@ -93,7 +93,7 @@ def csv_export(landing: Landing, store_dir: str, out_dir: str) -> DataFrame:
         ("v_fy_summary", lambda: flat.fy_summary(store.read("upi_monthly")).orderBy("fy")),
         ("v_growth_momentum", lambda: flat.growth_momentum(store.read("upi_monthly")).orderBy("month")),
         ("v_bank_market_share", lambda: flat.bank_market_share(store.read("upi_bank_performance"))),
-    ], out_dir)
+    ], out_dir).drop("error")
 
 
 # ------------------------------------------------------------------------------ star load
@@ -115,7 +115,7 @@ def star_export(landing: Landing, store_dir: str, out_dir: str) -> DataFrame:
         ("v_payment_type_split", view(lambda st: star.payment_type_split(
             st.read("fact_transactions"), st.read("dim_date"), st.read("dim_payment_type")).orderBy("month", "type_name"))),
     ]
-    return export_csv(landing.spark, objects, out_dir)
+    return export_csv(landing.spark, objects, out_dir).drop("error")
 
 
 # Not-null, unique and foreign-key rules of the star model.
@@ -239,6 +239,27 @@ def ignored_restatements(landing: Landing, stored: DataFrame) -> DataFrame:
                  F.max(F.abs(F.col("later_vol") - F.col("volume_mn"))).alias("max_abs_diff")))
 
 
+def bank_figure_history(per_file: DataFrame) -> DataFrame:
+    """Every version of each bank's monthly figures, with the file that started it and the time it
+    held (``valid_to`` is NULL for the current one).
+
+    ``per_file`` holds one row per file and key, as ``landed_bank_rows`` gives. Files count in
+    landing order. A NULL never replaces a figure, so a version is made of the latest figures known,
+    and a new one starts where any of them changes.
+    """
+    by_time = Window.partitionBy(*BANK_KEYS).orderBy("modified_at", "path")
+    known = per_file.select(*BANK_KEYS, "path", "modified_at", *[
+        F.last(m, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias(m)
+        for m in flat.BANK_MEASURES])
+    state = F.struct(*flat.BANK_MEASURES)
+    changed = known.withColumn("before", F.lag(state).over(by_time)).where(
+        F.col("before").isNull() | ~state.eqNullSafe(F.col("before")))
+    return changed.select(
+        "report_month", "bank_name", F.row_number().over(by_time).cast("int").alias("version"), *flat.BANK_MEASURES,
+        F.col("path").alias("loaded_from"), F.col("modified_at").alias("valid_from"),
+        F.lead("modified_at").over(by_time).alias("valid_to"))
+
+
 def restatement_audit(monthly_rows: DataFrame) -> DataFrame:
     """Per month: files publishing it, distinct volumes, their range and spread in percent."""
     rows = monthly_rows.distinct()
@@ -287,5 +308,9 @@ def ignored_restatements_job(spark: SparkSession, landing_dir: str) -> DataFrame
     return ignored_restatements(landing, stored)
 
 
+def bank_figure_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return bank_figure_history(landed_bank_rows(Landing(spark, landing_dir)))
+
+
 def restatement_audit_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return restatement_audit(flat.monthly_rows(Landing(spark, landing_dir)))

@@ -3,6 +3,8 @@ its text when the page has no table at all."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ from paystats.functions.numbers import PLAIN, parse_number, truncate_int
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.joins import join_summary
 from paystats.plans import flat, portal, star
+from paystats.operators.loads import TableStore
+from paystats.session import work_dir
 from paystats.sources.landing import Landing
 from paystats.sources.pages import page_table_gate, table_headers, text_records
 
+logger = logging.getLogger(__name__)
+
 REPORT_COLUMNS = ["path", "month", "banks_live", "volume_mn", "value_cr"]
 
 
@@ -113,3 +119,53 @@ def source_agreement_job(spark: SparkSession, landing_dir: str) -> DataFrame:
         flat.monthly_table(landing), star.star_monthly_extract(landing),
         report_pages(landing.page_text(), landing.page_tables()),
         portal.source_fallback(portal.normalise_csv(landing.portal_lines())))
+
+
+def national_series(sources: list[tuple[str, DataFrame]]) -> DataFrame:
+    """The national monthly series without avoidable gaps: each month's figures from the first of
+    the named ``sources`` that has a volume for it.
+
+    Sources have ``month, banks_live, volume_mn, value_cr`` and, where they hold several rows for a
+    month, ``path`` and ``line_no``; the smallest of these wins. All figures of a month come from one
+    row, and months that no source knows are not made up.
+    """
+    stacked = None
+    for rank, (name, df) in enumerate(sources):
+        order = [F.coalesce(c, F.lit(none)).alias(c) if c in df.columns else F.lit(none).alias(c)
+                 for c, none in (("path", ""), ("line_no", 0))]
+        part = df.where(F.col("volume_mn").isNotNull() & F.col("month").isNotNull()).select(
+            "month", F.lit(rank).alias("rank"), *order, F.lit(name).alias("source"),
+            F.col("banks_live").cast("int").alias("banks_live"), "volume_mn", "value_cr")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    first = first_per_key(stacked, ["month"], ["rank", "path", "line_no"], ["banks_live", "volume_mn", "value_cr", "source"])
+    return flat.with_fiscal(first).select("month", "fy", "banks_live", "volume_mn", "value_cr", "source")
+
+
+def national_series_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Yearly workbooks first, then product workbooks, PDF reports and CSV downloads."""
+    landing = Landing(spark, landing_dir)
+    return national_series([
+        ("yearly", flat.monthly_table(landing)), ("product", star.star_monthly_extract(landing)),
+        ("pdf", report_pages(landing.page_text(), landing.page_tables())),
+        ("csv", portal.source_fallback(portal.normalise_csv(landing.portal_lines())))])
+
+
+def pdf_star_load(landing: Landing, store_dir: str) -> DataFrame:
+    """Load the star model from PDF reports alone and return the stored monthly overview.
+
+    The report with the smallest path gives a month's figures. Reports carry neither bank figures
+    nor a P2P and P2M split, so the bank tables stay empty and each month has a Total row only.
+    """
+    spark = landing.spark
+    rows = report_pages(landing.page_text(), landing.page_tables())
+    first = first_per_key(rows, ["month"], ["path"], ["banks_live", "volume_mn", "value_cr"])
+    monthly = first.select(*[F.col(c) if c in first.columns else F.lit(None).cast("double").alias(c)
+                             for c in star.STAR_MONTHLY_COLUMNS])
+    counts = star.store_star(monthly, spark.createDataFrame([], star.BANK_EXTRACT_SCHEMA), store_dir)
+    logger.info("rows per table: %s", {r.table_name: r.row_count for r in counts.collect()})
+    store = TableStore(spark, store_dir, star.SCHEMAS)
+    return star.monthly_overview(store.read("fact_transactions"), store.read("dim_date"), store.read("dim_payment_type"))
+
+
+def pdf_star_load_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return pdf_star_load(Landing(spark, landing_dir), work_dir(spark, "pdf_star_load"))

@@ -60,6 +60,10 @@ SCHEMAS = {
         StructField("remitter_val_cr", DoubleType()), StructField("ben_val_cr", DoubleType())]),
 }
 STAR_TABLES = list(SCHEMAS)
+BANK_EXTRACT_SCHEMA = StructType([
+    StructField("path", StringType()), StructField("sheet_idx", IntegerType()), StructField("row_idx", LongType()),
+    StructField("bank_name", StringType()), StructField("month", DateType()),
+    *[StructField(c, DoubleType()) for c in STAR_BANK_VALUES]])
 
 # ----------------------------------------------------------------------------- extracts
 
@@ -92,12 +96,13 @@ def star_monthly_extract(landing: Landing) -> DataFrame:
     return first.select(*STAR_MONTHLY_COLUMNS)
 
 
-def star_bank_extract(landing: Landing) -> DataFrame:
-    """Remitter and beneficiary figures per bank and month, one row per distinct input row.
+def star_bank_lines(landing: Landing) -> DataFrame:
+    """Distinct rows below the header of each product workbook's bank sheet, with the month and bank
+    name read from them: ``path, sheet_idx, row_idx, cells, header, month, bank_name``.
 
     The consolidated archive holds one very long sheet; its rows meet their header through a
-    join that adaptive execution can broadcast or split, and the de-duplication hashes on the
-    whole row, so no single task receives the sheet.
+    join that adaptive execution can split, and the de-duplication hashes on the whole row, so no
+    single task receives the sheet.
     """
     rows = landing.sheet_rows().where(star_file(F.col("path")))
     low = joined_lower(F.col("cells"))
@@ -105,14 +110,35 @@ def star_bank_extract(landing: Landing) -> DataFrame:
     chosen = choose_sheet(sheet_headers(rows, test), BANK_SHEET_WORDS, None)
     headers = chosen.withColumn("header", map_header(F.col("header"), PRODUCT_BANK_RULES))
     data = rows_below_header(rows, headers).dropDuplicates(["path", "sheet_idx", "row_idx", "cells"])
-    month = first_matching_month(_cell("month"), ["MMM-yy"], century=2000)
-    out = data.select(
-        "path", "sheet_idx", "row_idx", strip_edges(_cell("bank_name")).alias("bank_name"),
-        month.alias("month"), *[parse_number(_cell(c), PLAIN).alias(c) for c in STAR_BANK_VALUES])
+    return data.select("path", "sheet_idx", "row_idx", "cells", "header",
+                       first_matching_month(_cell("month"), ["MMM-yy"], century=2000).alias("month"),
+                       strip_edges(_cell("bank_name")).alias("bank_name"))
+
+
+def star_bank_extract(landing: Landing) -> DataFrame:
+    """Remitter and beneficiary figures per bank and month, one row per distinct input row."""
+    out = star_bank_lines(landing).select(
+        "path", "sheet_idx", "row_idx", "bank_name", "month",
+        *[parse_number(_cell(c), PLAIN).alias(c) for c in STAR_BANK_VALUES])
     return out.where(F.col("month").isNotNull() & F.col("bank_name").isNotNull()
                      & (F.col("bank_name") != ""))
 
 
+def star_bank_rejects(landing: Landing, dates: DataFrame) -> DataFrame:
+    """Bank rows of product workbooks that no fact can take, as found, with the first reason that
+    applies: ``no_month``, ``no_bank`` or ``unknown_month`` (not in the date dimension).
+
+    Rows without any cell text are not listed.
+    """
+    lines = star_bank_lines(landing).where(F.exists("cells", lambda c: c.isNotNull()))
+    known = F.broadcast(dates.select("month", F.lit(True).alias("known")))  # one row per calendar month
+    reason = (F.when(F.col("month").isNull(), "no_month")
+              .when(F.coalesce("bank_name", F.lit("")) == "", "no_bank")
+              .when(F.col("known").isNull(), "unknown_month"))
+    return (lines.join(known, "month", "left").withColumn("reason", reason).where("reason is not null")
+            .select("path", "sheet_idx", "row_idx", "cells", "reason", "month"))
+
+
 # --------------------------------------------------------------------------- dimensions
 
 
@@ -322,22 +348,28 @@ DROPPED_SCHEMA = StructType([
 
 
 class StarNoMonthlyRows(RuntimeError):
-    """Raised when the product workbooks yield no monthly row: nothing is stored then."""
+    """Raised when the reports yield no monthly row: no table is stored then."""
 
 
 def star_load(landing: Landing, store_dir: str) -> DataFrame:
-    """Extract, store dimensions (stable ids), store facts, register the views, count rows.
+    """Load the star model from product workbooks; see ``store_star``."""
+    return store_star(star_monthly_extract(landing), star_bank_extract(landing), store_dir)
+
 
-    Stored rows win on key conflicts, so a second run inserts nothing; facts are resolved against
-    the stored dimensions, which makes a re-run after a partial load complete it consistently.
-    Each raw table is extracted once, into the store's staging area. Bank rows of months that the
-    date dimension doesn't know are listed in the stored table ``dropped_bank_rows``.
+def store_star(monthly: DataFrame, banks_raw: DataFrame, store_dir: str) -> DataFrame:
+    """Store dimensions (stable ids), then facts, register the views, count rows.
+
+    ``monthly`` and ``banks_raw`` have the columns of ``star_monthly_extract`` and
+    ``star_bank_extract``. Stored rows win on key conflicts, so a second run inserts nothing; facts
+    are resolved against the stored dimensions, which makes a re-run after a partial load complete
+    it consistently. Each input is computed once, into the store's staging area. Bank rows of months
+    that the date dimension doesn't know are listed in the stored table ``dropped_bank_rows``.
     """
-    spark = landing.spark
-    monthly = staged(star_monthly_extract(landing), store_dir, "star_monthly")
+    spark = monthly.sparkSession
+    monthly = staged(monthly, store_dir, "star_monthly")
     if monthly.isEmpty():
-        raise StarNoMonthlyRows("no monthly row could be extracted from the product workbooks")
-    banks_raw = staged(star_bank_extract(landing), store_dir, "star_bank")
+        raise StarNoMonthlyRows("no monthly row could be extracted from the reports")
+    banks_raw = staged(banks_raw, store_dir, "star_bank")
     store = TableStore(spark, store_dir, SCHEMAS | {"dropped_bank_rows": DROPPED_SCHEMA})
     store.create_missing()
     store.insert_if_absent("dim_date", dim_date(monthly).drop("date_id"), ["month"], "date_id")
@@ -382,6 +414,11 @@ def star_bank_extract_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return star_bank_extract(Landing(spark, landing_dir))
 
 
+def star_bank_rejects_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landing = Landing(spark, landing_dir)
+    return star_bank_rejects(landing, star_monthly_extract(landing))
+
+
 def dim_date_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return StarModel(Landing(spark, landing_dir)).dim_date
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystats.functions.numbers import exact_sum
 from paystats.operators.export import export_csv
-from paystats.plans import flat, loads
+from paystats.plans import dashboard, flat, loads
 from paystats.sources.landing import Landing
 from paystats.streaming import ingest
 
@@ -94,14 +94,14 @@ def test_streaming_monthly_ingest_survives_a_restart(spark, scratch):
     a = sheet(YEAR_A, [MONTHLY_HEADER, ["Apr-20", "150", "1000", "2000"], ["Mar-21", "200", "2731.68", "5000"]])
     write_part(spark, landing_dir, "sheet_rows.parquet", a)
     ingest.run_to_end(ingest.start_monthly_ingest(
-        spark, ingest.landing_stream(spark, landing_dir, "sheet_rows"), report_files, store, checkpoint))
+        ingest.landing_stream(spark, landing_dir, "sheet_rows"), store, checkpoint))
     b = sheet(YEAR_B, [MONTHLY_HEADER, ["Mar-21", "200", "2800", "5000"], ["Apr-21", "210", "2900", "5100"]])
     write_part(spark, landing_dir, "sheet_rows.parquet", b)
     # A new query on the same checkpoint reads only the file that landed since.
     ingest.run_to_end(ingest.start_monthly_ingest(
-        spark, ingest.landing_stream(spark, landing_dir, "sheet_rows"), report_files, store, checkpoint))
+        ingest.landing_stream(spark, landing_dir, "sheet_rows"), store, checkpoint))
     out = {r.month: (r.volume_mn, r.loaded_from)
-           for r in spark.read.parquet(os.path.join(store, "monthly")).collect()}
+           for r in ingest.ingested_months(spark, store, report_files).collect()}
     assert out == {D(2020, 4, 1): (1000.0, YEAR_A), D(2021, 3, 1): (2731.68, YEAR_A),
                    D(2021, 4, 1): (2900.0, YEAR_B)}
 
@@ -153,7 +153,47 @@ def test_exports_quote_names_and_go_on_after_a_failure(spark, scratch):
     name = 'The "First", Bank'
     report = export_csv(spark, [("broken", lambda: spark.range(1).select("no_such_column")),
                                 ("banks", lambda: spark.createDataFrame([(name, 1)], "bank string, n int").coalesce(1))], scratch)
-    assert [(r.object, r.rows, r.status) for r in report.collect()] == [("broken", None, "failed"), ("banks", 1, "ok")]
+    broken, banks = report.collect()
+    assert (broken.object, broken.rows, broken.status) == ("broken", None, "failed") and "no_such_column" in broken.error
+    assert (banks.object, banks.rows, banks.status, banks.error) == ("banks", 1, "ok", None)
     part = glob.glob(os.path.join(scratch, "banks", "*.csv"))[0]
     with open(part, newline="") as f:
         assert list(csv.reader(f)) == [["bank", "n"], [name, "1"]]
+
+
+def test_figure_history_keeps_each_revision(spark):
+    bank = "State Bank of India"
+    stamp = [dt.datetime(2026, 1, day) for day in range(1, 7)]
+    figures = [  # landing day, path, volume, approval
+        (1, "a", 10.0, None),
+        (2, "b", None, 96.0),   # adds a figure
+        (3, "c", 10.0, None),   # says nothing new
+        (4, "d", 11.0, 96.0),   # a restatement
+        (5, "e", 10.0, 96.0),   # and its withdrawal
+        (5, "f", None, None)]
+    rows = [(path, month, bank, v, a, None, None, None, None, stamp[day])
+            for month in (D(2025, 12, 1), None) for day, path, v, a in figures]
+    schema = "path string, report_month date, bank_name string, " + ", ".join(
+        f"{m} double" for m in flat.BANK_MEASURES) + ", modified_at timestamp"
+    history = loads.bank_figure_history(spark.createDataFrame(rows, schema)).collect()
+    for month in (D(2025, 12, 1), None):
+        got = sorted((r.version, r.volume_mn, r.approved_pct, r.loaded_from, r.valid_from, r.valid_to)
+                     for r in history if r.report_month == month)
+        assert got == [(1, 10.0, None, "a", stamp[1], stamp[2]), (2, 10.0, 96.0, "b", stamp[2], stamp[4]),
+                       (3, 11.0, 96.0, "d", stamp[4], stamp[5]), (4, 10.0, 96.0, "e", stamp[5], None)]
+
+
+def test_dashboard_export_says_why_an_object_failed(spark, scratch):
+    out = os.path.join(scratch, "csv")
+    landing = flat_landing(spark)  # without a rollout table
+    report = {r.object: r for r in dashboard.dashboard_export(landing, os.path.join(scratch, "store"), out).collect()}
+    assert [r.page for r in report.values()] == [1, 1, 1, 2, 2, 2, 3, 3, 4]
+    failed = report.pop("go_live_timeline")
+    assert failed.status == "failed" and failed.rows is None and "rollout" in failed.error
+    assert {r.status for r in report.values()} == {"ok"} and report["growth_momentum"].rows == 3
+    lines = [row for part in sorted(glob.glob(os.path.join(out, "growth_momentum", "*.csv")))
+             for row in csv.DictReader(open(part, newline=""))]
+    assert [row["month"] for row in lines] == ["2020-04-01", "2021-03-01", "2021-04-01"]
+    # Existing folders are never replaced
+    again = dashboard.dashboard_export(landing, os.path.join(scratch, "store"), out).collect()
+    assert {r.status for r in again} == {"failed"}

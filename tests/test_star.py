@@ -162,3 +162,14 @@ def test_constraint_check_counts_planted_violations(spark, scratch):
     found = {(r.table_name, r.rule): r.violations for r in loads.constraint_check(store).collect() if r.violations}
     assert found == {("dim_payment_type", "unique:type_name"): 1, ("fact_bank_performance", "not_null:date_id"): 1,
                      ("fact_bank_performance", "fk:bank_id"): 1}
+
+
+def test_bank_rejects_name_the_first_reason(spark):
+    landing = star_landing(spark)
+    extra = sheet(BOOK, [["Axis Bank", "soon", "1"], [None, None, None], BANK_HEADER, ["  ", "Apr-20", "1"]], 1,
+                  "Bank-wise Remitter Beneficiary", start=100)
+    landing = Landing.of(spark, sheet_rows=grid(spark, star_rows() + extra + extra), report_files=landing.report_files())
+    rejects = star.star_bank_rejects(landing, star.star_monthly_extract(landing)).collect()
+    assert sorted((r.row_idx, r.reason, r.month) for r in rejects) == [
+        (4, "unknown_month", D(2020, 8, 1)), (5, "no_bank", D(2020, 4, 1)), (100, "no_month", None),
+        (102, "no_month", None), (103, "no_bank", D(2020, 4, 1))]
