@@ -26,7 +26,7 @@ from paystats.llm.tables import prepare_workers, read_table
 
 ITEM_BLOCK = 10_000
 MINIMA = 20
-_TABLE_BITS = 20
+_TABLE_BITS = 17
 _RANDOM = np.random.default_rng(10)
 _SCALE = _RANDOM.integers(1, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
