@@ -19,6 +19,9 @@ from paystats.llm.tables import prepare_workers, read_table
 
 UNKNOWN = "und"
 PIECE_BYTES = 2048
+# Zstandard stores what it can't shorten by some bytes, so a short piece would have the same size with
+# every dictionary. With this behind it each piece can be shortened, and its matches count.
+FILLER = b" " * 64
 # The sample for one language: at most so many documents, and so many characters of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 256, 400
 # Texts whose best two languages differ by less than this share of bytes are rejected by the filter.
@@ -63,7 +66,7 @@ class CompressionClassifier:
         if not text or not self.languages or not _HAS_LETTER.search(text):
             return UNKNOWN, 0.0
         raw = letters_only(text)
-        pieces = [raw[i:i + PIECE_BYTES] for i in range(0, len(raw), PIECE_BYTES)]
+        pieces = [raw[i:i + PIECE_BYTES] + FILLER for i in range(0, len(raw), PIECE_BYTES)]
         sizes = [sum(len(compress(piece)) for piece in pieces) for compress in self._load()]
         best = int(np.argmin(sizes))
         others = sizes[:best] + sizes[best + 1:]

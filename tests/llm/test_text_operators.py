@@ -158,6 +158,14 @@ def test_languages_are_told_apart(spark):
     assert kept.columns == ["doc_id", "text", "lang"] and kept.count() == len(rows) + 1
 
 
+def test_short_texts_have_a_language():
+    passages = {"aa": b"the water and the thing with all of them from here ", "bb": b"das wasser und die dinge mit allen von ihnen hier "}
+    model = language.CompressionClassifier(passages)
+    for text, lang in (("The thing with all.", "aa"), ("Die Dinge mit allen.", "bb"), ("und die Dinge", "bb")):
+        found, margin = model.classify(text)
+        assert found == lang and margin >= language.LEAST_MARGIN
+
+
 def test_without_labels_every_language_is_unknown(spark):
     got = language.identify_languages(frame(spark, [(1, "some text", None)], "doc_id long, text string, lang string")).first()
     assert (got.lang_pred, got.score) == ("und", 0.0)
