@@ -27,7 +27,17 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}(?=\x20?[A-Z0-9]{4})")
+_ANY_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number by its country; the text behind it may look like more of them.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_IBANS = {length: re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){%d}%s(?![A-Za-z0-9])" % (
+    length // 4 - 1, r"\x20?[A-Z0-9]{%d}" % (length % 4) if length % 4 else "")) for length in set(_IBAN_LENGTHS.values())}
 _LOCAL_PHONE = re.compile(r"[0-9]{2,5}\)?[\x20./-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])")
 # Score of a span alone, and words that raise it by CONTEXT_SCORE when they stand before the span.
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
@@ -98,9 +108,14 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        if not (m.start() and text[m.start() - 1].isalnum()) and iban_valid(m[0].replace(" ", "")):
-            yield m.span()
+    free = 0
+    for start in _IBAN_START.finditer(text):
+        at = start.start()
+        if at >= free and not (at and text[at - 1].isalnum()):
+            m = _IBANS.get(_IBAN_LENGTHS.get(text[at:at + 2]), _ANY_IBAN).match(text, at)
+            if m and iban_valid(m[0].replace(" ", "")):
+                yield m.span()
+                free = m.end()
 
 
 def _local_phones(text: str) -> Iterator[tuple[int, int]]:

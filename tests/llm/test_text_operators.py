@@ -88,6 +88,13 @@ def test_context_and_checksums_add_spans():
     assert personal_data.redact(None) is None and personal_data.redact("") == ""
 
 
+def test_account_numbers_end_before_the_next_word():
+    for number, rest in (("ES9121000418450200051332", " EUR 500"), ("AT61 1904 3002 3457 3201", " BIC BKAUATWW"), ("BE68539007547034", " 2024"),
+                         ("AT61 1904 3002 3457 3201", " BE68 5390 0754 7034"), ("NO93 8601 1117 947", " NOK 20")):
+        spans = [(s.start, s.end) for s in personal_data.find_spans(f"IBAN {number}{rest}") if s.kind == "iban"]
+        assert spans[:1] == [(5, 5 + len(number))] and len(spans) == 1 + rest.startswith(" BE68")
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "1." * 150_000, "a" * 300_000 + "@", "+1" + "(" * 300_000, "A1 " * 100_000):
         personal_data.find_spans(text)
