@@ -9,7 +9,8 @@ union. The join works in three steps:
 2. All sets of a block meet at its hub: the smallest set that any of them shares a block with. So
    the many blocks of similar sets have one hub or a few. A hub's group holds its sets in a prefix
    tree (``SetTree``) and finds all links among them. Large groups are split, and the hub joins
-   each part; sets that the parts leave unconnected are then compared with every part.
+   each part. Sets that the parts leave unconnected are then compared with every part if they are
+   few. If they are many, each block compares its own sets, two bounded parts at a time.
 3. Links are merged into connected components.
 
 Copies with the same set are one node, so their number costs nothing.
@@ -23,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paystats.llm.components import components
 from paystats.llm.shingles import Shingler, mix
@@ -164,6 +165,27 @@ def _group_links(least: Fraction):
     return run
 
 
+def _part_count(which: Column | bool = True) -> Column:
+    """How many parts the sets of a group need, of those for which ``which`` holds."""
+    n = F.when(F.lit(which) if isinstance(which, bool) else which, F.col("n"))
+    return F.ceil(F.greatest(F.count(n) / PART_SETS, F.coalesce(F.sum(n), F.lit(0)) / PART_SHINGLES))
+
+
+def _pairs_of_parts(rows: DataFrame) -> DataFrame:
+    """(key, low, high, set_id): the sets of each block, so that every loose one meets all others.
+
+    ``rows`` are (key, set_id, n, loose). The loose sets of a block and its other sets are cut into
+    parts, and a group (key, low, high) holds two of them, never two without loose sets.
+    """
+    counts = rows.groupBy("key").agg(_part_count(F.col("loose")).alias("loose_sets"), _part_count(~F.col("loose")).alias("others"),
+                                     F.count("*").alias("sets")).where("loose_sets > 0 and sets > 1")
+    code, last = F.xxhash64("set_id"), F.col("loose_sets") + F.col("others") - 1
+    own = F.when(F.col("loose"), F.pmod(code, "loose_sets")).otherwise(F.col("loose_sets") + F.pmod(code, F.greatest("others", F.lit(1))))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("loose"), last).otherwise(F.col("loose_sets") - 1)))
+    return (rows.join(counts, "key").select("key", "set_id", own.alias("own"), last.alias("last"), met.alias("met"))
+            .where("own <> met or last = 0").select("key", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "set_id"))
+
+
 def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(3, 4)) -> DataFrame:
     """Group documents (doc_id, text, other columns are ignored) by links of near-duplicate texts.
 
@@ -184,10 +206,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = F
     hubs = shared.join(leaders, "set_id").groupBy("key").agg(F.min("leader").alias("hub"))
     members = stored(shared.join(hubs, "key").where("set_id <> hub").select("hub", "set_id").distinct()
                      .join(sets.select("set_id", "n"), "set_id"), "members")
-    parts = members.groupBy("hub").agg(
-        F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n") / PART_SHINGLES)).alias("parts"))
+    parts = members.groupBy("hub").agg(_part_count().alias("parts"))
     placed = stored(members.join(parts, "hub").select(
-        "hub", "parts", "set_id", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")), "parts")
+        "hub", "parts", "set_id", "n", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")), "parts")
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     with_hubs = placed.select("hub", "part", "set_id").union(
         parts.select("hub", every_part, F.col("hub").alias("set_id")))
@@ -198,20 +219,27 @@ def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = F
     shingled = stored(texts.mapInPandas(_shingle_sets(width), "set_id long, shingles binary")
                       .join(active, "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
 
-    def compare(rows: DataFrame) -> DataFrame:
-        return rows.join(shingled, "set_id").groupBy("hub", "part").applyInPandas(_group_links(similarity), "a long, b long")
+    def compare(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.join(shingled, "set_id").groupBy(*group).applyInPandas(_group_links(similarity), "a long, b long")
 
-    links = stored(compare(with_hubs), "pairs")
+    links = stored(compare(with_hubs, "hub", "part"), "pairs")
     roots = components(links)
     split = placed.where("parts > 1")
     if not split.isEmpty():
         rooted = (split.join(roots, split["set_id"] == roots["node"], "left")
-                  .select("hub", "parts", "set_id", F.coalesce("root", "set_id").alias("root")))
+                  .select("hub", "parts", "part", "set_id", "n", F.coalesce("root", "set_id").alias("root")))
         main = rooted.groupBy("hub", "root").count().groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-        loose = rooted.join(main, "hub").where("root <> main")
-        again = loose.select("hub", every_part, "set_id")
-        if not again.isEmpty():
-            roots = components(links.union(compare(split.select("hub", "part", "set_id").union(again))))
+        marked = stored(rooted.join(main, "hub").withColumn("loose", F.col("root") != F.col("main")).drop("root", "main"), "marked")
+        loose_parts = stored(marked.where("loose").groupBy("hub").agg(_part_count().alias("loose_parts")), "loose")
+        few, many = (marked.join(loose_parts.where(f"loose_parts {size} 1"), "hub") for size in ("=", ">"))
+        most = loose_parts.agg(F.max("loose_parts")).first()[0]
+        if most:
+            again = few.where("loose").select("hub", every_part, "set_id")
+            links = links.union(compare(few.select("hub", "part", "set_id").union(again), "hub", "part"))
+            if most > 1:
+                keys = shared.join(hubs, "key").select("hub", "set_id", "key")
+                links = links.union(compare(_pairs_of_parts(many.join(keys, ["hub", "set_id"])), "key", "low", "high"))
+            roots = components(links)
 
     rooted = sets.join(roots, sets["set_id"] == roots["node"], "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))

@@ -72,6 +72,28 @@ def test_split_groups_equal_brute_force(spark, small_parts):
     assert run(spark, rows) == brute_components(rows)
 
 
+def test_many_texts_with_one_passage_are_compared_in_bounded_groups(spark, small_parts, monkeypatch):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(40)]
+    texts = [passage + [f"w{rng.randrange(10**6)}" for _ in range(50)] for _ in range(120)]
+    texts += [t[:-3] for t in texts[:30]]
+    rng.shuffle(texts)
+    rows = list(enumerate(" ".join(t) for t in texts))
+    whole = jaccard_join._group_links
+
+    def bounded(least):
+        compare = whole(least)
+
+        def run(group):
+            if len(group) > 40:
+                raise ValueError(f"{len(group)} sets in one group")
+            return compare(group)
+        return run
+
+    monkeypatch.setattr(jaccard_join, "_group_links", bounded)
+    assert run(spark, rows) == brute_components(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert run(spark, []) == []
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f")], "doc_id long, text string")
