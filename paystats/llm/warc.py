@@ -37,9 +37,12 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record_uri(archive_id: int | None, record: int) -> str:
-    """The identifier of an archive's record; the same input always gives the same identifier."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{archive_id}/{record}')}>"
+def record_uri(archive_id: int | None, record: int, payload_digest: str) -> str:
+    """The identifier of an archive's record; the same input always gives the same identifier.
+
+    The digest tells records apart whose archives share an archive_id or have none.
+    """
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{archive_id}/{record}/{payload_digest}')}>"
 
 
 def arc_records(archive: bytes) -> Iterator[dict]:
@@ -93,11 +96,11 @@ def warc_record(row: dict) -> bytes:
     revisit = not pd.isna(row["first_record"])
     kind = "revisit" if revisit else "response" if row["http"] else "resource"
     block = row["http"] if revisit else row["http"] + row["payload"]
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_uri(archive_id, row['record'])}", f"WARC-Date: {row['date']}",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_uri(archive_id, row['record'], row['payload_digest'])}", f"WARC-Date: {row['date']}",
              f"WARC-Target-URI: {row['url']}", f"WARC-IP-Address: {row['ip']}", f"WARC-Payload-Digest: sha1:{row['payload_digest']}",
              f"WARC-Block-Digest: sha1:{digest(block)}", f"X-Source-Record: {'' if archive_id is None else archive_id}/{row['record']}"]
     if revisit:
-        lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: {record_uri(int(row['first_id']), int(row['first_record']))}"]
+        lines += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: {record_uri(int(row['first_id']), int(row['first_record']), row['payload_digest'])}"]
     kind_of_block = "application/http; msgtype=response" if row["http"] else row["content_type"]
     lines += [f"Content-Type: {kind_of_block}", f"Content-Length: {len(block)}"]
     return ("\r\n".join(lines) + _END).encode() + block
@@ -129,8 +132,11 @@ def convert_arc(archives: DataFrame, least_revisit_bytes: int = 0) -> str:
     first = (known.join(first, "payload_digest").where("archive_id = first_id").groupBy("payload_digest", "first_id")
              .agg(F.min("record").alias("first_record")))
     itself = F.col("archive_id").eqNullSafe(F.col("first_id")) & (F.col("record") == F.col("first_record"))
-    again = stored(known.join(first, "payload_digest").where(~itself).select("archive_id", "record", "first_id", "first_record").distinct(), "revisits")
-    marked = records.join(again, records["archive_id"].eqNullSafe(again["archive_id"]) & (records["record"] == again["record"]), "left").select(
+    again = stored(known.join(first, "payload_digest").where(~itself).select(
+        "archive_id", "record", "payload_digest", "first_id", "first_record").distinct(), "revisits")
+    same = (records["archive_id"].eqNullSafe(again["archive_id"]) & (records["record"] == again["record"])
+            & (records["payload_digest"] == again["payload_digest"]))
+    marked = records.join(again, same, "left").select(
         records["*"], "first_id", "first_record")
     folder = work_dir(spark, "warc")
     (marked.mapInPandas(_to_warc, "record binary").select(F.col("record").cast("string"))

@@ -236,6 +236,16 @@ def test_archives_survive_the_conversion(spark):
     assert got[5, 1].payload_digest == warc.digest(binary)
 
 
+def test_archives_that_share_an_id_keep_their_own_payloads(spark):
+    bodies = [(1, b"known"), (2, b"known"), (2, b"another text"), (None, b"known"), (None, b"a third text"), (3, b"another text")]
+    archives = [(i, arc("1", [("http://a.example/", body)])) for i, body in bodies]
+    folder = warc.convert_arc(frame(spark, archives, "archive_id long, content binary"))
+    got = [(r.archive_id, r.payload_digest, r.record_type, r.payload_bytes, r.refers_to) for r in warc.read_warc(spark, folder).collect()]
+    revisits = {(2, b"known"): 1, (None, b"known"): 1, (3, b"another text"): 2}
+    want = [(i, warc.digest(b), "revisit" if (i, b) in revisits else "resource", len(b), revisits.get((i, b))) for i, b in bodies]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_damaged_archives_are_refused():
     good = arc("1", [("http://a.example/", b"text")])
     for bad in (good[:-3], b"http://a.example/ 192.0.2.1 20040101 text/html 1\nx", good + b"too few fields\n"):
