@@ -141,7 +141,7 @@ def _signatures(width: int):
                 part = batch.iloc[lo:lo + 1000]
                 sets = list(shingler.sets(part["text"].tolist()))
                 keys = iter(block_keys([s for s in sets if len(s)]))
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "text_key": part["text_key"].to_numpy(), "n_shingles": [len(s) for s in sets],
                                     "set_id": [set_id(s) for s in sets], "keys": [next(keys) if len(s) else [] for s in sets]})
     return run
 
@@ -186,17 +186,11 @@ def _pairs_of_parts(rows: DataFrame) -> DataFrame:
             .where("own <> met or last = 0").select("key", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "set_id"))
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(3, 4)) -> DataFrame:
-    """Group documents (doc_id, text, other columns are ignored) by links of near-duplicate texts.
-
-    Returns one row per input row: doc_id, n_shingles (distinct shingles) and component_id (the
-    smallest doc_id that links reach, directly or through other documents). Repeated rows stay
-    repeated. A null, empty or blank text has no shingles and links with nothing; its component is
-    its own doc_id. Rows without a doc_id take part and get the component's smallest known id.
-    """
+def _linked_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The signature of every row, with a hash of its text as text_key, and (set_id, doc_id, root) of every set."""
     prepare_workers(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(docs.mapInPandas(_signatures(width), "doc_id long, n_shingles long, set_id long, keys array<long>"), "sets")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    signed = stored(docs.mapInPandas(_signatures(width), "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"), "sets")
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
 
     keyed = signed.select("set_id", F.explode("keys").alias("key"))
@@ -243,6 +237,18 @@ def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = F
 
     rooted = sets.join(roots, sets["set_id"] == roots["node"], "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    return signed, rooted
+
+
+def jaccard_components(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(3, 4)) -> DataFrame:
+    """Group documents (doc_id, text, other columns are ignored) by links of near-duplicate texts.
+
+    Returns one row per input row: doc_id, n_shingles (distinct shingles) and component_id (the
+    smallest doc_id that links reach, directly or through other documents). Repeated rows stay
+    repeated. A null, empty or blank text has no shingles and links with nothing; its component is
+    its own doc_id. Rows without a doc_id take part and get the component's smallest known id.
+    """
+    signed, rooted = _linked_sets(docs, width, similarity)
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.select("set_id", "root").join(smallest, "root").select("set_id", "component_id")
     return signed.join(named, "set_id", "left").select(
@@ -257,14 +263,23 @@ def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:
 def one_per_component(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: that with the smallest doc_id.
 
-    Of repeated rows with one doc_id a single one stays. Texts without words all stay.
+    Documents are told apart by doc_id and text, so different texts with one doc_id, or without any,
+    all stay. Of repeated rows a single one stays. Texts without words stay, unless a doc_id repeats them.
     """
-    found = stored(jaccard_components(docs), "components")
-    extra = sized_broadcast(found.where("doc_id <> component_id").select("doc_id").distinct())
-    kept = docs.join(extra, "doc_id", "left_anti")
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    signed, rooted = _linked_sets(docs, 5, Fraction(3, 4))
+    rows = stored(signed.where("n_shingles > 0").join(rooted.select("set_id", "root"), "set_id").select("root", "doc_id", "text_key").distinct(), "rows")
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    extra = sized_broadcast(stored(rows.join(first, "root").where("not (doc_id <=> first.doc_id and text_key = first.text_key)")
+                                   .select("doc_id", "text_key"), "extra"))
+
+    def among(keys: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"])
+
+    kept = docs.join(extra, among(extra), "left_anti")
+    repeated = stored(signed.where("n_shingles > 0 or doc_id is not null").groupBy("doc_id", "text_key").count()
+                      .where("count > 1").select("doc_id", "text_key"), "repeated")
     if repeated.isEmpty():
         return kept
     repeated = sized_broadcast(repeated)
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.join(repeated, among(repeated), "left_anti").unionByName(
+        kept.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -107,6 +107,14 @@ def test_one_document_of_each_component_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_different_texts_stay_where_ids_repeat_or_are_missing(spark):
+    rows = [(1, "a b c d e f g"), (2, "h i j k l m n"), (2, "a b c d e f g"), (3, "o p q r s t u"), (3, "v w x y z a b"),
+            (None, "c c d d e e f"), (None, "c c d d e e f"), (None, "C c d d e e f"), (None, None), (None, None)]
+    kept = jaccard_join.one_per_component(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(((r.doc_id, r.text and r.text.lower()) for r in kept.collect()), key=str)
+    assert got == sorted([rows[i] for i in (0, 1, 3, 4, 5, 8, 9)], key=str)
+
+
 def test_tree_finds_every_link():
     rng = random.Random(3)
     sets = [np.array(sorted(rng.sample(range(40), rng.randrange(1, 30))), np.uint64) for _ in range(120)]
