@@ -33,7 +33,11 @@ LONG_CHARS = 80
 # What two neighbouring blocks pay for different labels, in all and if they share a container.
 NEXT_COST, CONTAINER_COST = 1, 3
 
-_DROPPED = ("script", "style", "noscript", "template", "iframe", "svg", "head", "textarea")
+_DROPPED = ("script", "style", "noscript", "template", "iframe", "svg", "title", "textarea")
+# The end of a head, or the first sign that it has none
+_HEAD_END = re.compile(r"(?P<end></head\s*>)|<(?:head|body|main|article|section|header|nav|div|p|h[1-6]|ul|ol|table|form|a|span)\b", re.I)
+# Elements that never surround a page's article
+_ASIDE = frozenset("nav footer aside menu button select dialog".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
                     "sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -58,6 +62,40 @@ def _element_weight(tag: str, attributes: str) -> int:
     return weight
 
 
+def _without_wrappers(tags: list[str], parents: list[int], weights: list[int], lengths: list[int]) -> list[int]:
+    """The weight of all that surrounds each element's text; what wraps the page's article counts as no boilerplate.
+
+    Elements are numbered from 1 in page order, and ``lengths`` counts the text right inside each. The
+    article is the longest <article>, else <main>, else <h1>. Its wrappers keep their weights if more
+    text elsewhere is free of boilerplate marks.
+    """
+    def totals() -> list[int]:
+        out = [0] * len(tags)
+        for i in range(1, len(tags)):
+            out[i] = out[parents[i]] + weights[i]
+        return out
+
+    found = totals()
+    if min(found) >= 0:
+        return found
+    inside, free, aside = list(lengths), [n * (w >= 0) for n, w in zip(lengths, found)], [False] * len(tags)
+    for i in range(len(tags) - 1, 0, -1):
+        inside[parents[i]] += inside[i]
+        free[parents[i]] += free[i]
+    for i in range(1, len(tags)):
+        aside[i] = aside[parents[i]] or tags[i] in _ASIDE
+    for kind in ("article", "main", "h1"):
+        known = [i for i, tag in enumerate(tags) if tag == kind and weights[i] >= 0 and inside[i] and not aside[i]]
+        if known:
+            at = max(known, key=inside.__getitem__)
+            if inside[at] > free[0] - free[at]:
+                while at := parents[at]:
+                    weights[at] = max(0, weights[at])
+                return totals()
+            break
+    return found
+
+
 class Block:
     """A run of text between block elements."""
 
@@ -70,8 +108,9 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks in page order, with character references decoded and white space folded."""
     blocks: list[Block] = []
-    # Open elements as (tag, weight of all that surround the text, number of the element)
-    stack, count, at = [("", 0, 0)], 0, 0
+    # Open elements as (tag, number of the element), and all elements by number
+    stack, at = [("", 0)], 0
+    tags, parents, weights, lengths = [""], [0], [0], [0]
     pieces: list[str] = []
     linked, in_link = 0, 0
 
@@ -80,7 +119,9 @@ def page_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             inner = next(e for e in reversed(stack) if e[0] not in _CLOSES_SELF and e[0] not in _INLINE)
-            blocks.append(Block(text, stack[-1][1], inner[2], min(1.0, linked / len(text))))
+            # The weight is filled in when all elements are known
+            blocks.append(Block(text, stack[-1][1], inner[1], min(1.0, linked / len(text))))
+            lengths[stack[-1][1]] += len(text)
         pieces.clear()
         linked = 0
 
@@ -90,12 +131,17 @@ def page_blocks(html: str) -> list[Block]:
             pieces.append(html[at:end])
             linked += (end - at) * bool(in_link)
 
-    for m in _TOKEN.finditer(html):
+    while m := _TOKEN.search(html, at):
         text_to(m.start())
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if tag == "head" and not m["end"]:
+            ends = _HEAD_END.search(html, at)
+            if ends and ends["end"]:
+                at = ends.end()
+                continue
         if tag == "br":
             pieces.append(" ")
         if tag == "a":
@@ -114,10 +160,17 @@ def page_blocks(html: str) -> list[Block]:
                 while len(stack) > 1 and (stack[-1][0] in _INLINE or tag in _CLOSES_SELF and stack[-1][0] == tag or stack[-1][0] == "p"):
                     stack.pop()
                 in_link = 0
-            count += 1
-            stack.append((tag, stack[-1][1] + _element_weight(tag, m["attributes"]), count))
+            weight = _element_weight(tag, m["attributes"])
+            tags.append(tag)
+            parents.append(stack[-1][1])
+            weights.append(max(0, weight) if tag in ("html", "body") else weight)
+            lengths.append(0)
+            stack.append((tag, len(tags) - 1))
     text_to(len(html))
     close()
+    around = _without_wrappers(tags, parents, weights, lengths)
+    for block in blocks:
+        block.weight = around[block.weight]
     return blocks
 
 

@@ -268,6 +268,17 @@ def test_main_text_of_a_page():
     assert article.main_text(PAGE) == "A & B\nFirst bold text here. More.\nShort\nSee this page, too."
 
 
+def test_wrappers_and_an_open_head_do_not_hide_the_article():
+    want = article.main_text(PAGE)
+    for old, new in (("<body>", '<body class="right-sidebar nav">'), ("<body>", '<body><form id="page"><div class="has-sidebar">'), ("</head><body>", "<body>"),
+                     ("</head><body>", "")):
+        assert article.main_text(PAGE.replace(old, new)) == want
+    form = "<title>T</title><body><form><h1>A title</h1><p>" + "A page may stand in a form as a whole and still have its text. " * 3 + "</p></form>"
+    assert "still have its text." in article.main_text(form)
+    text = " ".join(["The text of the page is longer than any teaser."] * 3)
+    assert article.main_text(f"<p>{text}</p><div class=sidebar><article><p>A teaser.</p></article></div>") == text
+
+
 def test_main_text_of_odd_pages(spark):
     plain = "<body><p>" + "A page without any article element still has its text. " * 3 + "</p></body>"
     assert article.main_text(plain).startswith("A page without")
