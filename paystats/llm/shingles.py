@@ -58,17 +58,22 @@ class Shingler:
         if batch:
             yield batch
 
-    def words(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words of the texts, and the index of each text's first word (and the end)."""
-        data = np.frombuffer(b"\n".join(batch) + b"\n", np.uint8)
+    def runs(self, data: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, start and end of every run of bytes between those that ``apart``, a table of 256, marks.
+
+        The last byte must be marked. Upper-case A-Z hash like lower-case.
+        """
         if len(self._up) <= len(data):
             self._up, self._down = _powers(_STEP, len(data) + 1), _powers(_STEP_INVERSE, len(data) + 1)
-        space = _IS_SPACE[data]
-        edge = np.flatnonzero(np.diff(space, prepend=True))
+        edge = np.flatnonzero(np.diff(apart[data], prepend=True))
         start, end = edge[::2], edge[1::2]
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE[data] * self._up[:len(data)], out=total[1:])
-        hashes = mix((total[end] - total[start]) * self._down[start])
+        return mix((total[end] - total[start]) * self._down[start]), start, end
+
+    def words(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words of the texts, and the index of each text's first word (and the end)."""
+        hashes, start, _ = self.runs(np.frombuffer(b"\n".join(batch) + b"\n", np.uint8), _IS_SPACE)
         text_start = np.cumsum([0] + [len(raw) + 1 for raw in batch])
         return hashes, np.searchsorted(start, text_start)
 
