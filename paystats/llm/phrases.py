@@ -1,9 +1,10 @@
 """Collocations: phrases whose words meet far more often than chance would have it.
 
-Counting takes two passes over the texts. The first counts words and pairs of neighbouring words by
-hash. Every part of a frequent phrase is frequent, so the second pass counts longer phrases only where
-all pairs were frequent; these are few, and are kept as text. A bit table of fixed size tells it which
-pairs those are. The table may take a rare pair for a frequent one, which is then counted and dropped.
+Counting takes three passes over the texts. The first counts words and pairs of neighbouring words by
+hash. Every part of a frequent phrase is frequent, so the second pass counts triples only where both
+pairs were frequent, and the third counts phrases of all lengths only where all triples were; these
+are few, and are kept as text. A bit table of fixed size tells which parts are frequent. It may take a
+rare part for a frequent one, which is then counted and dropped.
 
 The frequent phrases are then read as two sorted streams, as language-model estimators that work on
 disk do. In the order of their first words, a phrase follows all its beginnings and precedes its
@@ -25,9 +26,9 @@ from paystats.llm.tables import prepare_workers, read_table, stored
 
 LEAST_COUNT, LONGEST, BEST = 100, 5, 2000
 NO_LANGUAGE = "und"
-# Bits of the table of frequent words and pairs (8 MB).
+# Bits of the table of frequent words, pairs and triples (8 MB).
 TABLE_BITS = 26
-# A task keeps about this many different words and pairs, or phrases, before it passes their counts on.
+# A task keeps about this many different hashes, or phrases, before it passes their counts on.
 TASK_KEYS, TASK_PHRASES = 4_000_000, 500_000
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -54,6 +55,12 @@ class Slice:
         self.word_keys = mix(self.words ^ seed)
         self.pair_keys = mix(self.word_keys[:-1] * _PLACE[0] + self.word_keys[1:])
 
+    def triples(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where three words start whose two pairs are in the table of frequent ones, and their hashes."""
+        paired = self.joined & _in_table(table, self.pair_keys)
+        at = np.flatnonzero(paired[:-1] & paired[1:])
+        return at, mix(self.pair_keys[at] * _PLACE[1] + self.word_keys[at + 2])
+
     def text(self, first: int, last: int) -> str:
         """The words from ``first`` to ``last`` in lower case, one space between them."""
         return b" ".join(self.raw[self.start[first]:self.end[last]].lower().split()).decode("utf-8", "replace")
@@ -92,36 +99,41 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher, held, size = Shingler(), [], 0
+def _count_keys(table=None):
+    """Counts by hash of words and pairs, or of triples that ``table`` allows."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher, held, size = Shingler(), [], 0
 
-    def total() -> pd.DataFrame:
-        keys, counts = _summed(*(np.concatenate(part) for part in zip(*held)))
-        return pd.DataFrame({"key": keys.view(np.int64), "n": counts})
+        def total() -> pd.DataFrame:
+            keys, counts = _summed(*(np.concatenate(part) for part in zip(*held)))
+            return pd.DataFrame({"key": keys.view(np.int64), "n": counts})
 
-    for batch in batches:
-        for part in _slices(batch, hasher):
-            held.append(_summed(np.concatenate([part.word_keys, part.pair_keys[part.joined]])))
-            size += len(held[-1][0])
-            if size > TASK_KEYS:
-                yield total()
-                held, size = [], 0
-    if held:
-        yield total()
+        for batch in batches:
+            for part in _slices(batch, hasher):
+                keys = part.triples(table.value)[1] if table else np.concatenate([part.word_keys, part.pair_keys[part.joined]])
+                held.append(_summed(keys))
+                size += len(held[-1][0])
+                if size > TASK_KEYS:
+                    yield total()
+                    held, size = [], 0
+        if held:
+            yield total()
+    return run
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
-    """A table of ``2 ** TABLE_BITS`` bits with one set for each key, as bytes; its size never grows."""
+    """A table of ``2 ** TABLE_BITS`` bits, 32 to a number, with one set for each key; its size never grows."""
     place = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1)
     rows = (keys.select(F.shiftright(place, 5).cast("int").alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bit"))
             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
     table = np.zeros(1 << TABLE_BITS - 5, np.uint32)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+    return table
 
 
 def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return table[keys & np.uint64((1 << TABLE_BITS) - 1)]
+    low = keys.astype(np.uint32)
+    return (table[(low & np.uint32((1 << TABLE_BITS) - 1)) >> np.uint32(5)] >> (low & np.uint32(31)) & np.uint32(1)).astype(bool)
 
 
 def _count_phrases(table, longest: int):
@@ -136,14 +148,17 @@ def _count_phrases(table, longest: int):
         for batch in batches:
             for part in _slices(batch, hasher):
                 found[part.lang, ""] += len(part.words)
-                at = np.flatnonzero(_in_table(table.value, part.word_keys))
-                paired = np.append(part.joined & _in_table(table.value, part.pair_keys), [False] * longest)
-                key = part.word_keys
+                paired = part.joined & _in_table(table.value, part.pair_keys)
+                triple, keys = part.triples(table.value)
+                goes_on = np.zeros(len(part.words) + longest, bool)
+                goes_on[triple[_in_table(table.value, keys)]] = True
                 for size in range(1, longest + 1):
-                    if size > 1:
-                        # Phrases that go on: those whose last word forms a frequent pair with the next
-                        at = at[paired[at + size - 2]]
-                    hashed = key[at]
+                    if size < 3:
+                        at = np.flatnonzero(paired if size == 2 else _in_table(table.value, part.word_keys))
+                    else:
+                        at = (at if size > 3 else triple)
+                        at = at[goes_on[at + size - 3]]
+                    hashed = part.word_keys[at]
                     for j in range(1, size):
                         hashed = hashed * _PLACE[j] + part.word_keys[at + j]
                     _, first, counts = np.unique(hashed, return_index=True, return_counts=True)
@@ -165,9 +180,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
-    keys = (texts.mapInPandas(_count_pairs, "key long, n long").repartition("key")
-            .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    table = spark.sparkContext.broadcast(_bit_table(keys))
+
+    def frequent(table=None) -> np.ndarray:
+        counted = texts.mapInPandas(_count_keys(table), "key long, n long").repartition("key")
+        return _bit_table(counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+
+    pairs = frequent()
+    table = spark.sparkContext.broadcast(pairs | frequent(spark.sparkContext.broadcast(pairs)))
     counted = texts.mapInPandas(_count_phrases(table, longest), "lang string, phrase string, n long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
                   .where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
@@ -234,8 +253,8 @@ def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGE
         k, starts[k - 1] as l, ends[size(ends) - k] as r))""")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (both.withColumn("cut", F.array_min(cuts)).select("lang", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
-            .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
 def phrases_job(spark: SparkSession, folder: str) -> DataFrame:
