@@ -14,7 +14,6 @@ stream gives the counts of all parts and extensions, and merging the two gives t
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,8 @@ LEAST_COUNT, LONGEST, BEST = 100, 5, 2000
 NO_LANGUAGE = "und"
 # Bits of the table of frequent words, pairs and triples (8 MB).
 TABLE_BITS = 26
-# A task keeps about this many different hashes, or phrases, before it passes their counts on.
-TASK_KEYS, TASK_PHRASES = 4_000_000, 500_000
+# A task keeps about this many different hashes before it passes their counts on.
+TASK_KEYS = 4_000_000
 
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _IS_END = np.zeros(256, bool)
@@ -122,9 +121,9 @@ def _count_keys(table=None):
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
-    """A table of ``2 ** TABLE_BITS`` bits, 32 to a number, with one set for each key; its size never grows."""
-    place = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1)
-    rows = (keys.select(F.shiftright(place, 5).cast("int").alias("at"), F.expr("shiftleft(1L, cast(key & 31 as int))").alias("bit"))
+    """A table of ``2 ** TABLE_BITS`` bits, 32 to a number, with two set for each key; its size never grows."""
+    place = F.explode(F.array(*[F.shiftright("key", by).bitwiseAND((1 << TABLE_BITS) - 1) for by in (0, 32)])).alias("place")
+    rows = (keys.select(place).select(F.shiftright("place", 5).cast("int").alias("at"), F.expr("shiftleft(1L, cast(place & 31 as int))").alias("bit"))
             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
     table = np.zeros(1 << TABLE_BITS - 5, np.uint32)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
@@ -132,42 +131,38 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
 
 
 def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    low = keys.astype(np.uint32)
-    return (table[(low & np.uint32((1 << TABLE_BITS) - 1)) >> np.uint32(5)] >> (low & np.uint32(31)) & np.uint32(1)).astype(bool)
+    def is_set(place: np.ndarray) -> np.ndarray:
+        place = place & np.uint32((1 << TABLE_BITS) - 1)
+        return (table[place >> np.uint32(5)] >> (place & np.uint32(31)) & np.uint32(1)).astype(bool)
+
+    found = is_set(keys.astype(np.uint32))
+    found[found] = is_set((keys[found] >> np.uint64(32)).astype(np.uint32))
+    return found
 
 
 def _count_phrases(table, longest: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, found = Shingler(), Counter()
-
-        def total() -> pd.DataFrame:
-            rows = pd.DataFrame([(lang, phrase, n) for (lang, phrase), n in found.items()], columns=["lang", "phrase", "n"])
-            found.clear()
-            return rows
-
+        hasher = Shingler()
         for batch in batches:
             for part in _slices(batch, hasher):
-                found[part.lang, ""] += len(part.words)
                 paired = part.joined & _in_table(table.value, part.pair_keys)
                 triple, keys = part.triples(table.value)
                 goes_on = np.zeros(len(part.words) + longest, bool)
                 goes_on[triple[_in_table(table.value, keys)]] = True
+                phrases, counts = [""], [np.array([len(part.words)])]
                 for size in range(1, longest + 1):
                     if size < 3:
                         at = np.flatnonzero(paired if size == 2 else _in_table(table.value, part.word_keys))
                     else:
-                        at = (at if size > 3 else triple)
+                        at = at if size > 3 else triple
                         at = at[goes_on[at + size - 3]]
                     hashed = part.word_keys[at]
                     for j in range(1, size):
                         hashed = hashed * _PLACE[j] + part.word_keys[at + j]
-                    _, first, counts = np.unique(hashed, return_index=True, return_counts=True)
-                    for i, n in zip(at[first].tolist(), counts.tolist()):
-                        found[part.lang, part.text(i, i + size - 1)] += n
-                if len(found) > TASK_PHRASES:
-                    yield total()
-        if found:
-            yield total()
+                    _, first, n = np.unique(hashed, return_index=True, return_counts=True)
+                    phrases += [part.text(i, i + size - 1) for i in at[first].tolist()]
+                    counts.append(n)
+                yield pd.DataFrame({"lang": part.lang, "phrase": phrases, "n": np.concatenate(counts)})
     return run
 
 
