@@ -19,8 +19,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C17)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PLACE = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -73,7 +73,7 @@ class Shingler:
 
     def words(self, batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words of the texts, and the index of each text's first word (and the end)."""
-        hashes, start, _ = self.runs(np.frombuffer(b"\n".join(batch) + b"\n", np.uint8), _IS_SPACE)
+        hashes, start, _ = self.runs(np.frombuffer(b"\n".join(batch) + b"\n", np.uint8), WHITE_SPACE)
         text_start = np.cumsum([0] + [len(raw) + 1 for raw in batch])
         return hashes, np.searchsorted(start, text_start)
 
