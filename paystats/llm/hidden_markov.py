@@ -34,6 +34,7 @@ RUN_TOKENS, RUNS = 128, 4096
 PRIOR_TOKENS = 50.0
 # The hash of the mark that ends every text.
 END = np.uint64(1)
+_BY_STATE = [f"s{state}" for state in range(STATES)]
 _HAS_ID, _LEARN, _HELD_OUT = 1, 2, 4
 
 
@@ -170,11 +171,11 @@ class ExpectedCounts:
             self.emit[:, s] += np.bincount(symbols.ravel(), weights=state[..., s].ravel(), minlength=len(self.emit))
 
     def rows(self) -> pd.DataFrame:
-        """All sums as (kind, place, state, n), without zeros; place is a symbol or the state before."""
+        """All sums as (kind, place, s0, s1, ...), one for each state; place is a symbol or the state before."""
         parts = []
         for kind, sums in enumerate((self.start[None], self.move, self.emit)):
-            place, state = np.nonzero(sums)
-            parts.append(pd.DataFrame({"kind": kind, "place": place, "state": state, "n": sums[place, state]}))
+            place = np.flatnonzero(sums.any(axis=1))
+            parts.append(pd.DataFrame(sums[place], columns=_BY_STATE[:sums.shape[1]]).assign(kind=kind, place=place))
         return pd.concat(parts)
 
 
@@ -196,11 +197,12 @@ def _train(texts: DataFrame, shares: np.ndarray, rounds: int) -> HiddenMarkovMod
     """Baum-Welch over the chunks of ``texts``: expected counts where they lie, sums by Spark."""
     context, model = texts.sparkSession.sparkContext, HiddenMarkovModel.random(shares)
     for _ in range(rounds):
-        sums = (texts.select("flags", "lengths", "symbols").mapInPandas(_expected_counts(context.broadcast(model)), "kind int, place int, state int, n double")
-                .groupBy("kind", "place", "state").agg(F.sum("n").alias("n")).toPandas())
+        columns = ", ".join(f"{s} double" for s in _BY_STATE)
+        sums = (texts.select("flags", "lengths", "symbols").mapInPandas(_expected_counts(context.broadcast(model)), f"kind int, place int, {columns}")
+                .groupBy("kind", "place").agg(*[F.sum(s).alias(s) for s in _BY_STATE]).toPandas())
         counts = [np.zeros((1, STATES)), np.zeros((STATES, STATES)), np.zeros((len(shares), STATES))]
         for kind, part in sums.groupby("kind"):
-            counts[kind][part["place"], part["state"]] = part["n"]
+            counts[kind][part["place"]] = part[_BY_STATE]
         model = model.renewed(counts[0][0], counts[1], counts[2], shares)
     return model
 
