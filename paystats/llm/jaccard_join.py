@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paystats.llm.components import components
 from paystats.llm.shingles import Shingler, mix
-from paystats.llm.tables import prepare_workers, read_table, sized_broadcast, stored
+from paystats.llm.tables import prepare_workers, read_table, release_memory, sized_broadcast, stored
 
 BLOCK_KEYS, MINIMA = 32, 3
 # A part of a group holds about this many sets and shingles at most (or one set and its hub).
@@ -143,6 +143,7 @@ def _signatures(width: int):
                 keys = iter(block_keys([s for s in sets if len(s)]))
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "text_key": part["text_key"].to_numpy(), "n_shingles": [len(s) for s in sets],
                                     "set_id": [set_id(s) for s in sets], "keys": [next(keys) if len(s) else [] for s in sets]})
+        release_memory()
     return run
 
 
@@ -153,6 +154,7 @@ def _shingle_sets(width: int):
             for lo in range(0, len(batch), 1000):
                 sets = list(shingler.sets(batch["text"].iloc[lo:lo + 1000].tolist()))
                 yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+        release_memory()
     return run
 
 

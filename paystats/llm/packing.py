@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paystats.llm.tables import prepare_workers, read_table, stored
+from paystats.llm.tables import prepare_workers, read_table, release_memory, stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -66,13 +66,14 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words.
 
-        Letters are one token run whatever their case, and a comma or full stop after them is another.
+        Letters are one token run whatever their case, and a comma or full stop after them is another. That
+        doesn't hold where lower case adds a mark to a letter, as it does to a capital i with a dot.
         """
         stems, whole = {}, []
         for word in words:
             stem = word[:-1] if word[-1] in ",." else word
             low = stem.lower()
-            if stem.isalpha() and (stem.isascii() or "\u03a3" not in stem and all(is_normalized("NFC", s) for s in (stem, low))):
+            if stem.isalpha() and low.isalpha() and (stem.isascii() or "\u03a3" not in stem and all(is_normalized("NFC", s) for s in (stem, low))):
                 stems[word] = low
             elif _MARK in word:
                 self._known[word] = self._direct(word)
@@ -148,6 +149,7 @@ def _cut(tokenizer_path: str, keep_ids: bool):
                 out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids])
                 out["doc_id"] = doc_ids.iloc[out["doc_id"]].array
                 yield out
+        release_memory()
     return run
 
 

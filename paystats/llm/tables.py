@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import ctypes.util
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paystats.session import ship_package, work_dir
@@ -21,6 +25,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_ROWS))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    Python workers live on between stages, and what they keep adds up beside the executor's own memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(ctypes.util.find_library("c")), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -122,6 +123,15 @@ def test_word_ids_equal_whole_text_ids(tokenizer_path):
         assert list(tokenizer.encode(ODD_TEXTS)) == [tokenizer._direct(t or "") for t in ODD_TEXTS]
 
 
+def test_random_words_have_the_ids_of_the_whole_text(tokenizer_path):
+    rng = random.Random(14)
+    letters = [*"abcXYZ", *"İıŞşĞçÇéÉßΣσςΆάЙйЁǅŉﬁ\u0301\u0307\u030c", *"12½²", *",.'-|_", "京", "한", "ा", "क"]
+    tokenizer = packing.WordTokenizer(tokenizer_path)
+    texts = ["ŞİRKETİ. ŞİRKETİ, BİLGİ."] + [" ".join("".join(rng.choice(letters) for _ in range(rng.randrange(1, 7))) + rng.choice(["", ".", ","])
+                                                     for _ in range(30)) for _ in range(400)]
+    assert list(tokenizer.encode(texts)) == [tokenizer._direct(t) for t in texts]
+
+
 def test_packing_covers_every_document(spark, tokenizer_path):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["one", "two", "Three."]) for _ in range(rng.randrange(900)))) for i in range(200)]
@@ -173,6 +183,17 @@ def test_short_texts_have_a_language():
         assert found == lang and margin >= language.LEAST_MARGIN
 
 
+def test_number_signs_are_no_letters():
+    model = language.CompressionClassifier({"en": b"the cat sat on the mat", "de": b"die katze sitzt auf der matte"})
+    assert {model.classify(text) for text in ("² ½", "①", "12 _", "")} == {(language.UNKNOWN, 0.0)}
+    assert model.classify("²the cat sat")[0] == "en"
+
+
+def test_without_labels_no_document_is_dropped(spark):
+    docs = frame(spark, [(1, "some text", None), (2, "", None)], "doc_id long, text string, lang string")
+    assert language.with_known_language(docs).count() == 2
+
+
 def test_without_labels_every_language_is_unknown(spark):
     got = language.identify_languages(frame(spark, [(1, "some text", None)], "doc_id long, text string, lang string")).first()
     assert (got.lang_pred, got.score) == ("und", 0.0)
@@ -192,6 +213,7 @@ def test_neighbours_of_clustered_and_odd_vectors(spark, monkeypatch):
     import numpy as np
     monkeypatch.setattr(neighbours, "CURVES", 6)
     monkeypatch.setattr(neighbours, "BLOCKS", 8)
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 50)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(20, 16))
     vectors = [(i, (centres[i % 20] + 0.1 * rng.normal(size=16)).tolist()) for i in range(400)]
@@ -210,6 +232,19 @@ def test_neighbours_of_clustered_and_odd_vectors(spark, monkeypatch):
     assert [r.vec_id for r in sorted((r for r in got if r.query_id == 0), key=lambda r: r["rank"])] == [600, 601, 602, 603, 604]
 
 
+def test_few_vectors_of_a_width_are_all_compared(spark):
+    import numpy as np
+    rng = np.random.default_rng(9)
+    for counts in ({2: 3}, {5: 12, 3: 2}, {8: 100, 2: 7}):
+        rows = [(i, rng.normal(size=width).tolist()) for width, n in counts.items() for i in range(1000 * width, 1000 * width + n)]
+        got = neighbours.nearest_neighbours(frame(spark, rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 4 == 0).collect()
+        for query, vector in rows:
+            if query % 4 == 0:
+                score = {i: np.dot(v, vector) / np.linalg.norm(v) / np.linalg.norm(vector) for i, v in rows if i != query and len(v) == len(vector)}
+                want = sorted(score, key=lambda i: (-score[i], i))[:5]
+                assert [r.vec_id for r in sorted((r for r in got if r.query_id == query), key=lambda r: r["rank"])] == want
+
+
 # --- archives; the records are made up for the test
 
 def arc(version, records, named=True):
@@ -287,6 +322,16 @@ def test_main_text_of_odd_pages(spark):
     assert article.main_text(None) == "" and article.main_text("<script>x") == ""
 
 
+def test_very_long_pages_take_linear_time():
+    sentence = "<p>This sentence belongs to an article and is long enough to be taken for a part of its text. "
+    start = time.perf_counter()
+    text = article.main_text("<body><nav><a href=x>Home</a></nav><article>" + sentence * 80_000 + "</article>")
+    assert text.count("\n") == 79_999
+    assert article.main_text("<p>One.</p>" + "<b " * 300_000).startswith("One.")
+    assert article.main_text("<article><p>A sentence.</p></article><!-- open") == "A sentence."
+    assert time.perf_counter() - start < 20
+
+
 def test_cut_is_a_minimum():
     rng = random.Random(7)
     for _ in range(200):
