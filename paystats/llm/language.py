@@ -29,7 +29,8 @@ LEAST_MARGIN = 0.001
 
 # ASCII letters in lower case, all other ASCII characters as spaces; bytes of other letters stay.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_HAS_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and a few number signs such as a raised two
+_LIKE_LETTER = re.compile(r"[^\W\d_]")
 
 
 def letters_only(text: str) -> bytes:
@@ -63,7 +64,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float]:
         """(language, margin). The margin is the share of bytes that the best saves over the second."""
-        if not text or not self.languages or not _HAS_LETTER.search(text):
+        if not text or not self.languages or not any(m[0].isalpha() for m in _LIKE_LETTER.finditer(text)):
             return UNKNOWN, 0.0
         raw = letters_only(text)
         pieces = [raw[i:i + PIECE_BYTES] + FILLER for i in range(0, len(raw), PIECE_BYTES)]
@@ -133,9 +134,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None) -> Da
 
 
 def with_known_language(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """``docs`` without texts that have no language: no letters, or two languages that fit alike."""
+    """``docs`` without texts that have no language: no letters, or two languages that fit alike.
+
+    If no row names its language there is nothing to tell languages apart by, and all rows stay.
+    """
     prepare_workers(docs.sparkSession)
-    found = predicted_language(fit(docs))
+    model = fit(docs)
+    if not model.languages:
+        return docs
+    found = predicted_language(model)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least_margin))
 
 
