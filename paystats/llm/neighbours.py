@@ -3,7 +3,7 @@
 Each of ``CURVES`` random projections to ``DIMENSIONS`` numbers orders all vectors along a Hilbert
 curve. Vectors near each other are often near on some of the curves. Each curve is cut into
 ``BLOCKS`` ranges of equal size; a query is compared with the rows of its own range and of the two
-beside it, and the best of all curves are merged.
+beside it, and the best of all curves are merged. Up to ``TASK_ROWS`` vectors of a width are one range.
 
 ``BLOCKS`` and ``CURVES`` trade recall for work. Vectors spread evenly over many dimensions need wide
 ranges; the lower their real dimension, the more blocks keep the same recall.
@@ -109,8 +109,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = NEAREST) -> Da
                    .union(valid.where(is_query).select("*", F.lit(True), F.lit(False))).mapInPandas(_keyed, columns), "curves")
     on_curves = keyed.select("vec_id", "is_query", "is_candidate", "width", "unit", F.posexplode("keys").alias("curve", "key"))
     ranks = F.percentile_approx("key", [i / BLOCKS for i in range(1, BLOCKS)], 20 * BLOCKS)
-    cuts = on_curves.where("is_candidate").groupBy("width", "curve").agg(ranks.alias("cuts"))
-    blocks = on_curves.join(F.broadcast(cuts), ["width", "curve"]).withColumn(
+    # Few vectors of a width are all compared, which takes a single curve. Repeated cuts would leave ranges without rows between others
+    few = F.count("*") <= TASK_ROWS
+    cuts = on_curves.where("is_candidate").groupBy("width", "curve").agg(
+        F.when(few, F.array().cast("array<bigint>")).otherwise(F.array_distinct(ranks)).alias("cuts"))
+    blocks = on_curves.join(F.broadcast(cuts.where("curve = 0 or size(cuts) > 0")), ["width", "curve"]).withColumn(
         "block", F.size(F.filter("cuts", lambda cut: cut < F.col("key")))).drop("cuts", "key")
     splits = max(1, -(-keyed.where("is_candidate").count() // (BLOCKS * TASK_ROWS)))
     group = ["width", "curve", "block", "split"]
