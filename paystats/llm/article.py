@@ -131,7 +131,9 @@ def page_blocks(html: str) -> list[Block]:
             pieces.append(html[at:end])
             linked += (end - at) * bool(in_link)
 
-    while m := _TOKEN.search(html, at):
+    # Without another ">" no tag can end, and looking for one would read the rest again for every "<"
+    last_end = html.rfind(">")
+    while at <= last_end and (m := _TOKEN.search(html, at)):
         text_to(m.start())
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -166,7 +168,8 @@ def page_blocks(html: str) -> list[Block]:
             weights.append(max(0, weight) if tag in ("html", "body") else weight)
             lengths.append(0)
             stack.append((tag, len(tags) - 1))
-    text_to(len(html))
+    comment = html.find("<!--", at)
+    text_to(len(html) if comment < 0 else comment)
     close()
     around = _without_wrappers(tags, parents, weights, lengths)
     for block in blocks:
@@ -178,28 +181,33 @@ def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bo
     """Which nodes are on the source's side of a minimum cut.
 
     A node with score s > 0 is tied to the source with capacity s, one with s < 0 to the sink with
-    -s. Edges (a, b, capacity) count in both directions. Flow is sent along shortest paths.
+    -s. Edges (a, b, capacity) count in both directions. Flow is sent along shortest paths. Nodes that
+    can't reach the sink never will again, so each is searched in vain once.
     """
     room: list[dict[int, int]] = [{} for _ in scores]
     for a, b, capacity in edges:
         room[a][b] = room[a].get(b, 0) + capacity
         room[b][a] = room[b].get(a, 0) + capacity
-    spare = list(scores)
+    spare, closed = list(scores), [False] * len(scores)
     sources = deque(i for i, s in enumerate(scores) if s > 0)
     while sources:
         start = sources[0]
+        if closed[start]:
+            sources.popleft()
+            continue
         came, queue, end = {start: start}, deque([start]), None
         while queue and end is None:
             node = queue.popleft()
             for other, capacity in room[node].items():
-                if capacity > 0 and other not in came:
+                if capacity > 0 and other not in came and not closed[other]:
                     came[other] = node
                     if spare[other] < 0:
                         end = other
                         break
                     queue.append(other)
         if end is None:
-            sources.popleft()
+            for node in came:
+                closed[node] = True
             continue
         path = [end]
         while path[-1] != start:
