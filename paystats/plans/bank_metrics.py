@@ -20,6 +20,7 @@ from paystats.functions.months import filename_token, month_from_token
 from paystats.functions.text import clean_key, file_name, squash_spaces
 from paystats.operators.series import with_row_growth
 from paystats.operators.share import with_share_and_rank
+from paystats.operators.stored import stored_once
 from paystats.plans.flat import (BANK_MEASURES, bank_cells, bank_layouts, bank_market_share,
                                  bank_table, monthly_table)
 from paystats.plans.star import star_bank_extract
@@ -280,7 +281,8 @@ def bank_type_split_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def top_n_share_job(spark: SparkSession, landing_dir: str, n: int = 10) -> DataFrame:
-    return top_n_share(bank_market_share(bank_table(Landing(spark, landing_dir))), n)
+    bank = stored_once(bank_table(Landing(spark, landing_dir)), "bank_table")
+    return top_n_share(bank_market_share(bank), n)
 
 
 def market_share_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -304,7 +306,7 @@ def bank_presence_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def bank_churn_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bank_churn(bank_table(Landing(spark, landing_dir)))
+    return bank_churn(stored_once(bank_table(Landing(spark, landing_dir)), "bank_table"))
 
 
 def fy_bank_summary_job(spark: SparkSession, landing_dir: str) -> DataFrame:

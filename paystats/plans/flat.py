@@ -19,6 +19,7 @@ from paystats.operators.joins import join_summary
 from paystats.operators.grid import choose_sheet, rows_below_header, sheet_headers
 from paystats.operators.series import with_row_growth
 from paystats.operators.share import with_share_and_rank
+from paystats.operators.stored import stored_once
 from paystats.sources.landing import Landing, bank_file, monthly_file
 
 MONTHLY_COLUMNS = ["id", "month", "month_name", "quarter", "year", "fy", "fy_num", "fy_month",
@@ -91,7 +92,7 @@ def monthly_rows(landing: Landing, per_file_vote: bool = False) -> DataFrame:
 
     The month format is voted once over all files together (the default), or per file.
     """
-    cands = monthly_candidates(landing)
+    cands = stored_once(monthly_candidates(landing), "monthly_candidates")
     if per_file_vote:
         votes = (cands.select("path", month_parts(F.col("month_text")).alias("_p"))
                  .groupBy("path").agg(F.count(F.lit(1)).alias("_n"), *[
@@ -120,10 +121,13 @@ def with_fiscal(df: DataFrame, month: str = "month") -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def monthly_table(landing: Landing) -> DataFrame:
+def monthly_table(landing: Landing, rows: DataFrame | None = None) -> DataFrame:
     """One row per month: the first parsed row by (path, row_idx), with fiscal fields and an id
-    numbering months from 1. The id window sees one row per month, a bounded set."""
-    first = first_per_key(monthly_rows(landing), ["month"], ["path", "row_idx"],
+    numbering months from 1. The id window sees one row per month, a bounded set.
+
+    ``rows`` are the workbooks' ``monthly_rows``, if these are known already.
+    """
+    first = first_per_key(monthly_rows(landing) if rows is None else rows, ["month"], ["path", "row_idx"],
                           ["banks_live", "volume_mn", "value_cr"])
     numbered = with_fiscal(first).withColumn(
         "id", F.row_number().over(Window.partitionBy().orderBy("month")).cast("long"))
@@ -137,28 +141,31 @@ def bank_layouts(landing: Landing) -> DataFrame:
     """Per member-bank workbook: chosen sheet, header row and mapping, and the file-name month.
 
     Columns: ``path, sheet_idx, header_row_idx, header, mapped, token, report_month,
-    token_status`` where ``token_status`` is ``ok``, ``not_a_month`` or ``no_token``.
+    token_status`` where ``token_status`` is ``ok``, ``not_a_month`` or ``no_token``. The few rows are
+    stored, as every row of the workbooks is joined to them.
     """
     rows = landing.sheet_rows().where(bank_file(F.col("path")))
     test = has_all(joined_lower(F.col("cells")), ["bank", "volume"])
     chosen = choose_sheet(sheet_headers(rows, test), BANK_SHEET_WORDS, 0)
     token = filename_token(file_name(F.col("path")))
-    return (chosen
-            .withColumn("mapped", F.when(F.col("header").isNotNull(),
-                                         map_header(F.col("header"), MEMBER_BANK_RULES)))
-            .withColumn("token", token)
-            .withColumn("report_month", month_from_token(F.col("token")))
-            .withColumn("token_status", F.when(F.col("token").isNull(), "no_token")
-                        .when(F.col("report_month").isNull(), "not_a_month").otherwise("ok")))
+    layouts = (chosen
+               .withColumn("mapped", F.when(F.col("header").isNotNull(),
+                                            map_header(F.col("header"), MEMBER_BANK_RULES)))
+               .withColumn("token", token)
+               .withColumn("report_month", month_from_token(F.col("token")))
+               .withColumn("token_status", F.when(F.col("token").isNull(), "no_token")
+                           .when(F.col("report_month").isNull(), "not_a_month").otherwise("ok")))
+    return stored_once(layouts, "bank_layouts")
 
 
-def bank_cells(landing: Landing) -> DataFrame:
+def bank_cells(landing: Landing, layouts: DataFrame | None = None) -> DataFrame:
     """Rows below the chosen header of accepted bank files with a bank name of 3+ characters.
 
     Columns: ``path, sheet_idx, row_idx, cells, mapped, report_month, bank_name``.
     """
     rows = landing.sheet_rows().where(bank_file(F.col("path")))
-    layouts = (bank_layouts(landing).where(F.col("token_status") != "not_a_month")
+    layouts = bank_layouts(landing) if layouts is None else layouts
+    layouts = (layouts.where(F.col("token_status") != "not_a_month")
                .select("path", "sheet_idx", "header_row_idx", F.col("mapped").alias("header"),
                        "report_month"))
     data = rows_below_header(rows, layouts)
@@ -168,31 +175,37 @@ def bank_cells(landing: Landing) -> DataFrame:
             .where(F.length("bank_name") > 2))
 
 
-def bank_rows(landing: Landing) -> DataFrame:
+def bank_rows(landing: Landing, layouts: DataFrame | None = None) -> DataFrame:
     """Parsed member-bank rows before de-duplication: ``path, row_idx`` plus the bank columns."""
-    cells = bank_cells(landing)
+    cells = bank_cells(landing, layouts)
     measures = [parse_number(pick(F.col("cells"), F.col("mapped"), m), PERCENT).alias(m)
                 for m in BANK_MEASURES]
     return cells.select("path", "row_idx", "report_month", "bank_name", *measures)
 
 
-def bank_table(landing: Landing) -> DataFrame:
-    """One row per (report_month, bank_name), NULL months equal: the first by (path, row_idx)."""
-    first = first_per_key(bank_rows(landing), ["report_month", "bank_name"], ["path", "row_idx"],
+def bank_table(landing: Landing, rows: DataFrame | None = None) -> DataFrame:
+    """One row per (report_month, bank_name), NULL months equal: the first by (path, row_idx).
+
+    ``rows`` are the workbooks' ``bank_rows``, if these are known already.
+    """
+    first = first_per_key(bank_rows(landing) if rows is None else rows, ["report_month", "bank_name"], ["path", "row_idx"],
                           BANK_MEASURES)
     return first.select(*BANK_COLUMNS)
 
 
-def load_rejects(landing: Landing) -> DataFrame:
-    """Landed monthly and bank files that add no row to the flat load, with the reason."""
+def load_rejects(landing: Landing, contributing: DataFrame | None = None) -> DataFrame:
+    """Landed monthly and bank files that add no row to the flat load, with the reason.
+
+    ``contributing`` names the paths that add rows, if they are known already.
+    """
     files = landing.report_files().where(monthly_file(F.col("path")) | bank_file(F.col("path")))
     has_grid = landing.sheet_rows().where(
         monthly_file(F.col("path")) | bank_file(F.col("path"))).select("path").distinct()
-    layouts = bank_layouts(landing).select("path", "token_status",
-                                           F.col("header_row_idx").isNotNull().alias("has_header"))
-    contributing = (monthly_rows(landing).select("path")
-                    .unionByName(bank_rows(landing).select("path")).distinct()
-                    .withColumn("contributes", F.lit(True)))
+    found = bank_layouts(landing)
+    if contributing is None:
+        contributing = monthly_rows(landing).select("path").unionByName(bank_rows(landing, found).select("path"))
+    layouts = found.select("path", "token_status", F.col("header_row_idx").isNotNull().alias("has_header"))
+    contributing = contributing.distinct().withColumn("contributes", F.lit(True))
     j = (files.join(has_grid.withColumn("has_grid", F.lit(True)), "path", "left")
          .join(layouts, "path", "left").join(contributing, "path", "left"))
     is_bank = bank_file(F.col("path"))
@@ -269,4 +282,4 @@ def growth_momentum_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def bank_market_share_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bank_market_share(bank_table(Landing(spark, landing_dir)))
+    return bank_market_share(stored_once(bank_table(Landing(spark, landing_dir)), "bank_table"))

@@ -19,6 +19,7 @@ from paystats.operators.dedupe import first_per_key
 from paystats.operators.export import export_csv
 from paystats.operators.joins import join_summary
 from paystats.operators.loads import TableStore, null_safe_keys, staged
+from paystats.operators.stored import stored_once
 from paystats.plans import flat, star
 from paystats.session import work_dir
 from paystats.sources.landing import Landing, bank_file
@@ -71,14 +72,17 @@ def flat_load(landing: Landing, store_dir: str) -> DataFrame:
     """Create the flat tables, insert unseen months and bank keys, record skipped files, register
     the views and return the validation row over the stored tables."""
     spark = landing.spark
-    monthly = staged(flat.monthly_table(landing), store_dir, "monthly")
+    monthly_rows = staged(flat.monthly_rows(landing), store_dir, "monthly_rows")
+    monthly = flat.monthly_table(landing, monthly_rows)
     if monthly.isEmpty():
         raise NoMonthlyRows("no usable monthly row in the yearly workbooks")
     store = TableStore(spark, store_dir, FLAT_SCHEMAS)
     store.create_missing()
     store.insert_if_absent("upi_monthly", monthly.drop("id"), ["month"], "id")
-    store.insert_if_absent("upi_bank_performance", flat.bank_table(landing), BANK_KEYS)
-    store.insert_if_absent("load_rejects", flat.load_rejects(landing), ["path", "reason"])
+    bank_rows = staged(flat.bank_rows(landing), store_dir, "bank_rows")
+    store.insert_if_absent("upi_bank_performance", flat.bank_table(landing, bank_rows), BANK_KEYS)
+    contributing = monthly_rows.select("path").unionByName(bank_rows.select("path"))
+    store.insert_if_absent("load_rejects", flat.load_rejects(landing, contributing), ["path", "reason"])
     register_flat_views(store)
     return flat_validation(store.read("upi_monthly"), store.read("upi_bank_performance"))
 

@@ -27,6 +27,7 @@ from paystats.operators.grid import choose_sheet, rows_below_header, sheet_heade
 from paystats.functions.ratios import pct_share, ticket_inr
 from paystats.operators.loads import TableStore, staged
 from paystats.operators.series import with_row_growth
+from paystats.operators.stored import stored_once
 from paystats.plans.flat import with_fiscal
 from paystats.sources.landing import Landing, star_file
 
@@ -85,7 +86,7 @@ def star_monthly_extract(landing: Landing) -> DataFrame:
     test = (has_any(joined_lower(cells), ["month", "volume", "transaction", "value"])
             & (mapped_count(map_header(cells, PRODUCT_MONTHLY_RULES)) >= 2))
     chosen = choose_sheet(sheet_headers(rows, test), MONTHLY_SHEET_WORDS, None)
-    headers = chosen.withColumn("header", map_header(F.col("header"), PRODUCT_MONTHLY_RULES))
+    headers = stored_once(chosen.withColumn("header", map_header(F.col("header"), PRODUCT_MONTHLY_RULES)), "product_headers")
     data = rows_below_header(rows, headers)
     parsed = data.select(
         "path", "sheet_idx", "row_idx", _report_month(_cell("month")).alias("month"),
@@ -108,7 +109,7 @@ def star_bank_lines(landing: Landing) -> DataFrame:
     low = joined_lower(F.col("cells"))
     test = low.contains("bank") & has_any(low, ["remitter", "beneficiary"])
     chosen = choose_sheet(sheet_headers(rows, test), BANK_SHEET_WORDS, None)
-    headers = chosen.withColumn("header", map_header(F.col("header"), PRODUCT_BANK_RULES))
+    headers = stored_once(chosen.withColumn("header", map_header(F.col("header"), PRODUCT_BANK_RULES)), "product_headers")
     data = rows_below_header(rows, headers).dropDuplicates(["path", "sheet_idx", "row_idx", "cells"])
     return data.select("path", "sheet_idx", "row_idx", "cells", "header",
                        first_matching_month(_cell("month"), ["MMM-yy"], century=2000).alias("month"),
