@@ -7,6 +7,7 @@ over the same input inserts nothing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from functools import reduce
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
+from paystats.functions.numbers import exact_sum
 from paystats.operators.dedupe import first_per_key
 from paystats.operators.export import export_csv
 from paystats.operators.joins import join_summary
@@ -23,6 +25,9 @@ from paystats.operators.stored import stored_once
 from paystats.plans import flat, star
 from paystats.session import work_dir
 from paystats.sources.landing import Landing, bank_file
+from paystats.sources.workbook import landed_workbooks
+
+logger = logging.getLogger(__name__)
 
 _BANK_FIELDS = [StructField("report_month", DateType()), StructField("bank_name", StringType())] + [
     StructField(m, DoubleType()) for m in flat.BANK_MEASURES]
@@ -100,6 +105,28 @@ def csv_export(landing: Landing, store_dir: str, out_dir: str) -> DataFrame:
     ], out_dir).drop("error")
 
 
+def month_report(monthly: DataFrame, bank: DataFrame) -> DataFrame:
+    """One row per month of either flat table: the national figures, and the number of member banks
+    and their summed volume. Bank rows without a month form a row of their own."""
+    members = bank.groupBy(F.col("report_month").alias("month")).agg(
+        F.count("*").alias("member_banks"), exact_sum(F.col("volume_mn")).alias("member_vol_mn"))
+    national = monthly.select("month", "banks_live", "volume_mn", "value_cr")
+    return national.join(members, "month", "full").select(
+        "month", "banks_live", "volume_mn", "value_cr", F.coalesce("member_banks", F.lit(0)).cast("long").alias("member_banks"), "member_vol_mn")
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, store_dir: str, out_dir: str) -> DataFrame:
+    """Load a folder of real workbooks into the flat tables below ``store_dir``, export them as CSV
+    below ``out_dir`` and report what each month now holds (see ``month_report``).
+
+    Files that can't be read, or give no row, are listed in the stored table ``load_rejects``.
+    """
+    outcome = csv_export(landed_workbooks(spark, folder), store_dir, out_dir)
+    logger.info("exported: %s", {r.object: r.status for r in outcome.collect()})
+    store = TableStore(spark, store_dir, FLAT_SCHEMAS)
+    return month_report(store.read("upi_monthly"), store.read("upi_bank_performance"))
+
+
 # ------------------------------------------------------------------------------ star load
 
 

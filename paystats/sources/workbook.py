@@ -2,7 +2,7 @@
 
 Spark has no spreadsheet source, so workbook bytes come in through the ``binaryFile`` source and
 ``mapInPandas`` opens each one with ``zipfile`` and the standard XML parser: shared and inline
-strings, numbers, booleans, sparse and empty cells, and date cells (passed on as ISO text). A
+strings, numbers, booleans, sparse and empty cells, and dates, which count as the text they show. A
 file that cannot be read gives one row with its ``error`` and NULL grid fields, so one bad file
 never stops the scan. A workbook is bounded by the format's own limits, so one file per task
 row is safe; the scan's parallelism comes from the number of files.
@@ -16,14 +16,18 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystats.functions.months import MONTH_NAMES
+from paystats.operators.stored import stored_once
 from paystats.session import ship_package
+from paystats.sources.landing import Landing
 
 GRID_SCHEMA = "path string, sheet_idx int, sheet string, row_idx bigint, cells array<string>, error string"
 
@@ -33,8 +37,8 @@ CHUNK_ROWS = 10_000
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-# Built-in number formats that show dates.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+# Built-in number formats that show dates, by their ids.
+_DATE_FORMATS = {14: "m/d/yyyy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 22: "m/d/yyyy h:mm"}
 _EXCEL_EPOCH = _dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
@@ -52,30 +56,33 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format is a date."""
+def _date_styles(z: zipfile.ZipFile) -> dict[int, str]:
+    """The number format of every cell style that shows a date, by the style's index."""
     if "xl/styles.xml" not in z.namelist():
-        return set()
+        return {}
     root = ElementTree.fromstring(z.read("xl/styles.xml"))
-    custom = {}
-    fmts = root.find(f"{_MAIN}numFmts")
-    if fmts is not None:
-        for f in fmts:
-            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "").lower())
-            custom[int(f.get("numFmtId"))] = any(ch in code for ch in "dy")
-    xfs = root.find(f"{_MAIN}cellXfs")
-    out = set()
-    if xfs is not None:
-        for i, xf in enumerate(xfs):
-            fid = int(xf.get("numFmtId", "0"))
-            if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
-                out.add(i)
-    return out
-
-
-def _serial_to_iso(v: str) -> str:
-    moment = _EXCEL_EPOCH + _dt.timedelta(days=float(v))
-    return moment.date().isoformat() if moment.time() == _dt.time(0) else moment.isoformat(sep=" ")
+    codes = dict(_DATE_FORMATS)
+    for f in root.iterfind(f"{_MAIN}numFmts/{_MAIN}numFmt"):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\\\', "", f.get("formatCode", "").lower()).split(";")[0]
+        codes[int(f.get("numFmtId"))] = code if re.search("[dy]", code) else ""
+    styles = root.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")
+    return {i: code for i, xf in enumerate(styles) if (code := codes.get(int(xf.get("numFmtId", "0"))))}
+
+
+def shown_date(serial: str, code: str) -> str:
+    """A date cell as the workbook shows it, such as ``Apr-23`` for ``mmm-yy``; ISO text if it shows a time."""
+    moment = _EXCEL_EPOCH + _dt.timedelta(days=float(serial))
+    if re.search("[hs]", code):
+        return moment.isoformat(sep=" ")
+    month = MONTH_NAMES[moment.month - 1].title()
+    parts = {"yyyy": f"{moment.year:04}", "yy": f"{moment.year % 100:02}", "mmmm": month, "mmm": month[:3], "mm": f"{moment.month:02}",
+             "m": str(moment.month), "dd": f"{moment.day:02}", "d": str(moment.day)}
+    return re.sub("yyyy|yy|mmmm|mmm|mm|m|dd|d", lambda part: parts[part[0]], code)
+
+
+def shown_number(value: str) -> str:
+    """A stored number in plain decimals: ``8.9999999999999997E-2`` is 0.09."""
+    return format(Decimal(repr(float(value))).normalize(), "f")
 
 
 def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
@@ -94,10 +101,12 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
             target = rels[sheet.get(f"{_REL}id")]
             member = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
                 posixpath.join("xl", target))
+            row_idx = -1
             with z.open(member) as fh:
                 for _, row in ElementTree.iterparse(fh):
                     if row.tag != f"{_MAIN}row":
                         continue
+                    row_idx = int(row.get("r")) - 1 if row.get("r") else row_idx + 1
                     cells: list[str | None] = []
                     for c in row.iter(f"{_MAIN}c"):
                         col = column_index(c.get("r")) if c.get("r") else len(cells)
@@ -113,12 +122,13 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
                             value = shared[int(v.text)]
                         elif kind == "b":
                             value = "TRUE" if v.text == "1" else "FALSE"
-                        elif kind == "n" and int(c.get("s", "0")) in dates:
-                            value = _serial_to_iso(v.text)
+                        elif kind == "n":
+                            code = dates.get(int(c.get("s", "0")))
+                            value = shown_date(v.text, code) if code else shown_number(v.text)
                         else:
                             value = v.text
                         cells[col] = value
-                    yield (path, sheet_idx, sheet.get("name"), int(row.get("r")) - 1, cells, None)
+                    yield (path, sheet_idx, sheet.get("name"), row_idx, cells, None)
                     row.clear()
 
 
@@ -138,21 +148,43 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(chunk, columns=["path", "sheet_idx", "sheet", "row_idx", "cells", "error"])
 
 
+def _relative(path: Column, folder: str) -> Column:
+    """A scanned path without its scheme and the folder it was found in."""
+    prefix = re.escape(re.sub("^file:/*", "/", folder).rstrip("/") + "/")
+    return F.regexp_replace(F.regexp_replace(path, "^file:/*", "/"), "^" + prefix, "")
+
+
 def workbook_scan(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
     """Grid rows of every ``.xlsx`` file below ``folder``, with an ``error`` column.
 
     ``relative_to`` strips that prefix from paths, so they match a manifest of relative paths.
     """
     ship_package(spark)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    files = _workbook_files(spark, folder).select("path", "content")
     if relative_to is not None:
-        prefix = relative_to.rstrip("/") + "/"
-        files = files.withColumn("path", F.regexp_replace(
-            F.regexp_replace("path", "^file:", ""), "^" + re.escape(prefix), ""))
+        files = files.withColumn("path", _relative(F.col("path"), relative_to))
     return files.mapInPandas(_decode_batches, GRID_SCHEMA)
 
 
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+            .option("recursiveFileLookup", "true").load(folder))
+
+
+def landed_workbooks(spark: SparkSession, folder: str) -> Landing:
+    """A folder of real workbooks as a landing: their rows, and a manifest with each file's error.
+
+    Paths are relative to ``folder``. A file that can't be read to its end gives no rows at all. The
+    files are decoded once, when this is called.
+    """
+    scan = stored_once(workbook_scan(spark, folder, relative_to=folder), "workbook_rows")
+    errors = scan_errors(scan).groupBy("path").agg(F.min("error").alias("decode_error"))
+    found = _workbook_files(spark, folder).select(
+        _relative(F.col("path"), folder).alias("path"), F.col("modificationTime").alias("modified_at"), F.col("length").alias("length_bytes"))
+    files = stored_once(found.join(errors, "path", "left"), "workbook_files")
+    return Landing.of(spark, report_files=files, sheet_rows=grid_rows(scan).join(errors, "path", "left_anti"))
+
+
 def grid_rows(scan: DataFrame) -> DataFrame:
     """The decoded rows of readable files, in the landing's ``sheet_rows`` shape."""
     return scan.where("error IS NULL").drop("error")
