@@ -12,10 +12,12 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paystats.operators.numbering import numbered
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -66,14 +68,13 @@ class TableStore:
         """Append the batch rows whose key is not stored yet; returns how many were inserted.
 
         The batch must hold one row per key. With ``id_col``, new rows are numbered after the
-        stored maximum in ascending key order (a window over the new dimension members only).
+        stored maximum in ascending key order.
         """
         stored = self.read(name)
         fresh = batch.join(stored.select(*keys), null_safe_keys(batch, stored, keys), "left_anti")
         if id_col is not None:
             top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-            order = Window.partitionBy().orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-            fresh = fresh.withColumn(id_col, (top + F.row_number().over(order)).cast("long"))
+            fresh = numbered(fresh, [F.col(k).asc_nulls_first() for k in keys], id_col, after=top)
         fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields])
         obs = Observation(f"insert_{name}")
         fresh.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(name))

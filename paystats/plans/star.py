@@ -26,15 +26,20 @@ from paystats.operators.dedupe import first_per_key
 from paystats.operators.grid import choose_sheet, rows_below_header, sheet_headers
 from paystats.functions.ratios import pct_share, ticket_inr
 from paystats.operators.loads import TableStore, staged
+from paystats.operators.numbering import numbered
 from paystats.operators.series import with_row_growth
 from paystats.operators.stored import stored_once
 from paystats.plans.flat import with_fiscal
+from paystats.session import work_dir
 from paystats.sources.landing import Landing, star_file
 
 STAR_MONTHLY_COLUMNS = ["month", "banks_live", "volume_mn", "value_cr",
                         "p2p_vol_mn", "p2p_val_cr", "p2m_vol_mn", "p2m_val_cr"]
 STAR_BANK_VALUES = ["remitter_vol_mn", "remitter_val_cr", "beneficiary_vol_mn", "ben_val_cr"]
 
+# Summaries of bank names have 2 ** 14 registers, which gives a standard error of 0.8 %.
+SKETCH_BITS = 14
+
 MONTHLY_SHEET_WORDS = ["month", "statistics"]
 BANK_SHEET_WORDS = ["bank", "performance", "remitter", "beneficiary"]
 
@@ -78,9 +83,9 @@ def _report_month(text):
     return first_matching_month(text, REPORT_FORMATS, century=2000)
 
 
-def star_monthly_extract(landing: Landing) -> DataFrame:
-    """National monthly figures with optional P2P/P2M splits, one row per month (first by
-    path, sheet_idx, row_idx)."""
+def star_monthly_rows(landing: Landing) -> DataFrame:
+    """National monthly figures of every product workbook, with optional P2P/P2M splits and where
+    they stand: ``path, sheet_idx, row_idx``."""
     rows = landing.sheet_rows().where(star_file(F.col("path")))
     cells = F.col("cells")
     test = (has_any(joined_lower(cells), ["month", "volume", "transaction", "value"])
@@ -92,7 +97,13 @@ def star_monthly_extract(landing: Landing) -> DataFrame:
         "path", "sheet_idx", "row_idx", _report_month(_cell("month")).alias("month"),
         truncate_int(parse_number(_cell("banks_live"), PLAIN)).alias("banks_live"),
         *[parse_number(_cell(c), PLAIN).alias(c) for c in STAR_MONTHLY_COLUMNS[2:]])
-    first = first_per_key(parsed.where(F.col("month").isNotNull()), ["month"],
+    return parsed.where(F.col("month").isNotNull())
+
+
+def star_monthly_extract(landing: Landing) -> DataFrame:
+    """National monthly figures of the product workbooks, one row per month (first by path,
+    sheet_idx, row_idx)."""
+    first = first_per_key(star_monthly_rows(landing), ["month"],
                           ["path", "sheet_idx", "row_idx"], STAR_MONTHLY_COLUMNS[1:])
     return first.select(*STAR_MONTHLY_COLUMNS)
 
@@ -154,9 +165,8 @@ def dim_date(star_monthly: DataFrame) -> DataFrame:
 def dim_bank(star_bank: DataFrame) -> DataFrame:
     """One row per distinct (case-sensitive) bank name, numbered in binary name order."""
     names = star_bank.select("bank_name").where(F.col("bank_name").isNotNull()).distinct()
-    return names.select(
-        F.row_number().over(Window.partitionBy().orderBy("bank_name")).cast("long").alias("bank_id"),
-        "bank_name", classify_bank(F.col("bank_name")).alias("bank_type"),
+    return numbered(names, [F.col("bank_name")], "bank_id").select(
+        "bank_id", "bank_name", classify_bank(F.col("bank_name")).alias("bank_type"),
         F.lit(True).alias("is_active"))
 
 
@@ -468,5 +478,26 @@ def approx_banks_per_month(star_bank: DataFrame, rsd: float = 0.01) -> DataFrame
             .agg(F.approx_count_distinct("bank_name", rsd).cast("double").alias("banks_approx")))
 
 
+def store_bank_sketches(star_bank: DataFrame, store_dir: str) -> DataFrame:
+    """Store a mergeable summary of the bank names of each file and month: ``path, month, sketch``."""
+    sketches = star_bank.groupBy("path", "month").agg(F.hll_sketch_agg("bank_name", F.lit(SKETCH_BITS)).alias("sketch"))
+    return staged(sketches, store_dir, "bank_sketches")
+
+
+def approx_active_banks(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Estimated distinct banks of the ``months`` up to each month, from stored summaries alone.
+
+    Only months that a summary has get a row. The standard error is under one percent.
+    """
+    merged = sketches.groupBy("month").agg(F.hll_union_agg("sketch").alias("sketch"))
+    periods = F.explode(F.sequence("month", F.add_months("month", months - 1), F.expr("interval 1 month")))
+    reached = merged.select("sketch", periods.alias("month")).join(merged.select("month"), "month", "left_semi")
+    return reached.groupBy("month").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("banks_approx"))
+
+
+def approx_active_banks_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return approx_active_banks(store_bank_sketches(star_bank_extract(Landing(spark, landing_dir)), work_dir(spark, "active_banks")))
+
+
 def approx_banks_per_month_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return approx_banks_per_month(star_bank_extract(Landing(spark, landing_dir)))
