@@ -32,7 +32,7 @@ from paystats.llm.tables import prepare_workers, read_table, release_memory, siz
 
 BLOCK_KEYS, MINIMA = 32, 3
 # A part of a group holds about this many sets and shingles at most (or one set and its hub).
-PART_SETS, PART_SHINGLES = 256, 400_000
+PART_SETS, PART_SHINGLES = 512, 400_000
 _RANDOM = np.random.default_rng(7)
 _SCALE = _RANDOM.integers(1, 1 << 32, BLOCK_KEYS * MINIMA, dtype=np.uint32) | np.uint32(1)
 _SHIFT = _RANDOM.integers(0, 1 << 32, BLOCK_KEYS * MINIMA, dtype=np.uint32)
