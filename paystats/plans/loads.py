@@ -21,7 +21,6 @@ from paystats.operators.dedupe import first_per_key
 from paystats.operators.export import export_csv
 from paystats.operators.joins import join_summary
 from paystats.operators.loads import TableStore, null_safe_keys, staged
-from paystats.operators.stored import stored_once
 from paystats.plans import flat, star
 from paystats.session import work_dir
 from paystats.sources.landing import Landing, bank_file
@@ -210,7 +209,8 @@ _COMMIT = StructField("commit_id", StringType())
 BANK_STORE = {
     "bank_rows": StructType(list(INCREMENTAL_SCHEMA) + [_COMMIT]),
     "bank_files": StructType([StructField("path", StringType()), StructField("modified_at", TimestampType()),
-                              StructField("reason", StringType()), _COMMIT]),
+                              StructField("reason", StringType()), StructField("detail", StringType()),
+                              StructField("file_keys", LongType()), _COMMIT]),
     "bank_commits": StructType([_COMMIT]),
 }
 
@@ -221,9 +221,14 @@ def _committed(store: TableStore, name: str) -> DataFrame:
 
 
 def applied_bank_files(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Files that the incremental load has applied: ``path, modified_at, reason``. ``reason`` says
-    why a file was rejected and is NULL for a loaded one."""
-    return _committed(TableStore(spark, store_dir, BANK_STORE), "bank_files")
+    """Files that the incremental load has applied or rejected, with the reason for a rejection, the
+    rows each added, and how many of its keys were stored already."""
+    store = TableStore(spark, store_dir, BANK_STORE)
+    added = _committed(store, "bank_rows").groupBy(F.col("loaded_from").alias("path")).agg(F.count("*").alias("new_rows"))
+    rejected, new = F.col("reason").isNotNull(), F.coalesce("new_rows", F.lit(0))
+    return _committed(store, "bank_files").join(added, "path", "left").select(
+        "path", F.col("modified_at").alias("landed_at"), F.when(rejected, "rejected").otherwise("applied").alias("status"), "reason", "detail",
+        new.alias("new_rows"), (F.col("file_keys") - new).alias("known_rows"))
 
 
 def incremental_bank_load(landing: Landing, store_dir: str, max_files: int | None = None) -> DataFrame:
@@ -247,17 +252,38 @@ def incremental_bank_load(landing: Landing, store_dir: str, max_files: int | Non
         return _committed(store, "bank_rows")
     batch = Landing.of(spark, report_files=new, sheet_rows=join_summary(
         landing.sheet_rows(), new.select("path"), "path", "left_semi"))
-    rejected = flat.load_rejects(batch).select("path", "reason")
-    rows = first_per_key(landed_bank_rows(batch), BANK_KEYS, ["modified_at", "path", "row_idx"], flat.BANK_MEASURES)
+    per_file = staged(landed_bank_rows(batch), store_dir, "landed_rows")
+    keys = per_file.groupBy("path").agg(F.count("*").alias("file_keys"))
+    files = (new.select("path", "modified_at").join(flat.load_rejects(batch, per_file.select("path")), "path", "left")
+             .join(keys, "path", "left").withColumn("file_keys", F.coalesce("file_keys", F.lit(0))))
+    rows = first_per_key(per_file, BANK_KEYS, ["modified_at", "path", "row_idx"], flat.BANK_MEASURES)
     stored = _committed(store, "bank_rows").select(*BANK_KEYS)
     rows = rows.join(stored, null_safe_keys(rows, stored, BANK_KEYS), "left_anti").select(
         *flat.BANK_COLUMNS, F.col("path").alias("loaded_from"), F.col("modified_at").alias("landed_at"))
-    for name, part in (("bank_rows", rows), ("bank_files", new.select("path", "modified_at").join(rejected, "path", "left")),
+    for name, part in (("bank_rows", rows), ("bank_files", files),
                        ("bank_commits", spark.range(1))):
         part.withColumn("commit_id", F.lit(commit_id)).select(BANK_STORE[name].names).write.mode("append").parquet(store.path(name))
     return _committed(store, "bank_rows")
 
 
+BANK_HISTORY = StructType([*_BANK_FIELDS, StructField("path", StringType()), StructField("row_idx", LongType())])
+
+
+def append_bank_history(landing: Landing, store_dir: str) -> DataFrame:
+    """Append every member-bank row to the stored table ``bank_history``, repeated keys and copies
+    included, and return how many rows each file added: ``path, rows_added``.
+
+    Nothing is compared with stored rows. A file that is rejected or has no usable row adds none.
+    """
+    store = TableStore(landing.spark, store_dir, {"bank_history": BANK_HISTORY})
+    store.create_missing()
+    rows = staged(flat.bank_rows(landing).select(BANK_HISTORY.names), store_dir, "history_batch")
+    rows.write.mode("append").parquet(store.path("bank_history"))
+    files = landing.sheet_rows().where(bank_file(F.col("path"))).select("path").distinct()
+    added = rows.groupBy("path").agg(F.count("*").alias("rows_added"))
+    return files.join(added, "path", "left").select("path", F.coalesce("rows_added", F.lit(0)).alias("rows_added"))
+
+
 def ignored_restatements(landing: Landing, stored: DataFrame) -> DataFrame:
     """Keys whose stored volume is restated differently by other files of the load."""
     per_file = landed_bank_rows(landing).select("path", *BANK_KEYS, F.col("volume_mn").alias("later_vol"))
@@ -333,6 +359,16 @@ def incremental_bank_load_job(spark: SparkSession, landing_dir: str) -> DataFram
     return incremental_bank_load(Landing(spark, landing_dir), work_dir(spark, "bank_incremental"))
 
 
+def applied_bank_files_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store_dir = work_dir(spark, "bank_incremental")
+    incremental_bank_load(Landing(spark, landing_dir), store_dir)
+    return applied_bank_files(spark, store_dir)
+
+
+def append_bank_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return append_bank_history(Landing(spark, landing_dir), work_dir(spark, "bank_history"))
+
+
 def ignored_restatements_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     stored = incremental_bank_load(landing, work_dir(spark, "bank_incremental"))

@@ -63,7 +63,7 @@ def _date_styles(z: zipfile.ZipFile) -> dict[int, str]:
     root = ElementTree.fromstring(z.read("xl/styles.xml"))
     codes = dict(_DATE_FORMATS)
     for f in root.iterfind(f"{_MAIN}numFmts/{_MAIN}numFmt"):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\\\', "", f.get("formatCode", "").lower()).split(";")[0]
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\', "", f.get("formatCode", "").lower()).split(";")[0]
         codes[int(f.get("numFmtId"))] = code if re.search("[dy]", code) else ""
     styles = root.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")
     return {i: code for i, xf in enumerate(styles) if (code := codes.get(int(xf.get("numFmtId", "0"))))}

@@ -139,8 +139,22 @@ def test_files_that_land_later_are_loaded_once(spark, scratch):
     spark.createDataFrame(stray.collect(), stray.schema).write.mode("append").parquet(os.path.join(store, "bank_rows"))
     for _ in range(2):
         assert {r.loaded_from for r in loads.incremental_bank_load(second, store).collect()} == set(BANK_FILES[:2])
-    applied = {r.path: r.reason for r in loads.applied_bank_files(spark, store).collect()}
-    assert applied == {BANK_FILES[0]: None, BANK_FILES[1]: None, bad: "bad_month_token"}
+    applied = {r.path: (r.status, r.reason, r.new_rows, r.known_rows) for r in loads.applied_bank_files(spark, store).collect()}
+    assert applied == {BANK_FILES[0]: ("applied", None, 1, 0), BANK_FILES[1]: ("applied", None, 1, 0), bad: ("rejected", "bad_month_token", 0, 0)}
+
+
+def test_applied_files_say_what_was_stored_already(spark, scratch):
+    loads.incremental_bank_load(flat_landing(spark), scratch, max_files=2)
+    rows = loads.incremental_bank_load(flat_landing(spark), scratch).count()
+    applied = {r.path: (r.new_rows, r.known_rows) for r in loads.applied_bank_files(spark, scratch).collect()}
+    assert applied == dict(zip(BANK_FILES, [(1, 0), (2, 0), (0, 1), (2, 0)])) and sum(n for n, _ in applied.values()) == rows
+
+
+def test_history_keeps_every_row(spark, scratch):
+    for times in (1, 2):
+        added = {r.path: r.rows_added for r in loads.append_bank_history(flat_landing(spark), scratch).collect()}
+        assert added == dict(zip(BANK_FILES, [1, 2, 1, 2]))
+        assert spark.read.parquet(os.path.join(scratch, "bank_history")).count() == 6 * times
 
 
 def test_sums_lose_no_value(spark):
