@@ -37,8 +37,9 @@ CHUNK_ROWS = 10_000
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-# Built-in number formats that show dates, by their ids.
-_DATE_FORMATS = {14: "m/d/yyyy", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 22: "m/d/yyyy h:mm"}
+# Built-in number formats that show dates, by their ids. The short date (14) looks different in every
+# country, so it counts as ISO text.
+_DATE_FORMATS = {14: "yyyy-mm-dd", 15: "d-mmm-yy", 16: "d-mmm", 17: "mmm-yy", 22: "m/d/yyyy h:mm"}
 _EXCEL_EPOCH = _dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
