@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paystats.llm.shingles import SLICE_BYTES, WHITE_SPACE, Shingler
@@ -38,6 +39,15 @@ _BY_STATE = [f"s{state}" for state in range(STATES)]
 _HAS_ID, _LEARN, _HELD_OUT = 1, 2, 4
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers as compressed bytes. They take far less space than Spark's own codecs leave them."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.astype("<u4").tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<i4")
+
+
 def _endings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A number below ``ENDINGS`` for the last three bytes of each word, in lower case."""
     low = np.where((data >= 65) & (data <= 90), data | 32, data)
@@ -60,7 +70,7 @@ def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ending[tokens] = endings
         learnt = np.bincount(tokens[np.repeat(flags & _LEARN > 0, lengths)], minlength=len(words))
         return pd.DataFrame({"chunk": [int(np.random.default_rng().integers(1 << 62))], "words": [words.view(np.int64)], "endings": [ending], "learnt": [learnt],
-                             "ids": [ids.tobytes()], "flags": [flags.tobytes()], "lengths": [lengths.tobytes()], "tokens": [tokens.astype("<u4").tobytes()]})
+                             "ids": [ids.tobytes()], "flags": [flags.tobytes()], "lengths": [lengths.tobytes()], "tokens": [_packed(tokens)]})
 
     def add(rows: pd.DataFrame, texts: list[bytes]) -> int:
         data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
@@ -188,7 +198,7 @@ def _expected_counts(model):
                 first = np.zeros(lengths.sum(), bool)
                 first[np.cumsum(lengths) - lengths] = True
                 chosen = np.repeat(learn, lengths)
-                counts.add(np.frombuffer(symbols, "<i4")[chosen], first[chosen])
+                counts.add(_unpacked(symbols)[chosen], first[chosen])
         yield counts.rows()
     return run
 
@@ -224,19 +234,16 @@ class Vocabulary:
 def _with_symbols(vocabulary):
     def run(chunk: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         known, row = vocabulary.value, chunk.iloc[0]
-        counted = counted.sort_values("word")
-        words, counts = counted["word"].to_numpy(), counted["n"].to_numpy()
-        place = np.argsort(row["words"], kind="stable")
-        per_word = np.empty(len(words), np.int64)
-        per_word[place] = counts
+        per_word = np.empty(len(row["words"]), np.int64)
+        per_word[np.argsort(row["words"])] = counted["n"].to_numpy()[np.argsort(counted["word"].to_numpy())]
         symbols, shares = known.symbols(row["words"], row["endings"], per_word)
-        tokens, lengths = np.frombuffer(row["tokens"], "<u4"), np.frombuffer(row["lengths"], np.int64)
+        tokens, lengths = _unpacked(row["tokens"]), np.frombuffer(row["lengths"], np.int64)
         first = np.cumsum(lengths) - lengths
 
         def total(values: np.ndarray) -> bytes:
             return np.add.reduceat(values[tokens], first).tobytes()
 
-        return pd.DataFrame({"ids": [row["ids"]], "flags": [row["flags"]], "lengths": [row["lengths"]], "symbols": [symbols[tokens].tobytes()],
+        return pd.DataFrame({"ids": [row["ids"]], "flags": [row["flags"]], "lengths": [row["lengths"]], "symbols": [_packed(symbols[tokens])],
                              "known": [total((per_word > 0).astype(np.int64))], "shares": [total(shares)],
                              "base": [total(np.log10((per_word + 1) / (known.tokens + known.words + 1)))]})
     return run
@@ -247,7 +254,7 @@ def _scores(model, tokens: int):
         for batch in batches:
             for row in batch.itertuples():
                 flags, lengths = np.frombuffer(row.flags, np.uint8), np.frombuffer(row.lengths, np.int64)
-                score = model.value.log_probability(np.frombuffer(row.symbols, "<i4"), lengths) / np.log(10)
+                score = model.value.log_probability(_unpacked(row.symbols), lengths) / np.log(10)
                 yield pd.DataFrame({
                     "doc_id": pd.Series(np.frombuffer(row.ids, np.int64), dtype="Int64").where(flags & _HAS_ID > 0), "held_out": flags & _HELD_OUT > 0,
                     "n_tokens": lengths, "n_known": np.frombuffer(row.known, np.int64), "train_tokens": tokens,
