@@ -24,11 +24,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paystats.llm.shingles import SLICE_BYTES, WHITE_SPACE, Shingler
-from paystats.llm.tables import prepare_workers, read_table, stored
+from paystats.llm.tables import prepare_workers, read_table, release_memory, stored
 
 STATES, ROUNDS = 8, 6
 OWN_SYMBOLS, ENDINGS = 1 << 18, 1 << 12
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 # Training reads the texts in runs of so many words, so many runs at a time.
 RUN_TOKENS, RUNS = 128, 4096
 # Every state's emissions start from so many words drawn from the whole corpus, so that none is impossible.
@@ -93,6 +93,8 @@ def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 held, size = [], 0
     if held:
         yield chunk()
+        held.clear()
+    release_memory()
 
 
 class HiddenMarkovModel:
@@ -200,6 +202,7 @@ def _expected_counts(model):
                 chosen = np.repeat(learn, lengths)
                 counts.add(_unpacked(symbols)[chosen], first[chosen])
         yield counts.rows()
+        release_memory()
     return run
 
 
@@ -239,6 +242,7 @@ def _with_symbols(vocabulary):
         symbols, shares = known.symbols(row["words"], row["endings"], per_word)
         tokens, lengths = _unpacked(row["tokens"]), np.frombuffer(row["lengths"], np.int64)
         first = np.cumsum(lengths) - lengths
+        release_memory()
 
         def total(values: np.ndarray) -> bytes:
             return np.add.reduceat(values[tokens], first).tobytes()
