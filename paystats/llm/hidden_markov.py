@@ -69,7 +69,7 @@ def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ending = np.zeros(len(words), np.int32)
         ending[tokens] = endings
         learnt = np.bincount(tokens[np.repeat(flags & _LEARN > 0, lengths)], minlength=len(words))
-        return pd.DataFrame({"chunk": [int(np.random.default_rng().integers(1 << 62))], "words": [words.view(np.int64)], "endings": [ending], "learnt": [learnt],
+        return pd.DataFrame({"words": [words.view(np.int64)], "endings": [ending], "learnt": [learnt],
                              "ids": [ids.tobytes()], "flags": [flags.tobytes()], "lengths": [lengths.tobytes()], "tokens": [_packed(tokens)]})
 
     def add(rows: pd.DataFrame, texts: list[bytes]) -> int:
@@ -238,7 +238,7 @@ def _with_symbols(vocabulary):
     def run(chunk: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         known, row = vocabulary.value, chunk.iloc[0]
         per_word = np.empty(len(row["words"]), np.int64)
-        per_word[np.argsort(row["words"])] = counted["n"].to_numpy()[np.argsort(counted["word"].to_numpy())]
+        per_word[counted["place"]] = counted["n"]
         symbols, shares = known.symbols(row["words"], row["endings"], per_word)
         tokens, lengths = _unpacked(row["tokens"]), np.frombuffer(row["lengths"], np.int64)
         first = np.cumsum(lengths) - lengths
@@ -282,7 +282,8 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     flags = F.when(F.col("doc_id").isNull(), 0).when(held_out, _HAS_ID + _HELD_OUT).otherwise(_HAS_ID + _LEARN)
     chunks = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), flags.alias("flags"), "text").mapInPandas(
-        _number_words, "chunk long, words array<long>, endings array<int>, learnt array<long>, ids binary, flags binary, lengths binary, tokens binary"), "numbered")
+        _number_words, "words array<long>, endings array<int>, learnt array<long>, ids binary, flags binary, lengths binary, tokens binary")
+        .withColumn("chunk", F.monotonically_increasing_id()), "numbered")
     asked = chunks.select("chunk", F.inline(F.arrays_zip("words", "endings", "learnt"))).withColumnRenamed("words", "word")
     counts = stored(asked.groupBy("word").agg(F.sum("learnt").alias("n"), F.min("endings").alias("ending")), "counts")
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
@@ -294,7 +295,8 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     shares = np.concatenate([frequent["n"], rare_tokens]) + 1.0
 
     vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent["word"].to_numpy(np.int64), rare_tokens, rare_words, tokens, words))
-    counted = asked.select(F.col("chunk").alias("asking"), "word").join(counts.select("word", "n"), "word")
+    counted = chunks.select(F.col("chunk").alias("asking"), F.posexplode("words").alias("place", "word")).join(
+        counts.select("word", "n"), "word").select("asking", "place", "n")
     texts = stored(chunks.select("chunk", "words", "endings", "ids", "flags", "lengths", "tokens").groupBy("chunk").cogroup(counted.groupBy("asking")).applyInPandas(
         _with_symbols(vocabulary), "ids binary, flags binary, lengths binary, symbols binary, known binary, shares binary, base binary"), "symbols")
     model = spark.sparkContext.broadcast(_train(texts, shares / shares.sum(), rounds))
