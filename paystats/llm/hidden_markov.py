@@ -4,7 +4,9 @@ Every word comes from one of a few hidden states, which follow each other as a M
 come to stand for languages, subjects and kinds of words, so a word is judged by what is around it.
 
 * Texts are kept as numbered words, in chunks of many documents (``CHUNK_TOKENS``). Each chunk asks for
-  the corpus counts of its distinct words once, so that counting never moves single words of a text.
+  the corpus counts of its distinct words once, so that counting never moves single words of a text. Words
+  are counted by ranges of their hashes: a chunk sends its words of a range as one row, and gets their
+  counts and symbols back in the same order.
 * Words that make up 1 / ``OWN_SYMBOLS`` of the training text or more have an emission of their own. There
   can't be more than ``OWN_SYMBOLS`` of them in a corpus of any size. The others share the emission of all
   rare words with the same ending, and divide it by their counts.
@@ -29,6 +31,8 @@ from paystats.llm.tables import prepare_workers, read_table, release_memory, sto
 STATES, ROUNDS = 8, 6
 OWN_SYMBOLS, ENDINGS = 1 << 18, 1 << 12
 CHUNK_TOKENS = 1_000_000
+# Hashes are cut into so many ranges that one holds about as many words as this number of chunks, or fewer.
+RANGE_CHUNKS = 8
 # Training reads the texts in runs of so many words, so many runs at a time.
 RUN_TOKENS, RUNS = 128, 4096
 # Every state's emissions start from so many words drawn from the whole corpus, so that none is impossible.
@@ -40,12 +44,14 @@ _HAS_ID, _LEARN, _HELD_OUT = 1, 2, 4
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Small numbers as compressed bytes. They take far less space than Spark's own codecs leave them."""
-    return zstandard.ZstdCompressor(level=1).compress(numbers.astype("<u4").tobytes())
+    """Integers as compressed bytes, the lowest byte of all first: high bytes are mostly zeros and take no space."""
+    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), "<i4")
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
 def _endings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -59,18 +65,25 @@ def _endings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
 
 
 def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Chunks of documents (doc_id, flags, text) with their distinct words and each text as places among these."""
+    """Chunks of documents (doc_id, flags, text) with their distinct words, by hash, and each text as word numbers.
+
+    The most frequent words of a chunk have the smallest numbers; ``order`` leads from these to the words.
+    """
     hasher = Shingler()
     held, size = [], 0
 
     def chunk() -> pd.DataFrame:
         ids, flags, lengths, hashes, endings = (np.concatenate(part) for part in zip(*held))
-        words, tokens = np.unique(hashes, return_inverse=True)
-        ending = np.zeros(len(words), np.int32)
-        ending[tokens] = endings
-        learnt = np.bincount(tokens[np.repeat(flags & _LEARN > 0, lengths)], minlength=len(words))
-        return pd.DataFrame({"chunk": [int(np.random.default_rng().integers(1 << 62))], "words": [words.view(np.int64)], "endings": [ending], "learnt": [learnt],
-                             "ids": [ids.tobytes()], "flags": [flags.tobytes()], "lengths": [lengths.tobytes()], "tokens": [_packed(tokens)]})
+        words, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        ending = np.zeros(len(words), np.int64)
+        ending[place] = endings
+        learnt = np.bincount(place[np.repeat(flags & _LEARN > 0, lengths)], minlength=len(words))
+        order = np.argsort(-counts, kind="stable")
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        return pd.DataFrame({"chunk": [int(np.random.default_rng().integers(1 << 62))], "learnt_tokens": [int(learnt.sum())],
+                             "words": [words.tobytes()], "endings": [_packed(ending)], "learnt": [_packed(learnt)], "order": [_packed(order)],
+                             "ids": [ids.tobytes()], "flags": [flags.tobytes()], "lengths": [_packed(lengths)], "tokens": [_packed(number[place])]})
 
     def add(rows: pd.DataFrame, texts: list[bytes]) -> int:
         data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
@@ -97,6 +110,44 @@ def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     release_memory()
 
 
+def _by_range(bits: int):
+    """The distinct words of each chunk, a row for each range of hashes (their first ``bits`` bits) that has any."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                words, endings, learnt = np.frombuffer(row.words, np.uint64), _unpacked(row.endings), _unpacked(row.learnt)
+                ranges = (words >> np.uint64(64 - bits)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(words)]
+                yield pd.DataFrame([(int(ranges[lo]), row.chunk, words[lo:hi].tobytes(), _packed(endings[lo:hi]), _packed(learnt[lo:hi]))
+                                    for lo, hi in zip(cuts, cuts[1:])], columns=["range", "chunk", "words", "endings", "learnt"])
+        release_memory()
+    return run
+
+
+def _count_range(least: float):
+    """Count the words of one range of hashes over all chunks.
+
+    Each chunk gets back the ``counts`` of its words and their ``places``: the place among the range's words
+    with at least ``least`` occurrences, or -1 - ending for a rarer word. One more row, without a chunk,
+    has the counts of these frequent words and the sums over the rare ones by their ending.
+    """
+    def run(asked: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(w, np.uint64) for w in asked["words"]]
+        words, at = np.unique(np.concatenate(parts), return_inverse=True)
+        counts, endings = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        np.add.at(counts, at, np.concatenate([_unpacked(n) for n in asked["learnt"]]))
+        endings[at] = np.concatenate([_unpacked(e) for e in asked["endings"]])
+        own = (counts > 0) & (counts >= least)
+        places = np.where(own, np.cumsum(own) - 1, -1 - endings)
+        rare = pd.DataFrame({"ending": endings, "n": counts, "words": 1})[~own & (counts > 0)].groupby("ending", as_index=False).sum()
+        ends = np.cumsum([len(p) for p in parts])[:-1]
+        out = pd.DataFrame({"chunk": asked["chunk"].astype("Int64"), "counts": [_packed(counts[a]) for a in np.split(at, ends)],
+                            "places": [_packed(places[a]) for a in np.split(at, ends)], "own": [[]] * len(parts), "rare": [[]] * len(parts)})
+        summary = pd.DataFrame({"chunk": pd.Series([None], dtype="Int64"), "counts": [b""], "places": [b""], "own": [counts[own]], "rare": [rare.to_dict("records")]})
+        return pd.concat([out, summary]).assign(range=asked["range"].iloc[0])[["range", "chunk", "counts", "places", "own", "rare"]]
+    return run
+
+
 class HiddenMarkovModel:
     """Start, transition and emission probabilities of a chain of hidden states.
 
@@ -195,12 +246,12 @@ def _expected_counts(model):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = ExpectedCounts(model.value)
         for batch in batches:
-            for flags, lengths, symbols in zip(batch["flags"], batch["lengths"], batch["symbols"]):
-                lengths, learn = np.frombuffer(lengths, np.int64), np.frombuffer(flags, np.uint8) & _LEARN > 0
+            for flags, lengths, tokens, symbols in zip(batch["flags"], batch["lengths"], batch["tokens"], batch["symbols"]):
+                lengths, learn = _unpacked(lengths), np.frombuffer(flags, np.uint8) & _LEARN > 0
                 first = np.zeros(lengths.sum(), bool)
                 first[np.cumsum(lengths) - lengths] = True
                 chosen = np.repeat(learn, lengths)
-                counts.add(_unpacked(symbols)[chosen], first[chosen])
+                counts.add(_unpacked(symbols)[_unpacked(tokens)[chosen]], first[chosen])
         yield counts.rows()
         release_memory()
     return run
@@ -211,7 +262,7 @@ def _train(texts: DataFrame, shares: np.ndarray, rounds: int) -> HiddenMarkovMod
     context, model = texts.sparkSession.sparkContext, HiddenMarkovModel.random(shares)
     for _ in range(rounds):
         columns = ", ".join(f"{s} double" for s in _BY_STATE)
-        sums = (texts.select("flags", "lengths", "symbols").mapInPandas(_expected_counts(context.broadcast(model)), f"kind int, place int, {columns}")
+        sums = (texts.select("flags", "lengths", "tokens", "symbols").mapInPandas(_expected_counts(context.broadcast(model)), f"kind int, place int, {columns}")
                 .groupBy("kind", "place").agg(*[F.sum(s).alias(s) for s in _BY_STATE]).toPandas())
         counts = [np.zeros((1, STATES)), np.zeros((STATES, STATES)), np.zeros((len(shares), STATES))]
         for kind, part in sums.groupby("kind"):
@@ -221,35 +272,39 @@ def _train(texts: DataFrame, shares: np.ndarray, rounds: int) -> HiddenMarkovMod
 
 
 class Vocabulary:
-    """How words become symbols: the frequent ones by themselves, the others by their endings."""
+    """How words become symbols: the frequent ones by themselves, the others by their endings.
+
+    ``first`` has the first symbol of each range of hashes with frequent words, of which there are ``own`` in all.
+    """
 
-    def __init__(self, frequent: np.ndarray, rare_tokens: np.ndarray, rare_words: np.ndarray, tokens: int, words: int):
-        self.frequent, self.rare_tokens, self.rare_words, self.tokens, self.words = frequent, rare_tokens, rare_words, tokens, words
+    def __init__(self, first: dict[int, int], own: int, rare_tokens: np.ndarray, rare_words: np.ndarray, tokens: int):
+        self.first, self.own, self.rare_tokens, self.rare_words, self.tokens = first, own, rare_tokens, rare_words, tokens
+        self.words = own + int(rare_words.sum())
 
-    def symbols(self, words: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and the logarithm of its share of that symbol."""
-        place = np.searchsorted(self.frequent, words).clip(0, max(0, len(self.frequent) - 1))
-        own = self.frequent[place] == words if len(self.frequent) else np.zeros(len(words), bool)
+    def symbols(self, ranges: np.ndarray, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's symbol, and the logarithm of its share of that symbol; ``ranges`` has the first symbol of its range."""
+        own, endings = places >= 0, np.maximum(-1 - places, 0)
         share = np.log10((counts + 1) / (self.rare_tokens[endings] + self.rare_words[endings] + 1))
-        return np.where(own, place, len(self.frequent) + endings).astype("<i4"), np.where(own, 0.0, share)
+        return np.where(own, ranges + places, self.own + endings), np.where(own, 0.0, share)
 
 
 def _with_symbols(vocabulary):
     def run(chunk: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        known, row = vocabulary.value, chunk.iloc[0]
-        per_word = np.empty(len(row["words"]), np.int64)
-        per_word[np.argsort(row["words"])] = counted["n"].to_numpy()[np.argsort(counted["word"].to_numpy())]
-        symbols, shares = known.symbols(row["words"], row["endings"], per_word)
-        tokens, lengths = _unpacked(row["tokens"]), np.frombuffer(row["lengths"], np.int64)
-        first = np.cumsum(lengths) - lengths
+        known, row, counted = vocabulary.value, chunk.iloc[0], counted.sort_values("range")
+        parts = [_unpacked(n) for n in counted["counts"]]
+        first = np.repeat([known.first.get(r, 0) for r in counted["range"]], [len(p) for p in parts])
+        order, per_word = _unpacked(row["order"]), np.concatenate(parts)
+        symbols, shares = known.symbols(first, np.concatenate([_unpacked(p) for p in counted["places"]]), per_word)
+        tokens, lengths = _unpacked(row["tokens"]), _unpacked(row["lengths"])
+        starts = np.cumsum(lengths) - lengths
         release_memory()
 
-        def total(values: np.ndarray) -> bytes:
-            return np.add.reduceat(values[tokens], first).tobytes()
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values[order][tokens], starts)
 
-        return pd.DataFrame({"ids": [row["ids"]], "flags": [row["flags"]], "lengths": [row["lengths"]], "symbols": [_packed(symbols[tokens])],
-                             "known": [total((per_word > 0).astype(np.int64))], "shares": [total(shares)],
-                             "base": [total(np.log10((per_word + 1) / (known.tokens + known.words + 1)))]})
+        return pd.DataFrame({"ids": [row["ids"]], "flags": [row["flags"]], "lengths": [row["lengths"]], "tokens": [row["tokens"]],
+                             "symbols": [_packed(symbols[order])], "known": [_packed(total((per_word > 0).astype(np.int64)))],
+                             "shares": [total(shares).tobytes()], "base": [total(np.log10((per_word + 1) / (known.tokens + known.words + 1))).tobytes()]})
     return run
 
 
@@ -257,11 +312,11 @@ def _scores(model, tokens: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                flags, lengths = np.frombuffer(row.flags, np.uint8), np.frombuffer(row.lengths, np.int64)
-                score = model.value.log_probability(_unpacked(row.symbols), lengths) / np.log(10)
+                flags, lengths = np.frombuffer(row.flags, np.uint8), _unpacked(row.lengths)
+                score = model.value.log_probability(_unpacked(row.symbols)[_unpacked(row.tokens)], lengths) / np.log(10)
                 yield pd.DataFrame({
                     "doc_id": pd.Series(np.frombuffer(row.ids, np.int64), dtype="Int64").where(flags & _HAS_ID > 0), "held_out": flags & _HELD_OUT > 0,
-                    "n_tokens": lengths, "n_known": np.frombuffer(row.known, np.int64), "train_tokens": tokens,
+                    "n_tokens": lengths, "n_known": _unpacked(row.known), "train_tokens": tokens,
                     "base_score": np.frombuffer(row.base), "score": score + np.frombuffer(row.shares)})
     return run
 
@@ -282,21 +337,27 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     flags = F.when(F.col("doc_id").isNull(), 0).when(held_out, _HAS_ID + _HELD_OUT).otherwise(_HAS_ID + _LEARN)
     chunks = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), flags.alias("flags"), "text").mapInPandas(
-        _number_words, "chunk long, words array<long>, endings array<int>, learnt array<long>, ids binary, flags binary, lengths binary, tokens binary"), "numbered")
-    asked = chunks.select("chunk", F.inline(F.arrays_zip("words", "endings", "learnt"))).withColumnRenamed("words", "word")
-    counts = stored(asked.groupBy("word").agg(F.sum("learnt").alias("n"), F.min("endings").alias("ending")), "counts")
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    own = (F.col("n") > 0) & (F.col("n") >= tokens / OWN_SYMBOLS)
-    frequent = counts.where(own).select("word", "n").orderBy("word").toPandas()
-    rare = counts.where(~own).groupBy("ending").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("words")).toPandas()
+        _number_words, "chunk long, learnt_tokens long, words binary, endings binary, learnt binary, order binary, "
+                       "ids binary, flags binary, lengths binary, tokens binary"), "numbered")
+    n_chunks, tokens = chunks.agg(F.count("*"), F.coalesce(F.sum("learnt_tokens"), F.lit(0))).first()
+    bits = max(5, (n_chunks // RANGE_CHUNKS).bit_length())
+    asked = chunks.select("chunk", "words", "endings", "learnt").mapInPandas(
+        _by_range(bits), "range long, chunk long, words binary, endings binary, learnt binary")
+    counted = stored(asked.groupBy("range").applyInPandas(
+        _count_range(tokens / OWN_SYMBOLS), "range long, chunk long, counts binary, places binary, own array<long>, "
+                                            "rare array<struct<ending:long,n:long,words:long>>"), "counted")
+    frequent = counted.where(F.size("own") > 0).select("range", "own").orderBy("range").collect()
+    rare = counted.select(F.inline("rare")).groupBy("ending").agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas()
     rare_tokens, rare_words = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
-    rare_tokens[rare["ending"]], rare_words[rare["ending"]] = rare["n"], rare["words"]
-    shares = np.concatenate([frequent["n"], rare_tokens]) + 1.0
-
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent["word"].to_numpy(np.int64), rare_tokens, rare_words, tokens, words))
-    counted = asked.select(F.col("chunk").alias("asking"), "word").join(counts.select("word", "n"), "word")
-    texts = stored(chunks.select("chunk", "words", "endings", "ids", "flags", "lengths", "tokens").groupBy("chunk").cogroup(counted.groupBy("asking")).applyInPandas(
-        _with_symbols(vocabulary), "ids binary, flags binary, lengths binary, symbols binary, known binary, shares binary, base binary"), "symbols")
+    rare_tokens[rare["ending"].astype(int)], rare_words[rare["ending"].astype(int)] = rare["n"], rare["words"]
+    own = np.array([n for row in frequent for n in row["own"]], np.int64)
+    shares = np.concatenate([own, rare_tokens]) + 1.0
+
+    first = np.cumsum([0] + [len(row["own"]) for row in frequent]).tolist()
+    vocabulary = spark.sparkContext.broadcast(Vocabulary({row["range"]: at for row, at in zip(frequent, first)}, len(own), rare_tokens, rare_words, tokens))
+    replies = counted.where("chunk is not null").select(F.col("chunk").alias("asking"), "range", "counts", "places")
+    texts = stored(chunks.select("chunk", "order", "ids", "flags", "lengths", "tokens").groupBy("chunk").cogroup(replies.groupBy("asking")).applyInPandas(
+        _with_symbols(vocabulary), "ids binary, flags binary, lengths binary, tokens binary, symbols binary, known binary, shares binary, base binary"), "symbols")
     model = spark.sparkContext.broadcast(_train(texts, shares / shares.sum(), rounds))
     return texts.mapInPandas(_scores(model, tokens), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
