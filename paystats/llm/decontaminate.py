@@ -8,13 +8,15 @@ minimum, where the document holds it, is as a rule the minimum of its window too
 containment all of them miss with a chance below 1e-7.) Candidates are then verified exactly
 over the whole document.
 
-Documents are read once per block of ``ITEM_BLOCK`` items and never shuffled; the items of one
-block are sent to every executor.
+Items are searched in blocks of at most ``ITEM_BLOCK`` items and about ``BLOCK_CHARS`` characters. Documents
+are read once per block and never shuffled. The items of one block are sent to every executor, and its
+matches are stored before the next block follows, so memory doesn't grow with the number of items.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,9 +24,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paystats.llm.shingles import Shingler
-from paystats.llm.tables import prepare_workers, read_table
+from paystats.llm.tables import prepare_workers, read_table, sized_broadcast, stored
 
-ITEM_BLOCK = 10_000
+ITEM_BLOCK, BLOCK_CHARS = 10_000, 50_000_000
 MINIMA = 20
 _TABLE_BITS = 17
 _RANDOM = np.random.default_rng(10)
@@ -102,35 +104,47 @@ def _matches_udf(index):
     return matches
 
 
-def benchmark_matches(items: DataFrame, text: str = "text", width: int = 5,
-                      containment: Fraction = Fraction(3, 4)) -> Column:
-    """A column with the items (item_id, text) that the text column named ``text`` holds.
-
-    The column is an array of (item_id, item_shingles, shared), empty if there are none, also for
-    null and empty texts. Items without words match nothing; one with fewer than ``width`` words
-    matches only a text of just these words. Repeated items match repeatedly.
-    """
-    spark = items.sparkSession
-    prepare_workers(spark)
+def _item_blocks(items: DataFrame) -> list[DataFrame]:
+    """The items (item_id, text) in blocks of bounded size; always at least one."""
     items = items.select(F.col("item_id").cast("long"), "text")
-    blocks = max(1, -(-items.count() // ITEM_BLOCK))
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], width, containment))
-        found.append(_matches_udf(index)(F.col(text)))
-    return F.concat(*found)
+    count, chars = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(1, -(-count // ITEM_BLOCK), -(-chars // BLOCK_CHARS))
+    if blocks == 1:
+        return [items]
+    numbered = stored(items.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks))), "items")
+    return [numbered.where(F.col("block") == block).drop("block") for block in range(blocks)]
+
 
+def _searched(docs: DataFrame, items: DataFrame, width: int, containment: Fraction) -> Iterator[Column]:
+    """For each block of items, a column with the matches of each text of ``docs``; use it before taking the next."""
+    prepare_workers(docs.sparkSession)
+    for block in _item_blocks(items):
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in block.collect()], width, containment))
+        yield _matches_udf(index)(docs["text"])
 
-def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each document and item inside it: doc_id, item_id, item_shingles, shared, containment."""
-    return (docs.select("doc_id", F.explode(benchmark_matches(items)).alias("match")).select("doc_id", "match.*")
-            .withColumn("containment", F.col("shared") / F.col("item_shingles")))
+
+def find_benchmark_items(docs: DataFrame, items: DataFrame, width: int = 5, containment: Fraction = Fraction(3, 4)) -> DataFrame:
+    """One row for each document and item (item_id, text) inside it: doc_id, item_id, item_shingles, shared, containment.
+
+    Null and empty texts hold nothing. Items without words match nothing; one with fewer than ``width``
+    words matches only a text of just these words. Repeated items match repeatedly.
+    """
+    found = None
+    for matches in _searched(docs, items, width, containment):
+        part = stored(docs.select("doc_id", F.explode(matches).alias("match")).select("doc_id", "match.*"), "matches")
+        found = part if found is None else found.union(part)
+    return found.withColumn("containment", F.col("shared") / F.col("item_shingles"))
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold an item. All columns and clean rows stay."""
-    return docs.where(F.size(benchmark_matches(items)) == 0)
+    hits = None
+    for matches in _searched(docs, items, 5, Fraction(3, 4)):
+        part = stored(docs.where(F.size(matches) > 0).select("doc_id", F.xxhash64("text").alias("text_key")).distinct(), "hits")
+        hits = part if hits is None else hits.union(part)
+    hits = sized_broadcast(hits)
+    same = docs["doc_id"].eqNullSafe(hits["doc_id"]) & (F.xxhash64(docs["text"]) == hits["text_key"])
+    return docs.join(hits, same, "left_anti")
 
 
 def decontaminate_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -281,6 +281,16 @@ def test_archives_that_share_an_id_keep_their_own_payloads(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_large_records_get_files_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 10_000)
+    monkeypatch.setattr(warc, "FILE_RECORDS", 10)
+    bodies = [bytes([65 + i]) * (4_000 if i % 3 == 0 else 100) for i in range(20)]
+    archives = frame(spark, [(1, arc("1", [("http://a.example/", body) for body in bodies]))], "archive_id long, content binary")
+    folder = warc.convert_arc(archives)
+    assert spark.read.format("binaryFile").load(folder).agg({"length": "max"}).first()[0] < 20_000
+    assert sorted((r.record, r.payload_digest) for r in warc.read_warc(spark, folder).collect()) == [(i, warc.digest(b)) for i, b in enumerate(bodies)]
+
+
 def test_damaged_archives_are_refused():
     good = arc("1", [("http://a.example/", b"text")])
     for bad in (good[:-3], b"http://a.example/ 192.0.2.1 20040101 text/html 1\nx", good + b"too few fields\n"):
@@ -361,7 +371,9 @@ def test_every_speaker_becomes_the_assistant(spark):
 
 # --- benchmark items
 
-def test_items_inside_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [10_000, 7])
+def test_items_inside_documents_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "ITEM_BLOCK", block)
     rng = random.Random(8)
     word = lambda: f"w{rng.randrange(3000)}"
     items = [(i, " ".join(word() for _ in range(rng.choice([1, 3, 5, 6, 9, 20, 60])))) for i in range(60)] + [(70, None), (71, ""), (5, "dup licate")]
