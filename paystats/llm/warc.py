@@ -27,8 +27,9 @@ ARC_FIELDS = {
     "2": ["URL", "IP-address", "Archive-date", "Content-type", "Result-code", "Checksum", "Location", "Offset", "Filename", "Archive-length"],
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Archives are written in files of this many records at most.
-FILE_RECORDS = 5_000
+# Archives are written in files of this many records at most. Larger records than FILE_BYTES / FILE_RECORDS go to
+# files of their own, with fewer records, so that no file is much larger than FILE_BYTES.
+FILE_RECORDS, FILE_BYTES = 5_000, 1_000_000_000
 _END = "\r\n\r\n"
 
 
@@ -125,8 +126,10 @@ def convert_arc(archives: DataFrame, least_revisit_bytes: int = 0) -> str:
     columns = ("archive_id long, record int, url string, ip string, content_type string, date string, "
                "http binary, payload binary, payload_digest string")
     records = archives.select(F.col("archive_id").cast("long").alias("archive_id"), "content").where("content is not null").mapInPandas(_parse_arc, columns)
-    known = records.where(F.octet_length("payload") >= least_revisit_bytes).select("payload_digest", "archive_id", "record")
-    known = stored(known, "digests")
+    size = F.octet_length("http") + F.octet_length("payload")
+    index = stored(records.select("payload_digest", "archive_id", "record", F.octet_length("payload").alias("payload_bytes"), size.alias("size")), "digests")
+    largest = index.agg(F.max("size")).first()[0] or 0
+    known = index.where(F.col("payload_bytes") >= least_revisit_bytes).select("payload_digest", "archive_id", "record")
     first = (known.where("archive_id is not null").groupBy("payload_digest")
              .agg(F.min("archive_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
     first = (known.join(first, "payload_digest").where("archive_id = first_id").groupBy("payload_digest", "first_id")
@@ -139,8 +142,15 @@ def convert_arc(archives: DataFrame, least_revisit_bytes: int = 0) -> str:
     marked = records.join(again, same, "left").select(
         records["*"], "first_id", "first_record")
     folder = work_dir(spark, "warc")
-    (marked.mapInPandas(_to_warc, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+
+    def write(rows: DataFrame, file_records: int) -> None:
+        (rows.mapInPandas(_to_warc, "record binary").select(F.col("record").cast("string"))
+         .write.mode("append").option("lineSep", _END).option("maxRecordsPerFile", file_records).text(folder))
+
+    usual = FILE_BYTES // FILE_RECORDS
+    write(marked.where(size <= usual) if largest > usual else marked, FILE_RECORDS)
+    if largest > usual:
+        write(marked.where(size > usual), max(1, FILE_BYTES // largest))
     return folder
 
 
