@@ -231,28 +231,50 @@ def applied_bank_files(spark: SparkSession, store_dir: str) -> DataFrame:
         new.alias("new_rows"), (F.col("file_keys") - new).alias("known_rows"))
 
 
-def incremental_bank_load(landing: Landing, store_dir: str, max_files: int | None = None) -> DataFrame:
+# So many files are applied in one commit: a load that stops loses the work on these at most.
+COMMIT_FILES = 1_000
+
+
+def incremental_bank_load(landing: Landing, store_dir: str, max_files: int | None = None,
+                          commit_files: int = COMMIT_FILES) -> DataFrame:
     """Add the member-bank files that landed since the last load to the stored table, in landing
     order (``modified_at``, then ``path``), inserting only unseen keys (NULL months equal).
 
-    All new files are one commit, which gives the same table as applying them one by one: per key
-    the row of the earliest file is kept. The commit's rows and files are written first, and its id
-    last. Readers see finished commits only, so a load that stops before its end has no effect, and
-    the next one applies the same files. ``max_files`` takes only the first new files.
+    Files are applied in commits of up to ``commit_files``. After a stop, the next load resumes at the
+    first file that no finished commit holds. ``max_files`` takes only the first new files.
     """
-    spark, commit_id = landing.spark, uuid.uuid4().hex
-    store = TableStore(spark, store_dir, BANK_STORE)
+    if commit_files < 1:
+        raise ValueError("commit_files must be at least 1")
+    store = TableStore(landing.spark, store_dir, BANK_STORE)
     store.create_missing()
+    left = max_files
+    while left is None or left > 0:
+        wanted = commit_files if left is None else min(left, commit_files)
+        applied = _apply_next_bank_files(landing, store, wanted)
+        if applied < wanted:
+            break
+        left = None if left is None else left - applied
+    return _committed(store, "bank_rows")
+
+
+def _apply_next_bank_files(landing: Landing, store: TableStore, limit: int) -> int:
+    """Apply the first ``limit`` new files as one commit, and return how many there were.
+
+    This gives the same table as applying them one by one: per key the row of the earliest file is
+    kept. The commit's rows and files are written first, and its id last. Readers see finished commits
+    only, so a load that stops within a commit leaves nothing of it.
+    """
+    spark, commit_id = landing.spark, uuid.uuid4().hex
     new = (landing.report_files().where(bank_file(F.col("path")))
            .join(_committed(store, "bank_files").select("path"), "path", "left_anti"))
-    if max_files is not None:
-        new = new.orderBy("modified_at", "path").limit(max_files)
-    new = staged(new, store_dir, "new_files")
-    if new.isEmpty():
-        return _committed(store, "bank_rows")
+    new = staged(new.orderBy("modified_at", "path").limit(limit), store.root, "new_files")
+    count, first, last = new.agg(F.count("*"), F.min("path"), F.max("path")).first()
+    if not count:
+        return 0
+    # The range of paths is pushed down to the scan, which skips files of other landings
     batch = Landing.of(spark, report_files=new, sheet_rows=join_summary(
-        landing.sheet_rows(), new.select("path"), "path", "left_semi"))
-    per_file = staged(landed_bank_rows(batch), store_dir, "landed_rows")
+        landing.sheet_rows().where(F.col("path").between(first, last)), new.select("path"), "path", "left_semi"))
+    per_file = staged(landed_bank_rows(batch), store.root, "landed_rows")
     keys = per_file.groupBy("path").agg(F.count("*").alias("file_keys"))
     files = (new.select("path", "modified_at").join(flat.load_rejects(batch, per_file.select("path")), "path", "left")
              .join(keys, "path", "left").withColumn("file_keys", F.coalesce("file_keys", F.lit(0))))
@@ -263,7 +285,7 @@ def incremental_bank_load(landing: Landing, store_dir: str, max_files: int | Non
     for name, part in (("bank_rows", rows), ("bank_files", files),
                        ("bank_commits", spark.range(1))):
         part.withColumn("commit_id", F.lit(commit_id)).select(BANK_STORE[name].names).write.mode("append").parquet(store.path(name))
-    return _committed(store, "bank_rows")
+    return count
 
 
 BANK_HISTORY = StructType([*_BANK_FIELDS, StructField("path", StringType()), StructField("row_idx", LongType())])

@@ -3,6 +3,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paystats.functions.numbers import exact_sum
@@ -75,6 +76,25 @@ def test_incremental_load_resumes_to_the_same_table(spark, scratch):
         ("State Bank of India", 110.0, 1, 1.0)]
 
 
+def test_a_stopped_load_keeps_its_finished_commits(spark, scratch, monkeypatch):
+    land, stopped = flat_landing(spark), os.path.join(scratch, "stopped")
+    expected = sorted(loads.incremental_bank_load(land, os.path.join(scratch, "whole")).collect())
+    extract, calls = loads.landed_bank_rows, []
+
+    def stop_at_third(landing):
+        calls.append(landing)
+        if len(calls) == 3:
+            raise InterruptedError("stopped for the test")
+        return extract(landing)
+
+    monkeypatch.setattr(loads, "landed_bank_rows", stop_at_third)
+    with pytest.raises(InterruptedError):
+        loads.incremental_bank_load(land, stopped, commit_files=1)
+    assert {r.path for r in loads.applied_bank_files(spark, stopped).collect()} == set(BANK_FILES[:2])
+    assert sorted(loads.incremental_bank_load(land, stopped, commit_files=1).collect()) == expected
+    assert [r.path for c in calls[3:] for r in c.report_files().collect()] == list(BANK_FILES[2:])
+
+
 def test_restatement_audit_measures_spread(spark):
     rows = flat.monthly_rows(flat_landing(spark))
     out = {r.month: r for r in loads.restatement_audit(rows).collect()}
