@@ -112,16 +112,17 @@ def star_bank_lines(landing: Landing) -> DataFrame:
     """Distinct rows below the header of each product workbook's bank sheet, with the month and bank
     name read from them: ``path, sheet_idx, row_idx, cells, header, month, bank_name``.
 
-    The consolidated archive holds one very long sheet; its rows meet their header through a
-    join that adaptive execution can split, and the de-duplication hashes on the whole row, so no
-    single task receives the sheet.
+    The consolidated archive holds one very long sheet; its rows are dealt out by their place before
+    repeated ones are dropped, so no single task receives the sheet. Headers are looked up afterwards,
+    so that they aren't moved and compared with every row.
     """
     rows = landing.sheet_rows().where(star_file(F.col("path")))
     low = joined_lower(F.col("cells"))
     test = low.contains("bank") & has_any(low, ["remitter", "beneficiary"])
     chosen = choose_sheet(sheet_headers(rows, test), BANK_SHEET_WORDS, None)
     headers = stored_once(chosen.withColumn("header", map_header(F.col("header"), PRODUCT_BANK_RULES)), "product_headers")
-    data = rows_below_header(rows, headers).dropDuplicates(["path", "sheet_idx", "row_idx", "cells"])
+    place = ["path", "sheet_idx", "row_idx"]
+    data = rows_below_header(rows.select(*place, "cells").repartition(*place).distinct(), headers)
     return data.select("path", "sheet_idx", "row_idx", "cells", "header",
                        first_matching_month(_cell("month"), ["MMM-yy"], century=2000).alias("month"),
                        strip_edges(_cell("bank_name")).alias("bank_name"))
@@ -318,18 +319,18 @@ def payment_type_growth(split: DataFrame) -> DataFrame:
 
 
 class StarModel:
-    """The star model computed from a landing folder, without storing anything."""
+    """The star model computed from a landing folder, without a store. The workbooks are read once."""
 
     def __init__(self, landing: Landing):
         self.landing = landing
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return star_monthly_extract(self.landing)
+        return stored_once(star_monthly_extract(self.landing), "star_monthly")
 
     @cached_property
     def banks_raw(self) -> DataFrame:
-        return star_bank_extract(self.landing)
+        return stored_once(star_bank_extract(self.landing), "star_bank")
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -435,7 +436,7 @@ def dim_date_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def dim_bank_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return StarModel(Landing(spark, landing_dir)).dim_bank
+    return dim_bank(star_bank_extract(Landing(spark, landing_dir)))
 
 
 def fact_transactions_job(spark: SparkSession, landing_dir: str) -> DataFrame:
