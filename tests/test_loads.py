@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystats.functions.numbers import exact_sum
+from paystats.operators.dedupe import first_per_key
 from paystats.operators.export import export_csv
 from paystats.plans import dashboard, flat, loads
 from paystats.sources.landing import Landing
@@ -231,3 +232,15 @@ def test_dashboard_export_says_why_an_object_failed(spark, scratch):
     # Existing folders are never replaced
     again = dashboard.dashboard_export(landing, os.path.join(scratch, "store"), out).collect()
     assert {r.status for r in again} == {"failed"}
+
+
+def test_rows_with_rare_keys_are_dealt_out_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([("a", 2, 1.0), ("a", 1, 3.0), ("a", 1, 2.0), (None, 5, None), (None, 4, 7.0)], "k string, at int, v double")
+    found = first_per_key(rows, ["k"], ["at"], ["v"], rare=True)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 2.0), (None, 4, 7.0)}
+    assert {tuple(r) for r in first_per_key(rows, ["k"], ["at"], ["v"]).collect()} == {("a", 1, 2.0), (None, 4, 7.0)}
+
+
+def test_landed_bank_rows_are_not_sorted_where_they_are_read(spark):
+    plan = loads.landed_bank_rows(flat_landing(spark))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("partial_min")
