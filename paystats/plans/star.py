@@ -18,7 +18,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
 
 from paystats.functions.banks import PAYMENT_TYPES, classify_bank
 from paystats.functions.headers import (PRODUCT_BANK_RULES, PRODUCT_MONTHLY_RULES, map_header,
-                                        mapped_count, pick)
+                                        mapped_count, pick, pick_numbers)
 from paystats.functions.months import REPORT_FORMATS, first_matching_month
 from paystats.functions.numbers import PLAIN, exact_sum, parse_number, truncate_int, truncate_long
 from paystats.functions.text import has_any, joined_lower, strip_edges
@@ -130,9 +130,10 @@ def star_bank_lines(landing: Landing) -> DataFrame:
 
 def star_bank_extract(landing: Landing) -> DataFrame:
     """Remitter and beneficiary figures per bank and month, one row per distinct input row."""
-    out = star_bank_lines(landing).select(
-        "path", "sheet_idx", "row_idx", "bank_name", "month",
-        *[parse_number(_cell(c), PLAIN).alias(c) for c in STAR_BANK_VALUES])
+    place = ["path", "sheet_idx", "row_idx", "bank_name", "month"]
+    numbers = pick_numbers(F.col("cells"), F.col("header"), STAR_BANK_VALUES, PLAIN)
+    out = star_bank_lines(landing).select(*place, numbers.alias("numbers")).select(
+        *place, *[F.get("numbers", F.lit(i)).alias(c) for i, c in enumerate(STAR_BANK_VALUES)])
     return out.where(F.col("month").isNotNull() & F.col("bank_name").isNotNull()
                      & (F.col("bank_name") != ""))
 
