@@ -4,6 +4,8 @@ import os
 import re
 import zipfile
 
+from pyspark.sql import functions as F
+
 from paystats.plans import portal, reports
 from paystats.sources.csv_lines import csv_scan
 from paystats.sources.pages import RECORD_PATTERN, page_table_gate, text_records
@@ -125,3 +127,15 @@ def test_workbook_decoder(spark, scratch):
                    ("landing/monthly/a.xlsx", 1, "Statistics", 3, ["2023-04-01", "12.5", "1,234", None])]
     errors = scan_errors(scan).collect()
     assert [e.path for e in errors] == ["landing/monthly/broken.xlsx"] and "BadZipFile" in errors[0].error
+
+
+def test_the_largest_workbooks_are_read_in_different_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(4 * cores):  # made-up workbooks; those of the first four numbers are the largest
+        rows = "".join(f'<row><c><v>{k}</v></c></row>' for k in range(2_000 if i < 4 else 1))
+        with open(os.path.join(scratch, f"{i}.xlsx"), "wb") as fh:
+            fh.write(_xlsx([("Statistics", rows)]))
+    scan = workbook_scan(spark, scratch, relative_to=scratch).withColumn("task", F.spark_partition_id())
+    found = scan.groupBy("path", "task").agg(F.count("*").alias("n")).collect()
+    assert len(found) == 4 * cores and sum(r.n for r in found) == 4 * 2_000 + 4 * cores - 4
+    assert len({r.task for r in found if r.n > 1}) == min(4, cores)
