@@ -22,7 +22,7 @@ from paystats.functions.headers import (PRODUCT_BANK_RULES, PRODUCT_MONTHLY_RULE
 from paystats.functions.months import REPORT_FORMATS, first_matching_month
 from paystats.functions.numbers import PLAIN, exact_sum, parse_number, truncate_int, truncate_long
 from paystats.functions.text import has_any, joined_lower, strip_edges
-from paystats.operators.dedupe import first_per_key
+from paystats.operators.dedupe import distinct_rows, first_per_key
 from paystats.operators.grid import choose_sheet, rows_below_header, sheet_headers
 from paystats.functions.ratios import pct_share, ticket_inr
 from paystats.operators.loads import TableStore, staged
@@ -122,7 +122,7 @@ def star_bank_lines(landing: Landing) -> DataFrame:
     chosen = choose_sheet(sheet_headers(rows, test), BANK_SHEET_WORDS, None)
     headers = stored_once(chosen.withColumn("header", map_header(F.col("header"), PRODUCT_BANK_RULES)), "product_headers")
     place = ["path", "sheet_idx", "row_idx"]
-    data = rows_below_header(rows.select(*place, "cells").repartition(*place).distinct(), headers)
+    data = rows_below_header(distinct_rows(rows.select(*place, "cells"), place), headers)
     return data.select("path", "sheet_idx", "row_idx", "cells", "header",
                        first_matching_month(_cell("month"), ["MMM-yy"], century=2000).alias("month"),
                        strip_edges(_cell("bank_name")).alias("bank_name"))

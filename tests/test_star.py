@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from paystats.operators import dedupe
 from paystats.operators.loads import TableStore
 from paystats.plans import loads, star
 from paystats.sources.landing import Landing
@@ -173,3 +176,12 @@ def test_bank_rejects_name_the_first_reason(spark):
     assert sorted((r.row_idx, r.reason, r.month) for r in rejects) == [
         (4, "unknown_month", D(2020, 8, 1)), (5, "no_bank", D(2020, 4, 1)), (100, "no_month", None),
         (102, "no_month", None), (103, "no_bank", D(2020, 4, 1))]
+
+
+def test_more_rows_are_compared_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "PART_ROWS", 5)
+    rows = sheet("landing/star/a/upi_product_statistics_2026_06.xlsx", [[f"Bank {i}"] for i in range(500)])
+    found = dedupe.distinct_rows(grid(spark, rows + rows[:300]), ["path", "sheet_idx", "row_idx"])
+    assert sorted(tuple(r) for r in found.collect()) == sorted(rows)
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 80 and max(r["count"] for r in sizes) < 30
