@@ -197,7 +197,9 @@ def _linked_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[Dat
 
     keyed = signed.select("set_id", F.explode("keys").alias("key"))
     blocks = keyed.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    shared = stored(keyed.join(blocks.select("key", "low"), "key").distinct(), "blocks")
+    # Few keys are shared, so these go to the many rows
+    lows = sized_broadcast(stored(blocks.select("key", "low"), "block-keys"))
+    shared = stored(keyed.join(lows, "key").distinct(), "blocks")
     leaders = shared.groupBy("set_id").agg(F.min("low").alias("leader"))
     hubs = shared.join(leaders, "set_id").groupBy("key").agg(F.min("leader").alias("hub"))
     members = stored(shared.join(hubs, "key").where("set_id <> hub").select("hub", "set_id").distinct()
@@ -231,7 +233,9 @@ def _linked_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[Dat
         most = loose_parts.agg(F.max("loose_parts")).first()[0]
         if most:
             again = few.where("loose").select("hub", every_part, "set_id")
-            links = links.union(compare(few.select("hub", "part", "set_id").union(again), "hub", "part"))
+            # Few groups are split, so their rows go to the shingles of all
+            compared = sized_broadcast(stored(few.select("hub", "part", "set_id").union(again), "compared"))
+            links = links.union(compare(compared, "hub", "part"))
             if most > 1:
                 keys = shared.join(hubs, "key").select("hub", "set_id", "key")
                 links = links.union(compare(_pairs_of_parts(many.join(keys, ["hub", "set_id"])), "key", "low", "high"))

@@ -134,6 +134,15 @@ def best_fit(lengths: list[int], capacity: int = SEQUENCE_TOKENS, open_limit: in
     return out
 
 
+def _narrowed(ids: bytes) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """Token ids as 16-bit numbers if all fit, else as 32-bit ones; the other is None.
+
+    Most tokenizers have fewer than 65,536 tokens, so pieces take half the room where they are stored and moved.
+    """
+    wide = np.frombuffer(ids, "<u4")
+    return (wide.astype("<u2").view("<i2"), None) if wide.max() < 1 << 16 else (None, wide.view("<i4"))
+
+
 def _cut(tokenizer_path: str, keep_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = _worker_tokenizer(tokenizer_path), np.array([END_ID], "<u4").tobytes()
@@ -145,8 +154,8 @@ def _cut(tokenizer_path: str, keep_ids: bool):
                     raw += end
                     for piece, at in enumerate(range(0, len(raw), 4 * SEQUENCE_TOKENS)):
                         ids = raw[at:at + 4 * SEQUENCE_TOKENS]
-                        rows.append((n, piece, at // 4, len(ids) // 4, zlib.crc32(ids), *([np.frombuffer(ids, "<i4")] * keep_ids)))
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids])
+                        rows.append((n, piece, at // 4, len(ids) // 4, zlib.crc32(ids), *(_narrowed(ids) if keep_ids else ())))
+                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["short_ids", "long_ids"] if keep_ids else [])])
                 out["doc_id"] = doc_ids.iloc[out["doc_id"]].array
                 yield out
         release_memory()
@@ -168,13 +177,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = False)
     names a tokenizer file that every executor can read, whose tokens never span white space.
     """
     prepare_workers(docs.sparkSession)
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", short_ids array<smallint>, long_ids array<int>" * keep_ids
     pieces = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(_cut(tokenizer_path, keep_ids), columns)
                     .withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
     lanes = max(1, -(-pieces.count() // LANE_PIECES))
     placed = (pieces.select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(lanes)).alias("lane"))
               .groupBy("lane").applyInPandas(_place, "piece_id long, sequence_id long, offset long"))
-    return pieces.join(placed, "piece_id").drop("piece_id")
+    # The numbers above 32,767 are negative as 16-bit ones
+    ids = F.coalesce("long_ids", F.transform("short_ids", lambda i: i.cast("int").bitwiseAND(0xFFFF))).alias("ids")
+    return pieces.join(placed, "piece_id").select("doc_id", "piece", "start", "length", "ids_crc32", *[ids] * keep_ids, "sequence_id", "offset")
 
 
 def packing_job(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -153,6 +153,20 @@ def test_packing_covers_every_document(spark, tokenizer_path):
     assert len(places) <= 1.1 * sum(r.length for r in got) / 4096 + 1
 
 
+def test_token_ids_are_moved_in_as_few_bytes_as_they_need(spark, scratch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    words = {"|": 0, "end": 1, "?": 2} | {f"w{i}": i for i in range(3, 70_000)}
+    tokenizer = Tokenizer(models.WordLevel(words, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    path = os.path.join(scratch, "words.json")
+    tokenizer.save(path)
+    docs = spark.createDataFrame([(1, "w5 w32767 w32768 w65535"), (2, "w5 w65536 w69999"), (3, None)], "doc_id long, text string")
+    cut = next(packing._cut(path, True)(iter([docs.toPandas()])))
+    assert [None if ids is None else ids.itemsize for ids in cut["short_ids"]] == [2, None, 2]
+    assert {r.doc_id: r.ids for r in packing.pack_documents(docs, path, keep_ids=True).collect()} == {
+        1: [5, 32767, 32768, 65535, 1], 2: [5, 65536, 69999, 1], 3: [1]}
+
+
 def test_best_fit_closes_the_fullest_sequence():
     assert packing.best_fit([6, 7, 3, 4], 10) == [(0, 0), (1, 0), (1, 7), (0, 6)]
     assert packing.best_fit([6, 7, 3, 4], 10, open_limit=1) == [(0, 0), (1, 0), (0, 6), (2, 0)]
