@@ -218,7 +218,8 @@ def _linked_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[Dat
                       .join(active, "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
 
     def compare(rows: DataFrame, *group: str) -> DataFrame:
-        return rows.join(shingled, "set_id").groupBy(*group).applyInPandas(_group_links(similarity), "a long, b long")
+        # Rows are small beside the shingles, so few of them go to where these are
+        return sized_broadcast(stored(rows, "compared")).join(shingled, "set_id").groupBy(*group).applyInPandas(_group_links(similarity), "a long, b long")
 
     links = stored(compare(with_hubs, "hub", "part"), "pairs")
     roots = components(links)
@@ -233,9 +234,7 @@ def _linked_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[Dat
         most = loose_parts.agg(F.max("loose_parts")).first()[0]
         if most:
             again = few.where("loose").select("hub", every_part, "set_id")
-            # Few groups are split, so their rows go to the shingles of all
-            compared = sized_broadcast(stored(few.select("hub", "part", "set_id").union(again), "compared"))
-            links = links.union(compare(compared, "hub", "part"))
+            links = links.union(compare(few.select("hub", "part", "set_id").union(again), "hub", "part"))
             if most > 1:
                 keys = shared.join(hubs, "key").select("hub", "set_id", "key")
                 links = links.union(compare(_pairs_of_parts(many.join(keys, ["hub", "set_id"])), "key", "low", "high"))

@@ -52,7 +52,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def sized_broadcast(ids: DataFrame) -> DataFrame:
-    """``ids`` (rows of one to three numbers), marked for broadcast if they are few enough.
+    """``ids`` (rows of one to four numbers), marked for broadcast if they are few enough.
 
     ``ids`` should be stored or cheap to count. The mark changes the join's plan, not its result.
     """
